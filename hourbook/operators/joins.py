@@ -1,0 +1,33 @@
+"""Joins against small dimensions, broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is shipped to every task.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def bounded(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast only when the dimension holds at most `max_rows` rows.
+
+    The count runs on the dimension alone (a small job); larger dimensions are
+    joined with an ordinary shuffle join instead.
+    """
+    if dim.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(dim)
+    return dim
+
+
+def join_dimension(
+    fact: DataFrame,
+    dim: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    max_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Join a fact table to a dimension, broadcasting the dimension when it is small."""
+    return fact.join(bounded(dim, max_rows), on, how)
