@@ -1,0 +1,10 @@
+WITH valid AS (
+  SELECT learner_id, CASE WHEN regexp_full_match(apply_start_dt, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(apply_start_dt, '%Y-%m-%d') AS DATE) END AS apply_start_dt, weekday_time, holiday_time, recorded_at
+  FROM schedule_changes WHERE (CASE WHEN regexp_full_match(apply_start_dt, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(apply_start_dt, '%Y-%m-%d') AS DATE) END) IS NOT NULL
+),
+starts AS (
+  SELECT learner_id, coalesce(max(apply_start_dt) FILTER (WHERE apply_start_dt <= DATE '2024-04-01'), min(apply_start_dt)) AS start
+  FROM valid GROUP BY learner_id
+)
+SELECT learner_id, CAST(unnest(generate_series(start, DATE '2025-03-31', INTERVAL 1 DAY)) AS DATE) AS date
+FROM starts WHERE start <= DATE '2025-03-31'
