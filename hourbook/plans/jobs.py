@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hourbook.plans import calendars, cohorts, plan_gap, quality, reports
 from hourbook.sources import holidays, schedule, study_log, uploads
-from hourbook.sources.tables import read_table
+from hourbook.sources.tables import read_table, stream_glob
 
 # The shared kiosk account whose calendar is published as a CSV.
 KIOSK_LEARNER = 7000001
@@ -282,3 +282,20 @@ def upload_weekly_detail_job(spark: SparkSession, root: str) -> DataFrame:
 
     entries = uploads.upload_entries(_t(spark, root, "log_uploads"))
     return attainment(reports.with_week(entries), ["learner_id", "week", "category"])
+
+
+# Streams and incremental merges ---------------------------------------------
+
+def streaming_weekly_detail_job(spark: SparkSession, root: str) -> DataFrame:
+    """Read the whole log as a stream into a fresh state folder and return the result."""
+    from hourbook.session import fresh_folder
+    from hourbook.streaming.weekly_detail import run_weekly_detail_stream
+
+    return run_weekly_detail_stream(spark, stream_glob(root, "study_log"), fresh_folder(spark, "weekly_stream"))
+
+
+def streaming_upload_ingest_job(spark: SparkSession, root: str) -> DataFrame:
+    from hourbook.session import fresh_folder
+    from hourbook.streaming.uploads import run_upload_stream
+
+    return run_upload_stream(spark, stream_glob(root, "log_uploads"), fresh_folder(spark, "upload_stream"))

@@ -47,3 +47,12 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table `name` stored as `<root>/<name>.parquet` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+
+
+def stream_glob(root: str, name: str) -> str:
+    """A glob matching the table's Parquet file(s), as a file stream source needs.
+
+    Matches `<name>.parquet` whether it is one file or a folder of part files,
+    and any later files delivered as `<name>.parquet.<suffix>`.
+    """
+    return os.path.join(root, f"{name}.parquet*")

@@ -1,0 +1,73 @@
+"""Versioned Parquet tables with upserts by key (merge on read).
+
+Plain Parquet cannot update rows in place, so each run writes only the rows
+of the keys it changed into its own folder `<table>/run=<n>`.  A run becomes
+visible when its commit record `<root>/_commits/run=<n>` is written, which
+happens last; a run stopped half-way is simply redone under the same number,
+overwriting its folders, so reruns never double count.  Readers take, for
+every key, the row of the latest committed run that wrote it.
+
+Rows of keys a run did not touch are never rewritten.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+COMMITS = "_commits"
+
+
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    try:
+        return spark.read.schema(f"{schema}, run int").parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return spark.createDataFrame([], f"{schema}, run int")
+        raise
+
+
+def committed_runs(spark: SparkSession, root: str) -> DataFrame:
+    """The runs whose commit record exists (column `run`)."""
+    return _read(spark, os.path.join(root, COMMITS), "note string").select("run").distinct()
+
+
+def next_run(spark: SparkSession, root: str) -> int:
+    """Number of the next run: one past the latest committed run (a single scalar)."""
+    last = committed_runs(spark, root).agg(F.max("run")).first()[0]
+    return 0 if last is None else int(last) + 1
+
+
+def write_run(df: DataFrame, root: str, table: str, run: int) -> None:
+    """Write a run's rows of `table`, replacing any earlier attempt of the same run."""
+    df.write.mode("overwrite").parquet(os.path.join(root, table, f"run={run}"))
+
+
+def commit_run(spark: SparkSession, root: str, run: int, note: str = "") -> None:
+    """Make run `run` visible to readers."""
+    spark.createDataFrame([(note,)], "note string").write.mode("overwrite").parquet(
+        os.path.join(root, COMMITS, f"run={run}")
+    )
+
+
+def read_committed(spark: SparkSession, root: str, table: str, schema: str) -> DataFrame:
+    """All rows of `table` written by committed runs, with their `run`."""
+    rows = _read(spark, os.path.join(root, table), schema)
+    return rows.join(F.broadcast(committed_runs(spark, root)), "run", "left_semi")
+
+
+def latest_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For every key, the row of the latest run (rows carry a `run` column)."""
+    values = [c for c in rows.columns if c not in set(keys) | {"run"}]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "run").alias("v"))
+    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+
+
+def latest_group(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Rows of the latest run per group, for tables where a run rewrites whole groups."""
+    w = Window.partitionBy(*group)
+    return rows.withColumn("_last", F.max("run").over(w)).where(F.col("run") == F.col("_last")).drop("_last")
