@@ -43,4 +43,5 @@ def signed_label(value: Column | str, unit: str = HOURS_UNIT) -> Column:
     """
     v = _col(value)
     sign = F.when(v > 0, "+").when(v < 0, "-").otherwise("")
-    return F.concat(sign, F.format_string("%.1f", F.round(F.abs(v), 1)), F.lit(unit))
+    text = F.concat(sign, F.format_string("%.1f", F.round(F.abs(v), 1)), F.lit(unit))
+    return F.when(v.isNotNull(), text)

@@ -100,7 +100,7 @@ def calendar_text(calendar: DataFrame) -> DataFrame:
         F.col("weekday_name"),
         F.when(F.col("is_holiday"), "true").otherwise("false").alias("is_holiday"),
         F.coalesce(F.col("holiday_name"), F.lit("")).alias("holiday_name"),
-        F.coalesce(F.format_string("%.1f", F.col("hours")), F.lit("")).alias("hours"),
+        F.when(F.col("hours").isNotNull(), F.format_string("%.1f", F.col("hours"))).otherwise("").alias("hours"),
     )
 
 
@@ -250,10 +250,6 @@ def week_label_days(log: DataFrame) -> DataFrame:
     )
 
 
-def calendar_output_path(root: str, year: int) -> str:
-    return os.path.join(root, f"target_calendar_fy{year}")
-
-
 def learners_without_schedule(log: DataFrame, schedule: DataFrame, on: dt.date | None = None) -> DataFrame:
     """Learners who log hours but have no valid schedule ('none') or none in force on `on`.
 
