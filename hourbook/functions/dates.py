@@ -32,13 +32,14 @@ def parse_slash_date(text: Column | str) -> Column:
     anything after them (the weekday in brackets, right or wrong) is ignored.
     """
     head = F.substring(_col(text), 1, 10)
-    return F.when(head.rlike(SLASH_DATE_PATTERN), F.try_to_date(head, "yyyy/MM/dd"))
+    # The pattern fixes the shape; the cast then rejects impossible days (30 February).
+    return F.when(head.rlike(SLASH_DATE_PATTERN), F.translate(head, "/", "-").try_cast("date"))
 
 
 def parse_iso_date(text: Column | str) -> Column:
     """Day of an exact `YYYY-MM-DD` text, or null for anything else."""
     t = _col(text)
-    return F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
+    return F.when(t.rlike(ISO_DATE_PATTERN), t.try_cast("date"))
 
 
 def week_number(day: Column | str) -> Column:
@@ -55,7 +56,24 @@ def week_number(day: Column | str) -> Column:
 def week_label(day: Column | str) -> Column:
     """Report week label: two-digit year, '年', two-digit week, '週' (`24年14週`)."""
     d = _col(day)
-    return F.format_string("%02d年%02d週", F.year(d) % 100, week_number(d))
+    return week_label_of(F.year(d) % 100, week_number(d))
+
+
+def week_label_of(year2: Column | str, week_no: Column | str) -> Column:
+    """The week label from a two-digit year and a week number.
+
+    Reports group by these two integers and format the label once per group
+    rather than once per log row.
+    """
+    return F.concat(
+        F.lpad(_col(year2).cast("string"), 2, "0"), F.lit("年"), F.lpad(_col(week_no).cast("string"), 2, "0"), F.lit("週")
+    )
+
+
+def week_keys(day: Column | str) -> dict[str, Column]:
+    """Integer grouping keys of the report week: `week_yy` (year mod 100) and `week_no`."""
+    d = _col(day)
+    return {"week_yy": (F.year(d) % 100).cast("int"), "week_no": week_number(d)}
 
 
 def iso_weekday(day: Column | str) -> Column:

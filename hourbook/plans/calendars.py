@@ -258,7 +258,7 @@ def learners_without_schedule(log: DataFrame, schedule: DataFrame, on: dt.date |
     on = on or fiscal_year_bounds(CALENDAR_YEAR)[0]
     log_rows = (
         log.select("learner_id", "batch_id", "line_no")
-        .dropDuplicates(["batch_id", "line_no"])
+        .distinct()
         .groupBy("learner_id")
         .agg(F.count(F.lit(1)).alias("log_rows"))
     )

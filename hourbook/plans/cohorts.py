@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hourbook.functions.dates import fiscal_year_bounds
 from hourbook.functions.metrics import total
 from hourbook.operators.attainment import attainment_measures
-from hourbook.plans.reports import REPORT_FISCAL_YEAR, in_period, with_week
+from hourbook.plans.reports import REPORT_FISCAL_YEAR, WEEK_KEYS, in_period, label_weeks, with_week_keys
 from hourbook.sources.study_log import log_entries
 
 
@@ -42,8 +42,8 @@ def cohort_fiscal_attainment(log: DataFrame, learners: DataFrame, year: int = RE
 def cohort_weekly_attainment(log: DataFrame, learners: DataFrame) -> DataFrame:
     """Per cohort and week over all subjects: learners, sums, rate, variance."""
     per_learner = (
-        with_week(log_entries(log))
-        .groupBy("learner_id", "week")
+        with_week_keys(log_entries(log))
+        .groupBy("learner_id", *WEEK_KEYS)
         .agg(total("actual").alias("a"), total("target").alias("t"))
     )
-    return _cohort_totals(per_learner, learners, ["week"])
+    return label_weeks(_cohort_totals(per_learner, learners, WEEK_KEYS), ["cohort"])

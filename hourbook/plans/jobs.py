@@ -278,10 +278,8 @@ def upload_quality_report_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upload_weekly_detail_job(spark: SparkSession, root: str) -> DataFrame:
-    from hourbook.operators.attainment import attainment
-
     entries = uploads.upload_entries(_t(spark, root, "log_uploads"))
-    return attainment(reports.with_week(entries), ["learner_id", "week", "category"])
+    return reports.weekly_attainment(entries, ["learner_id"], ["category"])
 
 
 # Streams and incremental merges ---------------------------------------------

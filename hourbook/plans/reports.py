@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourbook.functions.dates import fiscal_year_bounds, week_label, week_number
+from hourbook.functions.dates import fiscal_year_bounds, week_keys, week_label_of, week_number
 from hourbook.functions.metrics import signed_label, total
 from hourbook.operators.attainment import TOTAL_LABEL, attainment, attainment_measures, tag_total
 from hourbook.operators.joins import join_dimension
@@ -32,8 +32,29 @@ REPORT_FISCAL_YEAR = 2024
 LEARNER = ("learner_id",)
 
 
+WEEK_KEYS = ["week_yy", "week_no"]
+
+
+def with_week_keys(entries: DataFrame) -> DataFrame:
+    """Add the integer week keys (`week_yy`, `week_no`) of each entry's day."""
+    return entries.withColumns(week_keys("date"))
+
+
+def label_weeks(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Replace the integer week keys by the `week` label, placed after `keys`."""
+    rest = [c for c in df.columns if c not in set(keys) | set(WEEK_KEYS)]
+    return df.select(*keys, week_label_of("week_yy", "week_no").alias("week"), *rest)
+
+
 def with_week(entries: DataFrame) -> DataFrame:
-    return entries.withColumn("week", week_label("date"))
+    """Add the `week` label of each entry's day (per row; prefer the keys for grouping)."""
+    return label_weeks(with_week_keys(entries), [c for c in entries.columns])
+
+
+def weekly_attainment(entries: DataFrame, keys: Sequence[str], after: Sequence[str] = ()) -> DataFrame:
+    """Attainment per keys, week and `after` columns, labelling each week once per group."""
+    sums = attainment(with_week_keys(entries), [*keys, *WEEK_KEYS, *after])
+    return label_weeks(sums, keys)
 
 
 def in_period(entries: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
@@ -43,12 +64,12 @@ def in_period(entries: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
 
 def weekly_detail(log: DataFrame, keys: Sequence[str] = LEARNER) -> DataFrame:
     """Per entity, week and subject: sums, rate and variance."""
-    return attainment(with_week(log_entries(log)), [*keys, "week", "category"])
+    return weekly_attainment(log_entries(log), keys, ["category"])
 
 
 def weekly_total(log: DataFrame, keys: Sequence[str] = LEARNER) -> DataFrame:
     """Per entity and week over all subjects, tagged with the category '合計'."""
-    return tag_total(attainment(with_week(log_entries(log)), [*keys, "week"]))
+    return tag_total(weekly_attainment(log_entries(log), keys))
 
 
 def period_total(
@@ -78,20 +99,20 @@ def study_summaries(
     The grains come from one grouping-sets aggregation, so the log is read and
     shuffled once for all three.
     """
-    e = with_week(in_period(log_entries(log), start, end))
+    e = with_week_keys(in_period(log_entries(log), start, end))
     k = list(keys)
     sums = e.groupingSets(
-        [[*k, "week", "category"], [*k, "week"], [*k, "category"]], *k, "week", "category"
+        [[*k, *WEEK_KEYS, "category"], [*k, *WEEK_KEYS], [*k, "category"]], *k, *WEEK_KEYS, "category"
     ).agg(
         total("actual").alias("actual_total"),
         total("target").alias("target_total"),
-        (F.grouping("week") * 2 + F.grouping("category")).alias("gid"),
+        (F.grouping("week_no") * 2 + F.grouping("category")).alias("gid"),
     )
     grain = F.when(F.col("gid") == 0, "detail").when(F.col("gid") == 1, "week").otherwise("period")
     return sums.select(
         *k,
         grain.alias("grain"),
-        F.when(F.col("gid") != 2, F.col("week")).alias("week"),
+        F.when(F.col("gid") != 2, week_label_of("week_yy", "week_no")).alias("week"),
         F.when(F.col("gid") == 1, F.lit(TOTAL_LABEL)).otherwise(F.col("category")).alias("category"),
         "actual_total",
         "target_total",
@@ -134,13 +155,13 @@ def write_study_report(
 def weekly_actual_target_rows(entries: DataFrame, keys: Sequence[str] = LEARNER) -> DataFrame:
     """Two rows per entity and week (actual, then target) with core-subject columns."""
     names = [n for _, n in CORE_SUBJECTS]
-    pivoted = pivot_categories(with_week(entries), CORE_SUBJECTS, [*keys, "week"])
+    pivoted = label_weeks(pivot_categories(with_week_keys(entries), CORE_SUBJECTS, [*keys, *WEEK_KEYS]), keys)
     return actual_target_rows(pivoted, names, keys)
 
 
 def weekly_pivot(log: DataFrame, keys: Sequence[str] = LEARNER) -> DataFrame:
     """Per entity and week: actual_S, target_S, rate_S for the five core subjects."""
-    return pivot_categories(with_week(log_entries(log)), CORE_SUBJECTS, [*keys, "week"])
+    return label_weeks(pivot_categories(with_week_keys(log_entries(log)), CORE_SUBJECTS, [*keys, *WEEK_KEYS]), keys)
 
 
 def category_column_name(text: str) -> str:
@@ -175,7 +196,7 @@ def seen_categories(log: DataFrame, limit: int = MAX_PIVOT_CATEGORIES) -> list[s
 def weekly_pivot_seen_categories(log: DataFrame, keys: Sequence[str] = LEARNER) -> DataFrame:
     """As weekly_pivot, with columns for every category text seen in the log."""
     cats = [(c, category_column_name(c)) for c in seen_categories(log)]
-    return pivot_categories(with_week(log_entries(log)), cats, [*keys, "week"])
+    return label_weeks(pivot_categories(with_week_keys(log_entries(log)), cats, [*keys, *WEEK_KEYS]), keys)
 
 
 def actual_target_table(log: DataFrame, keys: Sequence[str] = LEARNER) -> DataFrame:
@@ -264,10 +285,10 @@ def display_ordered_totals(
 
 def sorted_weekly_report(log: DataFrame, keys: Sequence[str] = LEARNER) -> DataFrame:
     """Weekly detail with a position: four-digit year, week number, then subject by bytes."""
-    e = log_entries(log).withColumns(
-        {"week_year": F.year("date"), "week_no": week_number("date"), "week": week_label("date")}
+    e = log_entries(log).withColumns({"week_year": F.year("date"), "week_no": week_number("date")})
+    detail = attainment(e, [*keys, "week_year", "week_no", "category"]).withColumn(
+        "week", week_label_of(F.col("week_year") % 100, "week_no")
     )
-    detail = attainment(e, [*keys, "week_year", "week_no", "week", "category"])
     ranked = with_position(detail, [F.col("week_year"), F.col("week_no"), F.col("category")], keys)
     return ranked.select(
         *keys, "position", "week", "category", "actual_total", "target_total", "achievement_rate", "over_target"
@@ -294,9 +315,7 @@ def weekly_rate_quantiles(log: DataFrame, accuracy: int = 10_000) -> DataFrame:
     number of learners is summarised without sorting its rates; its rank error
     is at most n / accuracy.
     """
-    rates = attainment(with_week(log_entries(log)), ["learner_id", "week"]).where(
-        F.col("achievement_rate").isNotNull()
-    )
+    rates = weekly_attainment(log_entries(log), ["learner_id"]).where(F.col("achievement_rate").isNotNull())
     q = F.percentile_approx("achievement_rate", [0.5, 0.9], accuracy)
     return (
         rates.groupBy("week")
@@ -310,8 +329,9 @@ def active_learners(log: DataFrame, rsd: float = 0.01) -> DataFrame:
 
     Any subject counts, null included.
     """
-    rows = with_week(dated_rows(log, ["learner_id", "date"]))
-    return rows.groupBy("week").agg(
+    rows = with_week_keys(dated_rows(log, ["learner_id", "date"]))
+    counts = rows.groupBy(*WEEK_KEYS).agg(
         F.approx_count_distinct("learner_id", rsd).alias("active_learners"),
         F.count(F.lit(1)).alias("entries"),
     )
+    return label_weeks(counts)

@@ -42,18 +42,30 @@ def with_log_date(log: DataFrame) -> DataFrame:
     return log.withColumn("date", parse_slash_date("date_text"))
 
 
+def _raw_columns(columns: list[str]) -> list[str]:
+    raw = ["date_text" if c == "date" else c for c in columns]
+    for k in ROW_KEY:
+        if k not in raw:
+            raw.append(k)
+    return list(dict.fromkeys(raw))
+
+
+def _copies_once(log: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per `(batch_id, line_no)` over the needed raw columns.
+
+    Copies are identical, so a `distinct` over the projected columns keeps one
+    of each.  It plans as a hash aggregate with no aggregate buffers, combined
+    map-side before the shuffle, and the date is parsed after it, once per
+    distinct row and in parallel over the shuffled partitions.
+    """
+    return log.select(*_raw_columns(columns)).distinct()
+
+
 def dated_rows(log: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Rows with a valid day, any subject (null included), one per `(batch_id, line_no)`."""
     cols = list(columns or SUMMARY_COLUMNS)
-    for k in ROW_KEY:
-        if k not in cols:
-            cols.append(k)
-    return (
-        with_log_date(log)
-        .where(F.col("date").isNotNull())
-        .select(*cols)
-        .dropDuplicates(ROW_KEY)
-    )
+    rows = with_log_date(_copies_once(log, cols)).where(F.col("date").isNotNull())
+    return rows.select(*dict.fromkeys(cols + ROW_KEY))
 
 
 def log_entries(log: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -62,24 +74,14 @@ def log_entries(log: DataFrame, columns: list[str] | None = None) -> DataFrame:
     The subject is kept exactly as typed; spaces and width matter.
     """
     cols = list(columns or SUMMARY_COLUMNS)
-    for k in ROW_KEY:
-        if k not in cols:
-            cols.append(k)
-    return (
-        with_log_date(log)
-        .where(F.col("date").isNotNull() & F.col("category").isNotNull())
-        .select(*cols)
-        .dropDuplicates(ROW_KEY)
-    )
+    base = log.where(F.col("category").isNotNull())
+    rows = with_log_date(_copies_once(base, cols + ["category"])).where(F.col("date").isNotNull())
+    return rows.select(*dict.fromkeys(cols + ROW_KEY))
 
 
 def distinct_rows(log: DataFrame, columns: list[str]) -> DataFrame:
     """Any log rows, one per `(batch_id, line_no)`, with the given columns."""
-    cols = list(columns)
-    for k in ROW_KEY:
-        if k not in cols:
-            cols.append(k)
-    return log.select(*cols).dropDuplicates(ROW_KEY)
+    return _copies_once(log, list(columns))
 
 
 def log_row_problem(date_text: str = "date_text", date: str = "date", category: str = "category"):
@@ -94,11 +96,10 @@ def log_row_problem(date_text: str = "date_text", date: str = "date", category:
 def quarantined_log_rows(log: DataFrame) -> DataFrame:
     """Log rows that cannot be used, one per `(batch_id, line_no)`, with a reason."""
     return (
-        with_log_date(log)
+        with_log_date(log.distinct())
         .withColumn("reason", log_row_problem())
         .where(F.col("reason").isNotNull())
         .drop("date")
-        .dropDuplicates(ROW_KEY)
     )
 
 
