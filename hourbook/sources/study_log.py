@@ -56,9 +56,15 @@ def _copies_once(log: DataFrame, columns: list[str]) -> DataFrame:
     Copies are identical, so a `distinct` over the projected columns keeps one
     of each.  It plans as a hash aggregate with no aggregate buffers, combined
     map-side before the shuffle, and the date is parsed after it, once per
-    distinct row and in parallel over the shuffled partitions.
+    distinct row and in parallel over the shuffled partitions.  On a stream
+    the de-duplication keeps state for the key alone, without a watermark, so
+    a copy is dropped however late it arrives.
     """
-    return log.select(*_raw_columns(columns)).distinct()
+    rows = log.select(*_raw_columns(columns))
+    if rows.isStreaming:
+        # A stream keeps only the key of every row seen in its state.
+        return rows.dropDuplicates(ROW_KEY)
+    return rows.distinct()
 
 
 def dated_rows(log: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -7,7 +7,10 @@ happens last; a run stopped half-way is simply redone under the same number,
 overwriting its folders, so reruns never double count.  Readers take, for
 every key, the row of the latest committed run that wrote it.
 
-Rows of keys a run did not touch are never rewritten.
+Rows of keys a run did not touch are never rewritten.  Every so often a
+compaction run writes the current rows of a table as one new run and marks
+it in its commit record; readers then start from the latest compaction and
+prune all older run folders, so reads do not grow with the number of runs.
 """
 
 from __future__ import annotations
@@ -31,9 +34,29 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
         raise
 
 
+def _commits(spark: SparkSession, root: str) -> DataFrame:
+    return _read(spark, os.path.join(root, COMMITS), "note string")
+
+
 def committed_runs(spark: SparkSession, root: str) -> DataFrame:
     """The runs whose commit record exists (column `run`)."""
-    return _read(spark, os.path.join(root, COMMITS), "note string").select("run").distinct()
+    return _commits(spark, root).select("run").distinct()
+
+
+def _compacted(table: str) -> str:
+    return f"compact:{table}"
+
+
+def last_compaction(spark: SparkSession, root: str, table: str) -> int:
+    """Run number of the latest compaction of `table`, or -1 (one scalar from the commit log)."""
+    notes = F.split(F.col("note"), ",")
+    last = _commits(spark, root).where(F.array_contains(notes, _compacted(table))).agg(F.max("run")).first()[0]
+    return -1 if last is None else int(last)
+
+
+def runs_since_compaction(spark: SparkSession, root: str, table: str) -> int:
+    base = last_compaction(spark, root, table)
+    return committed_runs(spark, root).where(F.col("run") > base).count()
 
 
 def next_run(spark: SparkSession, root: str) -> int:
@@ -55,11 +78,30 @@ def commit_run(spark: SparkSession, root: str, run: int, note: str = "") -> None
 
 
 def read_committed(spark: SparkSession, root: str, table: str, schema: str) -> DataFrame:
-    """All rows of `table` written by committed runs, with their `run`."""
-    rows = _read(spark, os.path.join(root, table), schema)
+    """Rows of `table` written by committed runs since its latest compaction, with their `run`.
+
+    The run filter prunes older run folders at listing time; the semi-join
+    with the (tiny) commit log drops runs that never committed.
+    """
+    base = last_compaction(spark, root, table)
+    rows = _read(spark, os.path.join(root, table), schema).where(F.col("run") >= base)
     return rows.join(F.broadcast(committed_runs(spark, root)), "run", "left_semi")
 
 
+def compact(spark: SparkSession, root: str, current: dict[str, DataFrame], run: int | None = None) -> int:
+    """Write the current rows of each table as one new run and commit it as their compaction.
+
+    `current` maps table names to their current rows (without `run`).  The
+    rows are written before the commit record, so a stopped compaction is
+    simply redone.
+    """
+    run = next_run(spark, root) if run is None else run
+    for table, rows in current.items():
+        write_run(rows, root, table, run)
+    commit_run(spark, root, run, ",".join(_compacted(t) for t in current))
+    return run
+
+
 def latest_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For every key, the row of the latest run (rows carry a `run` column)."""
     values = [c for c in rows.columns if c not in set(keys) | {"run"}]

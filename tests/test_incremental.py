@@ -67,3 +67,21 @@ def test_calendar_merge_touches_only_changed_learners(spark, scratch):
     assert first != second
     got = merges.stored_target_calendar(spark, scratch)
     assert rows_of_spark(got) == rows_of_spark(target_calendar(spark, schedule(spark, later), f))
+
+
+def test_compaction_keeps_the_current_rows_and_prunes_old_runs(spark, scratch):
+    log = log_rows(spark)
+    for batch in range(1, 7):
+        merges.merge_weekly_detail(spark, log.where(F.col("batch_id") <= batch), scratch)
+    before = rows_of_spark(merges.stored_weekly_detail(spark, scratch))
+    compacted = versioned.compact(
+        spark,
+        scratch,
+        {"detail": versioned.latest_by_key(versioned.read_committed(spark, scratch, "detail", merges.DETAIL_SCHEMA), merges.DETAIL_KEY)},
+    )
+    assert versioned.last_compaction(spark, scratch, "detail") == compacted
+    runs = {r["run"] for r in versioned.read_committed(spark, scratch, "detail", merges.DETAIL_SCHEMA).select("run").distinct().collect()}
+    assert runs == {compacted}
+    assert rows_of_spark(merges.stored_weekly_detail(spark, scratch)) == before == rows_of_spark(reports.weekly_detail(log))
+    merges.merge_weekly_detail(spark, log.unionByName(log_rows(spark).where("batch_id = 3")), scratch)
+    assert rows_of_spark(merges.stored_weekly_detail(spark, scratch)) == before
