@@ -100,27 +100,26 @@ def schedule_days(
     """
     cps = anchored_change_points(resolved, first_day, keys)
     lo, hi = F.lit(first_day), F.lit(last_day)
-    segments = cps.select(
-        *keys,
+    segment = F.struct(
         F.col(DATE).alias("segment_start"),
         F.greatest(F.col(DATE), lo).alias("from_day"),
         F.least(F.coalesce(F.col("valid_to"), hi), hi).alias("to_day"),
-        *VALUES,
+        *[F.col(v).alias(v) for v in VALUES],
     )
-    # Days before an entity's start belong to no change point and have no hours.
-    lead_in = cps.where((F.col(DATE) == F.col("start")) & (F.col("start") > lo)).select(
-        *keys,
+    # Days before an entity's start belong to no change point and have no hours;
+    # the start row carries that lead-in span as well as its own.
+    lead_in = F.struct(
         F.lit(None).cast("date").alias("segment_start"),
         lo.alias("from_day"),
         F.least(F.date_sub(F.col("start"), 1), hi).alias("to_day"),
         *[F.lit(None).cast("double").alias(v) for v in VALUES],
     )
-    spans = segments.unionByName(lead_in).where(F.col("from_day") <= F.col("to_day"))
-    return spans.select(
-        *keys,
-        F.explode(F.sequence("from_day", "to_day")).alias("date"),
-        "segment_start",
-        *VALUES,
+    is_start = (F.col(DATE) == F.col("start")) & (F.col("start") > lo)
+    spans = F.when(is_start, F.array(segment, lead_in)).otherwise(F.array(segment))
+    return (
+        cps.select(*keys, F.inline(spans))
+        .where(F.col("from_day") <= F.col("to_day"))
+        .select(*keys, F.explode(F.sequence("from_day", "to_day")).alias("date"), "segment_start", *VALUES)
     )
 
 
