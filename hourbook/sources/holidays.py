@@ -85,3 +85,9 @@ def holidays_for_years(feeds: DataFrame, years: Iterable[int] | None = None) ->
 def holidays_for_fiscal_year(feeds: DataFrame, year: int) -> DataFrame:
     """Holidays from the payloads of calendar years Y and Y+1, as a fiscal year needs."""
     return holidays_for_years(feeds, [year, year + 1])
+
+
+def write_holidays(feeds: DataFrame, year: int, holidays_path: str, rejects_path: str) -> None:
+    """Write one name per date for fiscal year `year` and the list of unusable fetches (overwrite)."""
+    holidays_for_fiscal_year(feeds, year).write.mode("overwrite").parquet(holidays_path)
+    feed_rejects(feeds).write.mode("overwrite").parquet(rejects_path)
