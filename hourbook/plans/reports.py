@@ -182,7 +182,7 @@ MAX_PIVOT_CATEGORIES = 500
 def seen_categories(log: DataFrame, limit: int = MAX_PIVOT_CATEGORIES) -> list[str]:
     """Distinct category texts of usable entries, sorted; refuses an unbounded list.
 
-    This is the one place a list comes back to the driver: the vocabulary of
+    This is the one place a list comes back to the Spark driver: the vocabulary of
     subjects, whose size is checked before it becomes pivot columns.
     """
     rows = (

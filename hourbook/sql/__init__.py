@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the reports return.
+"""SQL statements (DuckDB dialect) of what the reports return.
 
 Each file computes one report straight from the raw tables, registered as
 views under their own names.  The test suite runs them next to the Spark jobs

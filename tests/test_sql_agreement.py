@@ -1,4 +1,4 @@
-"""Every report equals its reference SQL, on the smallest tables and on the odd copy.
+"""Every report equals its SQL statement, on the smallest tables and on the odd copy.
 
 The odd copy holds nulls, repeated rows and repeated keys.
 """
@@ -16,7 +16,7 @@ NAMES = sql.names()
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql(spark, data_dir, folder, name):
+def test_job_matches_its_sql(spark, data_dir, folder, name):
     root = os.path.join(data_dir, folder)
     if not os.path.isdir(root):
         pytest.skip(f"no {folder} tables")
