@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from hourbook import sql
+from hourbook.plans import sql
 from hourbook.plans import jobs
 from tests.oracle import diff, duck_connection
 
