@@ -115,6 +115,16 @@ def cohort_weekly_attainment_job(spark: SparkSession, root: str) -> DataFrame:
     return cohorts.cohort_weekly_attainment(_t(spark, root, "study_log"), _t(spark, root, "learners"))
 
 
+def subject_share_by_week_job(spark: SparkSession, root: str) -> DataFrame:
+    return reports.subject_share_by_week(_t(spark, root, "study_log"))
+
+
+def weekly_plan_attainment_job(spark: SparkSession, root: str) -> DataFrame:
+    return plan_gap.weekly_plan_attainment(
+        spark, _t(spark, root, "study_log"), _t(spark, root, "schedule_changes"), _t(spark, root, "holiday_feeds")
+    )
+
+
 # Log ingestion and quality -------------------------------------------------
 
 def ingest_study_log_job(spark: SparkSession, root: str) -> DataFrame:

@@ -12,11 +12,11 @@ import datetime as dt
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourbook.functions.dates import fiscal_year_bounds, week_keys, week_label_of, week_number
-from hourbook.functions.metrics import signed_label, total
+from hourbook.functions.metrics import achievement_rate, signed_label, total
 from hourbook.operators.attainment import TOTAL_LABEL, attainment, attainment_measures, tag_total
 from hourbook.operators.joins import join_dimension
 from hourbook.operators.ordering import display_order, with_position
@@ -335,3 +335,20 @@ def active_learners(log: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.count(F.lit(1)).alias("entries"),
     )
     return label_weeks(counts)
+
+
+def subject_share_by_week(log: DataFrame, keys: Sequence[str] = LEARNER) -> DataFrame:
+    """Per entity, week and subject: actual hours, the week's actual hours and the subject's share.
+
+    share = 100 x subject actual / week actual to one decimal, halves away
+    from zero; null when the week has no actual hours.  The week total is a
+    window over the week's subject rows, which are few (one per subject).
+    """
+    detail = with_week_keys(log_entries(log)).groupBy(*keys, *WEEK_KEYS, "category").agg(
+        total("actual").alias("actual_total")
+    )
+    week = Window.partitionBy(*keys, *WEEK_KEYS)
+    shares = detail.withColumn("week_actual_total", F.sum("actual_total").over(week)).withColumn(
+        "share", achievement_rate("actual_total", "week_actual_total")
+    )
+    return label_weeks(shares, keys)
