@@ -43,7 +43,8 @@ def with_log_date(log: DataFrame) -> DataFrame:
 
 
 def _raw_columns(columns: list[str]) -> list[str]:
-    raw = ["date_text" if c == "date" else c for c in columns]
+    # date_text is always read: every validity rule starts from it.
+    raw = ["date_text" if c == "date" else c for c in columns] + ["date_text"]
     for k in ROW_KEY:
         if k not in raw:
             raw.append(k)

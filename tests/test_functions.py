@@ -128,3 +128,22 @@ def test_period_bounds_parse_strictly():
     assert parse_period_day("2024/04/01") == dt.date(2024, 4, 1)
     with pytest.raises(ValueError):
         parse_period_day("2024/02/30")
+
+
+def test_seen_category_pivot_has_columns_for_dirty_variants(spark):
+    from hourbook.plans.reports import weekly_pivot_seen_categories
+    from tests.test_io import LOG
+
+    t = dt.datetime(2024, 4, 8)
+    rows = [
+        (1, 1, 1, "2024/04/01 (月)", "数学", 1.0, 2.0, None, t, t),
+        (1, 1, 2, "2024/04/01 (月)", " 数学", 1.0, 0.0, None, t, t),
+        (1, 1, 3, "2024/4/1 (月)", "音楽", 1.0, 1.0, None, t, t),
+    ]
+    df = weekly_pivot_seen_categories(spark.createDataFrame(rows, LOG))
+    assert df.columns == [
+        "learner_id", "week",
+        "actual_<U+0020>数学", "target_<U+0020>数学", "rate_<U+0020>数学",
+        "actual_数学", "target_数学", "rate_数学",
+    ]
+    assert tuple(df.first())[2:] == (1.0, 0.0, None, 1.0, 2.0, 50.0)
