@@ -119,6 +119,10 @@ def subject_share_by_week_job(spark: SparkSession, root: str) -> DataFrame:
     return reports.subject_share_by_week(_t(spark, root, "study_log"))
 
 
+def longest_study_streak_job(spark: SparkSession, root: str) -> DataFrame:
+    return reports.longest_study_streak(_t(spark, root, "study_log"))
+
+
 def weekly_plan_attainment_job(spark: SparkSession, root: str) -> DataFrame:
     return plan_gap.weekly_plan_attainment(
         spark, _t(spark, root, "study_log"), _t(spark, root, "schedule_changes"), _t(spark, root, "holiday_feeds")

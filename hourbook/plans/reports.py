@@ -352,3 +352,37 @@ def subject_share_by_week(log: DataFrame, keys: Sequence[str] = LEARNER) -> Data
         "share", achievement_rate("actual_total", "week_actual_total")
     )
     return label_weeks(shares, keys)
+
+
+def longest_study_streak(log: DataFrame, keys: Sequence[str] = LEARNER) -> DataFrame:
+    """Per entity: days with actual hours above zero and the longest run of consecutive such days.
+
+    A day counts when its entries' actual hours sum above zero.  Runs are found
+    as islands: within a run, day minus its rank is constant.  The window is
+    over an entity's distinct days, so it is bounded by the calendar, not by
+    the number of entries.  Ties between equally long runs go to the earliest.
+    """
+    days = (
+        log_entries(log)
+        .groupBy(*keys, "date")
+        .agg(total("actual").alias("hours"))
+        .where(F.col("hours") > 0)
+    )
+    order = Window.partitionBy(*keys).orderBy("date")
+    runs = (
+        days.withColumn("island", F.date_sub("date", F.row_number().over(order)))
+        .groupBy(*keys, "island")
+        .agg(F.min("date").alias("start"), F.max("date").alias("end"), F.count(F.lit(1)).alias("days"))
+    )
+    rank = F.struct(F.col("days"), F.datediff(F.lit(REPORT_START), F.col("start")))
+    best = runs.groupBy(*keys).agg(
+        F.sum("days").alias("study_days"),
+        F.max_by(F.struct("days", "start", "end"), rank).alias("best"),
+    )
+    return best.select(
+        *keys,
+        "study_days",
+        F.col("best.days").alias("longest_streak"),
+        F.col("best.start").alias("streak_start"),
+        F.col("best.end").alias("streak_end"),
+    )
