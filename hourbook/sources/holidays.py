@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbook.functions.dates import parse_iso_date
@@ -91,3 +91,21 @@ def write_holidays(feeds: DataFrame, year: int, holidays_path: str, rejects_path
     """Write one name per date for fiscal year `year` and the list of unusable fetches (overwrite)."""
     holidays_for_fiscal_year(feeds, year).write.mode("overwrite").parquet(holidays_path)
     feed_rejects(feeds).write.mode("overwrite").parquet(rejects_path)
+
+
+def read_holiday_files(spark: SparkSession, path: str) -> DataFrame:
+    """Landed payload files (one JSON document per file) in the shape of the fetch table.
+
+    Each file becomes one fetch: feed_id is a hash of the file path,
+    feed_year the payload's `year`, fetched_at the file's modification time,
+    and status_code 200 (a file only lands after a good fetch).
+    """
+    files = spark.read.format("binaryFile").load(path)
+    body = F.decode(F.col("content"), "UTF-8")
+    return files.select(
+        F.xxhash64("path").alias("feed_id"),
+        F.get_json_object(body, "$.year").cast("int").alias("feed_year"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("fetched_at"),
+        F.lit(200).alias("status_code"),
+        body.alias("body"),
+    )

@@ -156,3 +156,17 @@ def test_interval_expansion_equals_brute_force(spark):
             expected[(learner, day)] = filled[max(past)] if past else (None, None)
             day += dt.timedelta(days=1)
     assert got == expected
+
+
+def test_landed_holiday_files_flatten_like_fetched_payloads(spark, scratch):
+    import os
+
+    from hourbook.sources.holidays import read_holiday_files
+
+    for year, items in [(2024, [("2024-05-03", "記念日")]), (2025, [("2025-01-01", "元日"), ("2025-01-01", "新年")])]:
+        with open(os.path.join(scratch, f"{year}.json"), "w", encoding="utf-8") as fh:
+            fh.write(payload(year, items))
+    f = read_holiday_files(spark, scratch)
+    assert sorted(r["feed_year"] for r in f.collect()) == [2024, 2025]
+    got = {r["date"]: r["holiday_name"] for r in holidays_for_years(f, [2024, 2025]).collect()}
+    assert got == {dt.date(2024, 5, 3): "記念日", dt.date(2025, 1, 1): "新年"}
