@@ -13,7 +13,6 @@ marks) is broadcast.  No join of days against change points is needed.
 from __future__ import annotations
 
 import datetime as dt
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
