@@ -1,3 +1,5 @@
+"""Column expressions on values built here; the log rows are made up for the test."""
+
 import datetime as dt
 
 import pytest
