@@ -37,7 +37,8 @@ def start_upload_ingest(
     spark = upload_stream.sparkSession
 
     def write(batch: DataFrame, epoch: int) -> None:
-        parsed = uploads.parsed_upload_lines(batch)
+        # Parsed once per micro-batch and reused by the three writes.
+        parsed = uploads.parsed_upload_lines(batch).persist()
         versioned.write_run(
             parsed.where(F.col("reason").isNull()).select(*uploads.ENTRY_COLUMNS), table, "entries", epoch
         )
@@ -49,6 +50,7 @@ def start_upload_ingest(
         )
         versioned.write_run(uploads.unreadable_uploads(batch), table, "unreadable", epoch)
         versioned.commit_run(spark, table, epoch, "upload_stream")
+        parsed.unpersist()
 
     writer = upload_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     if available_now:

@@ -39,7 +39,8 @@ def test_stream_with_restarts_and_late_copies_equals_batch(spark, scratch):
 
 def test_merge_rerun_after_interrupted_run_does_not_double_count(spark, scratch):
     log = log_rows(spark)
-    merges.merge_weekly_detail(spark, log.where("batch_id <= 3"), scratch)
+    # Runs see everything that arrived up to a point in time.
+    merges.merge_weekly_detail(spark, log.where(F.col("uploaded_at") <= F.lit(T0 + dt.timedelta(days=3))), scratch)
     # A run that wrote its rows but stopped before its commit record.
     run = versioned.next_run(spark, scratch)
     versioned.write_run(
@@ -71,8 +72,8 @@ def test_calendar_merge_touches_only_changed_learners(spark, scratch):
 
 def test_compaction_keeps_the_current_rows_and_prunes_old_runs(spark, scratch):
     log = log_rows(spark)
-    for batch in range(1, 7):
-        merges.merge_weekly_detail(spark, log.where(F.col("batch_id") <= batch), scratch)
+    for day in range(1, 7):
+        merges.merge_weekly_detail(spark, log.where(F.col("uploaded_at") <= F.lit(T0 + dt.timedelta(days=day))), scratch)
     before = rows_of_spark(merges.stored_weekly_detail(spark, scratch))
     compacted = versioned.compact(
         spark,
