@@ -58,3 +58,8 @@ def test_report_period_grains(spark):
     ]
     got = {(r["grain"], r["week"], r["category"]): r["achievement_rate"] for r in reports.study_summaries(log(spark, rows)).collect()}
     assert got == {("detail", "24年14週", "国語"): 50.0, ("week", "24年14週", "合計"): 50.0, ("period", None, "国語"): 50.0}
+
+
+def test_seen_category_pivot_of_a_log_without_usable_rows_is_empty(spark):
+    df = reports.weekly_pivot_seen_categories(log(spark, [(1, 1, 1, "2024/02/30 (金)", "国語", 1.0, 1.0)]))
+    assert df.columns == ["learner_id", "week"] and df.count() == 0
