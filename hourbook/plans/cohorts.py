@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hourbook.functions.dates import fiscal_year_bounds
 from hourbook.functions.metrics import total
 from hourbook.operators.attainment import attainment_measures
-from hourbook.plans.reports import REPORT_FISCAL_YEAR, WEEK_KEYS, in_period, label_weeks, with_week_keys
+from hourbook.plans.reports import REPORT_FISCAL_YEAR, WEEK_KEYS, label_weeks, with_week_keys
 from hourbook.sources.study_log import log_entries
 
 
@@ -32,7 +32,7 @@ def cohort_fiscal_attainment(log: DataFrame, learners: DataFrame, year: int = RE
     """Per cohort and subject over the fiscal year: learners, sums, rate, variance."""
     start, end = fiscal_year_bounds(year)
     per_learner = (
-        in_period(log_entries(log), start, end)
+        log_entries(log, period=(start, end))
         .groupBy("learner_id", "category")
         .agg(total("actual").alias("a"), total("target").alias("t"))
     )

@@ -76,7 +76,7 @@ def period_total(
     log: DataFrame, start: dt.date, end: dt.date, keys: Sequence[str] = LEARNER
 ) -> DataFrame:
     """Per entity and subject over the period start..end."""
-    return attainment(in_period(log_entries(log), start, end), [*keys, "category"])
+    return attainment(log_entries(log, period=(start, end)), [*keys, "category"])
 
 
 def fiscal_period_total(log: DataFrame, year: int = REPORT_FISCAL_YEAR, keys: Sequence[str] = LEARNER) -> DataFrame:
@@ -99,7 +99,7 @@ def study_summaries(
     The grains come from one grouping-sets aggregation, so the log is read and
     shuffled once for all three.
     """
-    e = with_week_keys(in_period(log_entries(log), start, end))
+    e = with_week_keys(log_entries(log, period=(start, end)))
     k = list(keys)
     sums = e.groupingSets(
         [[*k, *WEEK_KEYS, "category"], [*k, *WEEK_KEYS], [*k, "category"]], *k, *WEEK_KEYS, "category"
@@ -147,7 +147,7 @@ def write_study_report(
     stored.where("grain = 'period'").select(*k, "category", *measures).write.mode("overwrite").parquet(
         os.path.join(out_dir, "period_total")
     )
-    weekly_actual_target_rows(in_period(log_entries(log), start, end), keys).write.mode("overwrite").parquet(
+    weekly_actual_target_rows(log_entries(log, period=(start, end)), keys).write.mode("overwrite").parquet(
         os.path.join(out_dir, "actual_target_rows")
     )
 

@@ -12,6 +12,8 @@ matter how many rows one learner or batch holds.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,22 +70,51 @@ def _copies_once(log: DataFrame, columns: list[str]) -> DataFrame:
     return rows.distinct()
 
 
-def dated_rows(log: DataFrame, columns: list[str] | None = None) -> DataFrame:
+Period = tuple[dt.date, dt.date]
+
+
+def in_days(log: DataFrame, period: Period | None) -> DataFrame:
+    """Keep rows whose typed day can fall in `period` (first, last), before any parsing.
+
+    A valid text starts with its zero-padded `yyyy/MM/dd` day, so text order is
+    day order: the day lies in the period exactly when the text is at least the
+    first day and below the day after the last.  The comparison is on the raw
+    column, so Parquet statistics skip row groups outside the period and the
+    shuffle carries only the period's rows.  Texts that pass but do not parse
+    are dropped later by the strict parse.
+    """
+    if period is None:
+        return log
+    first, last = period
+    after = last + dt.timedelta(days=1)
+    text = F.col("date_text")
+    return log.where((text >= F.lit(first.strftime("%Y/%m/%d"))) & (text < F.lit(after.strftime("%Y/%m/%d"))))
+
+
+def _in_period(rows: DataFrame, period: Period | None) -> DataFrame:
+    if period is None:
+        return rows
+    return rows.where(F.col("date").between(F.lit(period[0]), F.lit(period[1])))
+
+
+def dated_rows(log: DataFrame, columns: list[str] | None = None, period: Period | None = None) -> DataFrame:
     """Rows with a valid day, any subject (null included), one per `(batch_id, line_no)`."""
     cols = list(columns or SUMMARY_COLUMNS)
-    rows = with_log_date(_copies_once(log, cols)).where(F.col("date").isNotNull())
-    return rows.select(*dict.fromkeys(cols + ROW_KEY))
+    rows = with_log_date(_copies_once(in_days(log, period), cols)).where(F.col("date").isNotNull())
+    return _in_period(rows, period).select(*dict.fromkeys(cols + ROW_KEY))
 
 
-def log_entries(log: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def log_entries(log: DataFrame, columns: list[str] | None = None, period: Period | None = None) -> DataFrame:
     """Usable entries: valid day, non-null subject, one row per `(batch_id, line_no)`.
 
-    The subject is kept exactly as typed; spaces and width matter.
+    The subject is kept exactly as typed; spaces and width matter.  With a
+    `period` (first and last day, inclusive) only entries of those days are
+    returned, and rows of other days are dropped before the shuffle.
     """
     cols = list(columns or SUMMARY_COLUMNS)
-    base = log.where(F.col("category").isNotNull())
+    base = in_days(log.where(F.col("category").isNotNull()), period)
     rows = with_log_date(_copies_once(base, cols + ["category"])).where(F.col("date").isNotNull())
-    return rows.select(*dict.fromkeys(cols + ROW_KEY))
+    return _in_period(rows, period).select(*dict.fromkeys(cols + ROW_KEY))
 
 
 def distinct_rows(log: DataFrame, columns: list[str]) -> DataFrame:

@@ -33,3 +33,9 @@ def test_single_learner_filter_reaches_the_scan(spark, data_dir):
 def test_schedule_windows_partition_by_learner(spark, data_dir):
     text = plan(jobs.target_calendar_by_learner_job(spark, os.path.join(data_dir, "sf0.001")))
     assert "SinglePartition" not in text
+
+
+def test_report_period_reaches_the_scan_before_any_shuffle(spark, data_dir):
+    text = plan(jobs.study_report_job(spark, os.path.join(data_dir, "sf0.001")))
+    pushed = [line for line in text.split("\n") if "PushedFilters" in line][0]
+    assert "GreaterThanOrEqual(date_text,2024/04/01)" in pushed and "LessThan(date_text,2024/04/08)" in pushed
