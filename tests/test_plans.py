@@ -35,7 +35,11 @@ def test_schedule_windows_partition_by_learner(spark, data_dir):
     assert "SinglePartition" not in text
 
 
+def formatted(df):
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
 def test_report_period_reaches_the_scan_before_any_shuffle(spark, data_dir):
-    text = plan(jobs.study_report_job(spark, os.path.join(data_dir, "sf0.001")))
-    pushed = [line for line in text.split("\n") if "PushedFilters" in line][0]
+    text = formatted(jobs.study_report_job(spark, os.path.join(data_dir, "sf0.001")))
+    pushed = [line for line in text.split("\n") if line.startswith("PushedFilters")][0]
     assert "GreaterThanOrEqual(date_text,2024/04/01)" in pushed and "LessThan(date_text,2024/04/08)" in pushed
