@@ -30,7 +30,7 @@ from hourbook.operators.asof import anchored_change_points, day_target, schedule
 from hourbook.operators.calendar import date_spine, day_dimension, with_day_attributes
 from hourbook.sources.holidays import holidays_for_fiscal_year
 from hourbook.sources.schedule import quarantined_change_points, resolve_change_points, valid_change_points
-from hourbook.sources.study_log import with_log_date
+from hourbook.sources.study_log import valid_days
 
 CALENDAR_YEAR = 2024
 LEARNER = ("learner_id",)
@@ -225,7 +225,7 @@ def change_points_on_days(schedule: DataFrame, year: int = CALENDAR_YEAR) -> Dat
 
 def fiscal_years_of_log(log: DataFrame) -> DataFrame:
     """Distinct fiscal years holding at least one valid log day (a tiny table)."""
-    return with_log_date(log).where(F.col("date").isNotNull()).select(fiscal_year_of("date").alias("fy")).distinct()
+    return valid_days(log).select(fiscal_year_of("date").alias("fy")).distinct()
 
 
 def day_attributes(log: DataFrame) -> DataFrame:
@@ -239,7 +239,7 @@ def day_attributes(log: DataFrame) -> DataFrame:
 
 def week_label_days(log: DataFrame) -> DataFrame:
     """Every day of each calendar year with a valid log day, with its week number and label."""
-    years = with_log_date(log).where(F.col("date").isNotNull()).select(F.year("date").alias("y")).distinct()
+    years = valid_days(log).select(F.year("date").alias("y")).distinct()
     days = date_spine(years, F.make_date("y", F.lit(1), F.lit(1)), F.make_date("y", F.lit(12), F.lit(31)))
     return days.select(
         "date",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hourbook.functions.dates import week_label
 from hourbook.functions.text import trim_blank
 from hourbook.operators.joins import join_dimension
-from hourbook.sources.study_log import ROW_KEY, distinct_rows, log_entries, with_log_date
+from hourbook.sources.study_log import ROW_KEY, distinct_rows, log_entries, valid_days, with_log_date
 
 # Issues in the order they are checked; a row gets the first that applies.
 LOG_ISSUES = [
@@ -118,7 +118,7 @@ def learner_activity_span(log: DataFrame) -> DataFrame:
     """Per learner: first and last valid study day, report caption and active days."""
     from hourbook.functions.dates import period_caption
 
-    days = with_log_date(log).where(F.col("date").isNotNull()).select("learner_id", "date").distinct()
+    days = valid_days(log, ["learner_id"])
     span = days.groupBy("learner_id").agg(
         F.min("date").alias("first_day"),
         F.max("date").alias("last_day"),

@@ -21,7 +21,7 @@ from hourbook.operators.attainment import TOTAL_LABEL, attainment, attainment_me
 from hourbook.operators.joins import join_dimension
 from hourbook.operators.ordering import display_order, with_position
 from hourbook.operators.reshape import CORE_SUBJECTS, actual_target_rows, measure_rows, pivot_categories
-from hourbook.sources.study_log import dated_rows, log_entries
+from hourbook.sources.study_log import dated_rows, log_entries, valid_days
 
 # The report period of the weekly chart, 2024-04-01..2024-04-07.
 REPORT_START = dt.date(2024, 4, 1)
@@ -182,12 +182,14 @@ MAX_PIVOT_CATEGORIES = 500
 def seen_categories(log: DataFrame, limit: int = MAX_PIVOT_CATEGORIES) -> list[str]:
     """Distinct category texts of usable entries, sorted; refuses an unbounded list.
 
+    Which texts occur does not depend on copies, so no row de-duplication is
+    needed: only distinct (subject, day text) pairs are shuffled and parsed.
+
     This is the one place a list comes back to the Spark driver: the vocabulary of
     subjects, whose size is checked before it becomes pivot columns.
     """
-    rows = (
-        log_entries(log, ["category"]).select("category").distinct().orderBy("category").limit(limit + 1).collect()
-    )
+    used = valid_days(log.where(F.col("category").isNotNull()), ["category"])
+    rows = used.select("category").distinct().orderBy("category").limit(limit + 1).collect()
     if len(rows) > limit:
         raise ValueError(f"more than {limit} categories; use the long form instead of a pivot")
     return [r["category"] for r in rows]

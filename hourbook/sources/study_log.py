@@ -117,6 +117,19 @@ def log_entries(log: DataFrame, columns: list[str] | None = None, period: Period
     return _in_period(rows, period).select(*dict.fromkeys(cols + ROW_KEY))
 
 
+def valid_days(log: DataFrame, columns: list[str] = ()) -> DataFrame:
+    """Distinct combinations of `columns` and valid `date`, without de-duplicating rows.
+
+    For questions about which days occur (not how often), copies do not
+    matter: the first ten characters of the day text are made distinct first
+    (a map-side combine that shrinks the log to its distinct days), and only
+    those are parsed.
+    """
+    head = F.substring("date_text", 1, 10).alias("date_text")
+    days = log.select(*columns, head).distinct()
+    return with_log_date(days).where(F.col("date").isNotNull()).select(*columns, "date")
+
+
 def distinct_rows(log: DataFrame, columns: list[str]) -> DataFrame:
     """Any log rows, one per `(batch_id, line_no)`, with the given columns."""
     return _copies_once(log, list(columns))
