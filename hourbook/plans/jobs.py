@@ -351,6 +351,11 @@ def upload_quality_report_job(spark: SparkSession, root: str) -> DataFrame:
     return uploads.upload_quality(_t(spark, root, "log_uploads"))
 
 
+def upload_log_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per learner and day: hours in the uploaded files against hours in the delivered log."""
+    return quality.upload_log_reconciliation(_t(spark, root, "study_log"), _t(spark, root, "log_uploads"))
+
+
 def upload_weekly_detail_job(spark: SparkSession, root: str) -> DataFrame:
     """Weekly attainment per learner and subject computed from the uploaded files."""
     entries = uploads.upload_entries(_t(spark, root, "log_uploads"))

@@ -136,3 +136,34 @@ def log_dates(log: DataFrame) -> DataFrame:
     return dated.select(
         "date_text", "date", F.when(F.col("date").isNotNull(), week_label("date")).alias("week")
     )
+
+
+def upload_log_reconciliation(log: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Per learner and day found in either source: hours from uploaded files against the log.
+
+    Both sides are summed per learner and day first (partial aggregation),
+    so the full outer join only meets one row per learner and day from each.
+    upload_lines and upload_actual count every valid line of every upload;
+    log_entries and log_actual count usable log entries once per
+    `(batch_id, line_no)`.  difference = upload_actual - log_actual, with a
+    missing side counted as 0.
+    """
+    from hourbook.sources.uploads import upload_entries
+
+    up = upload_entries(uploads).groupBy("learner_id", "date").agg(
+        F.count(F.lit(1)).alias("upload_lines"), F.coalesce(F.sum("actual"), F.lit(0.0)).alias("upload_actual")
+    )
+    lg = log_entries(log, ["learner_id", "date", "actual"]).groupBy("learner_id", "date").agg(
+        F.count(F.lit(1)).alias("log_entries"), F.coalesce(F.sum("actual"), F.lit(0.0)).alias("log_actual")
+    )
+    j = up.join(lg, ["learner_id", "date"], "full")
+    zero = F.lit(0.0)
+    return j.select(
+        "learner_id",
+        "date",
+        F.coalesce("upload_lines", F.lit(0)).cast("bigint").alias("upload_lines"),
+        F.coalesce("upload_actual", zero).alias("upload_actual"),
+        F.coalesce("log_entries", F.lit(0)).cast("bigint").alias("log_entries"),
+        F.coalesce("log_actual", zero).alias("log_actual"),
+        (F.coalesce("upload_actual", zero) - F.coalesce("log_actual", zero)).alias("difference"),
+    )
