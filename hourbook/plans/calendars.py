@@ -210,17 +210,29 @@ def change_point_fiscal_years(schedule: DataFrame) -> DataFrame:
 def change_points_on_days(schedule: DataFrame, year: int = CALENDAR_YEAR) -> DataFrame:
     """Schedule rows attached to the fiscal-year days they take effect on, repeats kept.
 
-    Days without a row carry nulls.  The per-learner days are generated, not
-    cross-joined, then joined to the rows on (learner, date).
+    Days without a row carry nulls.  Each learner's set of effective dates
+    inside the year (at most 366, however many rows repeat them) is gathered
+    in one aggregation; only the days missing from it are generated, and the
+    rows themselves pass through unchanged, so no day-by-row join is needed.
     """
     start, end = fiscal_year_bounds(year)
     valid = valid_change_points(schedule)
-    learners = valid.select("learner_id").distinct()
-    days = date_spine(learners, F.lit(start), F.lit(end))
-    rows = valid.where(F.col("apply_start_dt").between(F.lit(start), F.lit(end))).select(
+    in_year = F.col("apply_start_dt").between(F.lit(start), F.lit(end))
+    taken = valid.groupBy("learner_id").agg(
+        F.collect_set(F.when(in_year, F.col("apply_start_dt"))).alias("taken")
+    )
+    free_days = F.filter(F.sequence(F.lit(start), F.lit(end)), lambda d: ~F.array_contains(F.col("taken"), d))
+    empty = taken.select(
+        "learner_id",
+        F.explode(free_days).alias("date"),
+        F.lit(None).cast("double").alias("weekday_time"),
+        F.lit(None).cast("double").alias("holiday_time"),
+        F.lit(None).cast("timestamp_ntz").alias("recorded_at"),
+    )
+    rows = valid.where(in_year).select(
         "learner_id", F.col("apply_start_dt").alias("date"), "weekday_time", "holiday_time", "recorded_at"
     )
-    return days.join(rows, ["learner_id", "date"], "left")
+    return empty.unionByName(rows)
 
 
 def fiscal_years_of_log(log: DataFrame) -> DataFrame:
