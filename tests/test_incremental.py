@@ -86,3 +86,18 @@ def test_compaction_keeps_the_current_rows_and_prunes_old_runs(spark, scratch):
     assert rows_of_spark(merges.stored_weekly_detail(spark, scratch)) == before == rows_of_spark(reports.weekly_detail(log))
     merges.merge_weekly_detail(spark, log.unionByName(log_rows(spark).where("batch_id = 3")), scratch)
     assert rows_of_spark(merges.stored_weekly_detail(spark, scratch)) == before
+
+
+def test_calendar_merge_rebuilds_everyone_when_holidays_change(spark, scratch):
+    from hourbook.plans.calendars import target_calendar
+    from tests.test_calendar import T0 as S0
+    from tests.test_calendar import feeds, payload, schedule
+
+    sched = schedule(spark, [(1, "2024-01-01", 1.0, 2.0), (2, "2024-01-01", 3.0, 4.0)])
+    merges.merge_target_calendar(spark, sched, feeds(spark, []), scratch)
+    new_feeds = feeds(spark, [(1, 2024, S0, 200, payload(2024, [("2024-05-01", "記念日")]))])
+    run = merges.merge_target_calendar(spark, sched, new_feeds, scratch)
+    rebuilt = versioned.read_committed(spark, scratch, "calendar", merges.CALENDAR_SCHEMA).where(F.col("run") == run)
+    assert {r["learner_id"] for r in rebuilt.select("learner_id").distinct().collect()} == {1, 2}
+    got = merges.stored_target_calendar(spark, scratch)
+    assert rows_of_spark(got) == rows_of_spark(target_calendar(spark, sched, new_feeds))

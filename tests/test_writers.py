@@ -57,3 +57,15 @@ def test_schedule_and_holiday_loads(spark, scratch):
     write_holidays(f, 2024, os.path.join(scratch, "holidays"), os.path.join(scratch, "rejects"))
     assert [tuple(r) for r in spark.read.parquet(os.path.join(scratch, "holidays")).collect()] == [(dt.date(2024, 5, 3), "憲法の日")]
     assert [tuple(r) for r in spark.read.parquet(os.path.join(scratch, "rejects")).collect()] == [(2, 2025, "status")]
+
+
+def test_calendar_table_is_partitioned_by_date_with_a_quarantine(spark, scratch):
+    from hourbook.plans.calendars import write_target_calendar
+
+    sched = schedule(spark, [(1, "2024-01-01", 1.0, 2.0), (2, "2024-13-01", 1.0, 2.0)])
+    cal, bad = os.path.join(scratch, "calendar"), os.path.join(scratch, "bad")
+    write_target_calendar(spark, sched, feeds(spark, []), cal, bad)
+    write_target_calendar(spark, sched, feeds(spark, []), cal, bad)
+    assert len([d for d in os.listdir(cal) if d.startswith("date=")]) == 365
+    assert spark.read.parquet(cal).count() == 365
+    assert [r["learner_id"] for r in spark.read.parquet(bad).collect()] == [2]
