@@ -48,9 +48,12 @@ def calendar_days(
 
     Columns: keys, date, segment_start, weekday_time, holiday_time,
     iso_weekday, weekday_name, is_weekend, is_holiday, holiday_name, hours.
+    With `keys=()` the schedule is one entity's (a single schedule file); its
+    change points are then ordered in one window, which is bounded by the
+    number of distinct effective dates.
     """
     start, end = fiscal_year_bounds(year)
-    resolved = resolve_change_points(schedule)
+    resolved = resolve_change_points(schedule, keys)
     days = schedule_days(resolved, start, end, keys)
     dim = day_dimension(spark, start, end, holidays_for_fiscal_year(feeds, year))
     return days.join(F.broadcast(dim), "date").withColumn("hours", day_target())

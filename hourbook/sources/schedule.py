@@ -9,6 +9,8 @@ the latest `recorded_at` wins (ties: greatest `weekday_time`, then
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,15 +26,22 @@ def with_effective_date(schedule: DataFrame) -> DataFrame:
     return schedule.withColumn("date", parse_iso_date(DATE))
 
 
-def valid_change_points(schedule: DataFrame) -> DataFrame:
+def _with_recorded_at(schedule: DataFrame) -> DataFrame:
+    # A schedule file without entry times resolves repeated dates by their hours alone.
+    if "recorded_at" in schedule.columns:
+        return schedule
+    return schedule.withColumn("recorded_at", F.lit(None).cast("timestamp_ntz"))
+
+
+def valid_change_points(schedule: DataFrame, keys: Sequence[str] = (KEY,)) -> DataFrame:
     """Rows with a well-formed effective date; `apply_start_dt` becomes a date.
 
     Repeated rows are kept; callers decide how to treat them.
     """
     return (
-        with_effective_date(schedule)
+        with_effective_date(_with_recorded_at(schedule))
         .where(F.col("date").isNotNull())
-        .select(KEY, F.col("date").alias(DATE), *VALUE_COLUMNS, "recorded_at")
+        .select(*keys, F.col("date").alias(DATE), *VALUE_COLUMNS, "recorded_at")
     )
 
 
@@ -49,7 +58,7 @@ def quarantined_change_points(schedule: DataFrame) -> DataFrame:
     )
 
 
-def resolve_change_points(schedule: DataFrame) -> DataFrame:
+def resolve_change_points(schedule: DataFrame, keys: Sequence[str] = (KEY,)) -> DataFrame:
     """One row per learner and effective date: the winning row and `versions`.
 
     Exact repeats are dropped first (a map-side combine), then each learner
@@ -57,13 +66,13 @@ def resolve_change_points(schedule: DataFrame) -> DataFrame:
     which is the winner under the tie rules because struct ordering puts nulls
     lowest.  `versions` is the number of distinct rows for that date.
     """
-    valid = valid_change_points(schedule).dropDuplicates()
+    valid = valid_change_points(schedule, keys).dropDuplicates()
     winner = F.max(F.struct("recorded_at", *VALUE_COLUMNS)).alias("w")
     return (
-        valid.groupBy(KEY, DATE)
+        valid.groupBy(*keys, DATE)
         .agg(winner, F.count(F.lit(1)).alias("versions"))
         .select(
-            KEY,
+            *keys,
             DATE,
             F.col("w.weekday_time").alias("weekday_time"),
             F.col("w.holiday_time").alias("holiday_time"),

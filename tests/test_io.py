@@ -70,3 +70,24 @@ def test_ingest_study_log_is_idempotent(spark, scratch):
     reasons = sorted((r["line_no"], r["reason"]) for r in spark.read.parquet(quarantine).collect())
     assert reasons == [(2, "bad_date"), (3, "null_date"), (4, "null_category")]
     assert spark.read.parquet(entries).where(F.col("date") == dt.date(2024, 4, 1)).count() == 1
+
+
+def test_schedule_file_to_calendar_file_for_one_person(spark, scratch):
+    """A single schedule file (no learner column) and landed holiday files give the calendar CSV."""
+    from hourbook.sources.holidays import read_holiday_files
+
+    sched_path = os.path.join(scratch, "training_schedule.csv")
+    with open(sched_path, "w") as fh:
+        fh.write("apply_start_dt,weekday_time,holiday_time\n2023-04-01,1,2\n2024-09-01,3,6\n2024-11-09,4,7\n")
+    holidays = os.path.join(scratch, "holidays")
+    os.makedirs(holidays)
+    with open(os.path.join(holidays, "2024.json"), "w", encoding="utf-8") as fh:
+        fh.write('{"year": 2024, "holidays": [{"date": "2024-05-06", "name": "振替休日"}]}')
+    cal = calendars.target_calendar(spark, read_schedule(spark, sched_path), read_holiday_files(spark, holidays), keys=())
+    assert cal.columns == calendars.CALENDAR_COLUMNS
+    # Made-up holiday on a Monday of the first segment: 196 planned hours become 197.
+    assert cal.count() == 365 and cal.agg(F.sum("hours")).first()[0] == 1159.0
+    out = os.path.join(scratch, "calendar")
+    calendars.write_calendar_csv(cal, out)
+    lines = open(glob.glob(os.path.join(out, "*.csv"))[0], encoding="utf-8").read().splitlines()
+    assert lines[36] == "2024-05-06,Monday,true,振替休日,2.0"
