@@ -44,13 +44,23 @@ def with_log_date(log: DataFrame) -> DataFrame:
     return log.withColumn("date", parse_slash_date("date_text"))
 
 
-def _raw_columns(columns: list[str]) -> list[str]:
+def _delivered(log: DataFrame) -> bool:
+    """Whether rows carry delivery keys; a plain log file has none and every line counts."""
+    return all(k in log.columns for k in ROW_KEY)
+
+
+def _raw_columns(log: DataFrame, columns: list[str]) -> list[str]:
     # date_text is always read: every validity rule starts from it.
     raw = ["date_text" if c == "date" else c for c in columns] + ["date_text"]
-    for k in ROW_KEY:
-        if k not in raw:
-            raw.append(k)
-    return list(dict.fromkeys(raw))
+    if _delivered(log):
+        raw += ROW_KEY
+    # Columns a plain log file lacks (learner, delivery keys) are simply not carried.
+    return [c for c in dict.fromkeys(raw) if c in log.columns]
+
+
+def _output(rows: DataFrame, cols: list[str]) -> DataFrame:
+    keys = ROW_KEY if all(k in rows.columns for k in ROW_KEY) else []
+    return rows.select(*dict.fromkeys([c for c in cols if c in rows.columns or c == "date"] + keys))
 
 
 def _copies_once(log: DataFrame, columns: list[str]) -> DataFrame:
@@ -61,9 +71,13 @@ def _copies_once(log: DataFrame, columns: list[str]) -> DataFrame:
     map-side before the shuffle, and the date is parsed after it, once per
     distinct row and in parallel over the shuffled partitions.  On a stream
     the de-duplication keeps state for the key alone, without a watermark, so
-    a copy is dropped however late it arrives.
+    a copy is dropped however late it arrives.  A plain log file without
+    delivery keys has no copies: each of its lines is an entry, and repeated
+    lines add up.
     """
-    rows = log.select(*_raw_columns(columns))
+    rows = log.select(*_raw_columns(log, columns))
+    if not _delivered(log):
+        return rows
     if rows.isStreaming:
         # A stream keeps only the key of every row seen in its state.
         return rows.dropDuplicates(ROW_KEY)
@@ -101,7 +115,7 @@ def dated_rows(log: DataFrame, columns: list[str] | None = None, period: Period
     """Rows with a valid day, any subject (null included), one per `(batch_id, line_no)`."""
     cols = list(columns or SUMMARY_COLUMNS)
     rows = with_log_date(_copies_once(in_days(log, period), cols)).where(F.col("date").isNotNull())
-    return _in_period(rows, period).select(*dict.fromkeys(cols + ROW_KEY))
+    return _output(_in_period(rows, period), cols)
 
 
 def log_entries(log: DataFrame, columns: list[str] | None = None, period: Period | None = None) -> DataFrame:
@@ -114,7 +128,7 @@ def log_entries(log: DataFrame, columns: list[str] | None = None, period: Period
     cols = list(columns or SUMMARY_COLUMNS)
     base = in_days(log.where(F.col("category").isNotNull()), period)
     rows = with_log_date(_copies_once(base, cols + ["category"])).where(F.col("date").isNotNull())
-    return _in_period(rows, period).select(*dict.fromkeys(cols + ROW_KEY))
+    return _output(_in_period(rows, period), cols)
 
 
 def valid_days(log: DataFrame, columns: list[str] = ()) -> DataFrame:

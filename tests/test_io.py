@@ -91,3 +91,26 @@ def test_schedule_file_to_calendar_file_for_one_person(spark, scratch):
     calendars.write_calendar_csv(cal, out)
     lines = open(glob.glob(os.path.join(out, "*.csv"))[0], encoding="utf-8").read().splitlines()
     assert lines[36] == "2024-05-06,Monday,true,振替休日,2.0"
+
+
+def test_activity_log_file_to_report_for_one_person(spark, scratch):
+    """A plain log file: no delivery keys, so repeated lines add up (entries made up for the test)."""
+    from hourbook.plans import reports
+
+    path = os.path.join(scratch, "study.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("﻿日付,科目,実績時間,目標時間\n")
+        fh.write("2024/04/01 (月),国語,2,1\n2024/04/01 (月),国語,2,1\n2024/04/02 (火),数学,1,1.5\n")
+        fh.write("2024/04/08 (月),数学,3,1.5\n2024/03/31 (日),数学,9,1\n")
+    log = read_activity_log(spark, path)
+    got = {
+        (r["grain"], r["week"], r["category"]): (r["actual_total"], r["target_total"], r["achievement_rate"])
+        for r in reports.study_summaries(log, keys=()).collect()
+    }
+    assert got == {
+        ("detail", "24年14週", "国語"): (4.0, 2.0, 200.0),
+        ("detail", "24年14週", "数学"): (1.0, 1.5, 66.7),
+        ("week", "24年14週", "合計"): (5.0, 3.5, 142.9),
+        ("period", None, "国語"): (4.0, 2.0, 200.0),
+        ("period", None, "数学"): (1.0, 1.5, 66.7),
+    }
