@@ -65,8 +65,20 @@ def target_calendar(
     feeds: DataFrame,
     year: int = CALENDAR_YEAR,
     keys: Sequence[str] = LEARNER,
+    strict: bool = False,
 ) -> DataFrame:
-    """The published calendar: keys, date, weekday_name, is_holiday, holiday_name, hours."""
+    """The published calendar: keys, date, weekday_name, is_holiday, holiday_name, hours.
+
+    Days before an entity's first change point have null hours.  With
+    `strict=True` an entity whose schedule starts after the first day of the
+    year is an error instead (checked with one small job on the schedule).
+    """
+    if strict:
+        start, _ = fiscal_year_bounds(year)
+        anchors = schedule_anchor(valid_change_points(schedule, keys).select(*keys, "apply_start_dt"), start, keys)
+        late = anchors.where(F.col("anchor_date").isNull()).limit(1).collect()
+        if late:
+            raise ValueError(f"schedule starts after {start} for {late[0].asDict()}")
     return calendar_days(spark, schedule, feeds, year, keys).select(*keys, *CALENDAR_COLUMNS)
 
 

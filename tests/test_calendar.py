@@ -170,3 +170,13 @@ def test_landed_holiday_files_flatten_like_fetched_payloads(spark, scratch):
     assert sorted(r["feed_year"] for r in f.collect()) == [2024, 2025]
     got = {r["date"]: r["holiday_name"] for r in holidays_for_years(f, [2024, 2025]).collect()}
     assert got == {dt.date(2024, 5, 3): "記念日", dt.date(2025, 1, 1): "新年"}
+
+
+def test_strict_calendar_refuses_a_late_schedule(spark):
+    import pytest
+
+    late = schedule(spark, [(1, "2024-01-01", 1.0, 2.0), (2, "2024-05-01", 1.0, 2.0)])
+    with pytest.raises(ValueError):
+        calendars.target_calendar(spark, late, feeds(spark, []), strict=True)
+    on_time = schedule(spark, [(1, "2024-01-01", 1.0, 2.0)])
+    assert calendars.target_calendar(spark, on_time, feeds(spark, []), strict=True).count() == 365
