@@ -25,10 +25,6 @@ DATE = "apply_start_dt"
 VALUES = ("weekday_time", "holiday_time")
 
 
-def _keys(keys: Sequence[str]) -> list[str]:
-    return list(keys)
-
-
 def schedule_anchor(change_points: DataFrame, on: dt.date, keys: Sequence[str] = ("learner_id",)) -> DataFrame:
     """Per entity: anchor_date (latest date on or before `on`, else null) and first_date."""
     d = F.col(DATE)

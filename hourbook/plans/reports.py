@@ -57,11 +57,6 @@ def weekly_attainment(entries: DataFrame, keys: Sequence[str], after: Sequence[s
     return label_weeks(sums, keys)
 
 
-def in_period(entries: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Entries with start <= date <= end; runs before grouping, so edge weeks are partial."""
-    return entries.where(F.col("date").between(F.lit(start), F.lit(end)))
-
-
 def weekly_detail(log: DataFrame, keys: Sequence[str] = LEARNER) -> DataFrame:
     """Per entity, week and subject: sums, rate and variance."""
     return weekly_attainment(log_entries(log), keys, ["category"])

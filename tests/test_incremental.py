@@ -101,3 +101,30 @@ def test_calendar_merge_rebuilds_everyone_when_holidays_change(spark, scratch):
     assert {r["learner_id"] for r in rebuilt.select("learner_id").distinct().collect()} == {1, 2}
     got = merges.stored_target_calendar(spark, scratch)
     assert rows_of_spark(got) == rows_of_spark(target_calendar(spark, sched, new_feeds))
+
+
+def test_upload_stream_with_a_restart_equals_the_batch_parse(spark, scratch):
+    from hourbook.sources.uploads import quarantined_upload_lines, upload_entries
+    from hourbook.streaming import uploads as upload_stream
+    from tests.test_uploads import HEADER, uploads
+
+    # Made-up files: good lines, a bad line, an empty and a null file.
+    ups = uploads(
+        spark,
+        [HEADER + "\n2024/04/01 (月),国語,1,2\nnot,a,line", "", None, HEADER + "\r\n2024/04/02 (火),数学,2h,1\r\n"],
+    )
+    src, table, ckpt = (os.path.join(scratch, p) for p in ("src", "table", "ckpt"))
+    for part in (ups.where("upload_id <= 2"), ups.where("upload_id > 2")):
+        part.write.mode("append").parquet(src)
+        stream = upload_stream.read_upload_stream(spark, src, files_per_batch=1)
+        upload_stream.start_upload_ingest(stream, table, ckpt).awaitTermination()
+    assert rows_of_spark(upload_stream.stored_entries(spark, table)) == rows_of_spark(upload_entries(ups))
+    assert rows_of_spark(upload_stream.stored_quarantine(spark, table)) == rows_of_spark(quarantined_upload_lines(ups))
+
+
+def test_streaming_job_reads_a_table_folder(spark, data_dir):
+    from hourbook.plans import jobs
+
+    root = os.path.join(data_dir, "sf0.001")
+    got = jobs.streaming_upload_ingest_job(spark, root)
+    assert rows_of_spark(got) == rows_of_spark(jobs.ingest_log_uploads_job(spark, root))
