@@ -87,6 +87,15 @@ def _copies_once(log: DataFrame, columns: list[str]) -> DataFrame:
 Period = tuple[dt.date, dt.date]
 
 
+def is_clean_entries(log: DataFrame) -> bool:
+    """Whether `log` is the ingested entries table (parsed `date`, no raw `date_text`).
+
+    That table already holds one usable entry per `(batch_id, line_no)`, so
+    reports read it without validating or de-duplicating again.
+    """
+    return "date" in log.columns and "date_text" not in log.columns
+
+
 def in_days(log: DataFrame, period: Period | None) -> DataFrame:
     """Keep rows whose typed day can fall in `period` (first, last), before any parsing.
 
@@ -114,6 +123,8 @@ def _in_period(rows: DataFrame, period: Period | None) -> DataFrame:
 def dated_rows(log: DataFrame, columns: list[str] | None = None, period: Period | None = None) -> DataFrame:
     """Rows with a valid day, any subject (null included), one per `(batch_id, line_no)`."""
     cols = list(columns or SUMMARY_COLUMNS)
+    if is_clean_entries(log):
+        raise ValueError("the entries table holds no rows without a subject; pass the delivered log")
     rows = with_log_date(_copies_once(in_days(log, period), cols)).where(F.col("date").isNotNull())
     return _output(_in_period(rows, period), cols)
 
@@ -126,6 +137,9 @@ def log_entries(log: DataFrame, columns: list[str] | None = None, period: Period
     returned, and rows of other days are dropped before the shuffle.
     """
     cols = list(columns or SUMMARY_COLUMNS)
+    if is_clean_entries(log):
+        # Period filters on the date partition column prune whole folders.
+        return _output(_in_period(log, period), cols)
     base = in_days(log.where(F.col("category").isNotNull()), period)
     rows = with_log_date(_copies_once(base, cols + ["category"])).where(F.col("date").isNotNull())
     return _output(_in_period(rows, period), cols)
@@ -139,6 +153,8 @@ def valid_days(log: DataFrame, columns: list[str] = ()) -> DataFrame:
     (a map-side combine that shrinks the log to its distinct days), and only
     those are parsed.
     """
+    if is_clean_entries(log):
+        return log.select(*columns, "date").distinct()
     head = F.substring("date_text", 1, 10).alias("date_text")
     days = log.select(*columns, head).distinct()
     return with_log_date(days).where(F.col("date").isNotNull()).select(*columns, "date")
@@ -169,7 +185,12 @@ def quarantined_log_rows(log: DataFrame) -> DataFrame:
 
 
 def clean_entries(log: DataFrame) -> DataFrame:
-    """The typed entries table: usable rows with all their delivery columns."""
+    """The typed entries table: usable rows with all their delivery columns.
+
+    Every entry-based report accepts this table in place of the delivered
+    log, which saves the validation and the de-duplication shuffle on each
+    report run.
+    """
     return log_entries(log, ENTRY_COLUMNS).select(*ENTRY_COLUMNS)
 
 

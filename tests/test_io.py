@@ -114,3 +114,18 @@ def test_activity_log_file_to_report_for_one_person(spark, scratch):
         ("period", None, "国語"): (4.0, 2.0, 200.0),
         ("period", None, "数学"): (1.0, 1.5, 66.7),
     }
+
+
+def test_reports_read_the_ingested_entries_table_like_the_raw_log(spark, scratch, data_dir):
+    from hourbook.plans import calendars as cal_plans
+    from hourbook.plans import reports
+    from hourbook.sources.tables import read_table
+    from tests.oracle import rows_of_spark
+
+    raw = read_table(spark, os.path.join(data_dir, "odd"), "study_log")
+    entries, quarantine = os.path.join(scratch, "entries"), os.path.join(scratch, "quarantine")
+    ingest_study_log(raw, entries, quarantine)
+    clean = spark.read.parquet(entries)
+    for report in (reports.weekly_detail, reports.fiscal_period_total, reports.study_summaries, reports.longest_study_streak):
+        assert rows_of_spark(report(clean)) == rows_of_spark(report(raw)), report.__name__
+    assert rows_of_spark(cal_plans.week_label_days(clean)) == rows_of_spark(cal_plans.week_label_days(raw))
