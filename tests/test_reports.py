@@ -63,3 +63,40 @@ def test_report_period_grains(spark):
 def test_seen_category_pivot_of_a_log_without_usable_rows_is_empty(spark):
     df = reports.weekly_pivot_seen_categories(log(spark, [(1, 1, 1, "2024/02/30 (金)", "国語", 1.0, 1.0)]))
     assert df.columns == ["learner_id", "week"] and df.count() == 0
+
+
+def test_results_do_not_depend_on_partitioning(spark, data_dir):
+    import os
+
+    from hourbook.plans import calendars
+    from hourbook.sources.tables import read_table
+    from tests.oracle import rows_of_spark
+
+    root = os.path.join(data_dir, "odd")
+    raw = read_table(spark, root, "study_log")
+    sched = read_table(spark, root, "schedule_changes")
+    feeds = read_table(spark, root, "holiday_feeds")
+    one, many = raw.coalesce(1), raw.repartition(7)
+    for report in (reports.weekly_detail, reports.study_summaries, reports.sorted_weekly_report):
+        assert rows_of_spark(report(one)) == rows_of_spark(report(many)), report.__name__
+    assert rows_of_spark(calendars.target_calendar(spark, sched.coalesce(1), feeds)) == rows_of_spark(
+        calendars.target_calendar(spark, sched.repartition(5), feeds)
+    )
+
+
+def test_period_totals_equal_the_sum_of_their_weeks(spark, data_dir):
+    import datetime as dt2
+    import os
+
+    from hourbook.sources.tables import read_table
+
+    raw = read_table(spark, os.path.join(data_dir, "odd"), "study_log")
+    start, end = dt2.date(2024, 4, 1), dt2.date(2024, 4, 28)  # four whole Monday-to-Sunday weeks
+    period = {(r["learner_id"], r["category"]): r["actual_total"] for r in reports.period_total(raw, start, end).collect()}
+    summed = {}
+    for r in reports.study_summaries(raw, start, end).where("grain = 'detail'").collect():
+        key = (r["learner_id"], r["category"])
+        summed[key] = summed.get(key, 0.0) + r["actual_total"]
+    assert period.keys() == summed.keys()
+    for key, value in period.items():
+        assert abs(value - summed[key]) < 1e-9
