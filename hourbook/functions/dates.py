@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 # A log day is typed as `2024/04/01 (月)`: only the first ten characters count,
 # and they must be a zero-padded year/month/day.
-SLASH_DATE_PATTERN = r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$"
+SLASH_DATE_PATTERN = r"^(?!0000)[0-9]{4}/[0-9]{2}/[0-9]{2}$"
 # Schedule effective dates are ISO `YYYY-MM-DD`, nothing before or after.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 # First month of the fiscal year (April).
 FISCAL_START_MONTH = 4
@@ -32,7 +32,7 @@ def parse_slash_date(text: Column | str) -> Column:
     anything after them (the weekday in brackets, right or wrong) is ignored.
     """
     head = F.substring(_col(text), 1, 10)
-    # The pattern fixes the shape; the cast then rejects impossible days (30 February).
+    # The pattern fixes the shape (years 0001-9999); the cast rejects impossible days (30 February).
     return F.when(head.rlike(SLASH_DATE_PATTERN), F.translate(head, "/", "-").try_cast("date"))
 
 

@@ -1,6 +1,6 @@
 WITH valid AS (
-  SELECT learner_id, CASE WHEN regexp_full_match(apply_start_dt, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(apply_start_dt, '%Y-%m-%d') AS DATE) END AS apply_start_dt, weekday_time, holiday_time, recorded_at
-  FROM schedule_changes WHERE (CASE WHEN regexp_full_match(apply_start_dt, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(apply_start_dt, '%Y-%m-%d') AS DATE) END) IS NOT NULL
+  SELECT learner_id, CASE WHEN regexp_full_match(apply_start_dt, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND substr(apply_start_dt, 1, 4) <> '0000' THEN CAST(try_strptime(apply_start_dt, '%Y-%m-%d') AS DATE) END AS apply_start_dt, weekday_time, holiday_time, recorded_at
+  FROM schedule_changes WHERE (CASE WHEN regexp_full_match(apply_start_dt, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND substr(apply_start_dt, 1, 4) <> '0000' THEN CAST(try_strptime(apply_start_dt, '%Y-%m-%d') AS DATE) END) IS NOT NULL
 ),
 dedup AS (SELECT DISTINCT * FROM valid),
 ranked AS (
@@ -35,7 +35,7 @@ good AS (
     AND json_type(body) = 'OBJECT' AND json_type(body, '$.holidays') = 'ARRAY'
 ),
 listed AS (
-  SELECT feed_year, fetched_at, pos, CAST(try_strptime(h.date, '%Y-%m-%d') AS DATE) AS date, h.name AS holiday_name
+  SELECT feed_year, fetched_at, pos, CASE WHEN regexp_full_match(h.date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND substr(h.date, 1, 4) <> '0000' THEN CAST(try_strptime(h.date, '%Y-%m-%d') AS DATE) END AS date, h.name AS holiday_name
   FROM (
     SELECT feed_year, fetched_at,
            unnest(from_json(json_extract(body, '$.holidays'), '[{"date": "VARCHAR", "name": "VARCHAR"}]')) AS h,

@@ -26,7 +26,7 @@ typed AS (
   SELECT upload_id, learner_id, line_no, raw, fields,
     coalesce(len(fields) = 4, false) AS four,
     fields[1] AS date_text,
-    CASE WHEN regexp_full_match(substr(fields[1], 1, 10), '[0-9]{4}/[0-9]{2}/[0-9]{2}')
+    CASE WHEN regexp_full_match(substr(fields[1], 1, 10), '[0-9]{4}/[0-9]{2}/[0-9]{2}') AND substr(fields[1], 1, 4) <> '0000'
          THEN CAST(try_strptime(substr(fields[1], 1, 10), '%Y/%m/%d') AS DATE) END AS date,
     fields[2] AS category,
     regexp_replace(fields[3], '^ +| +$', '', 'g') AS h3,

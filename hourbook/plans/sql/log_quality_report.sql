@@ -1,5 +1,5 @@
 WITH rows AS (
-  SELECT DISTINCT ON (batch_id, line_no) learner_id, date_text, CASE WHEN regexp_full_match(substr(date_text, 1, 10), '[0-9]{4}/[0-9]{2}/[0-9]{2}') THEN CAST(try_strptime(substr(date_text, 1, 10), '%Y/%m/%d') AS DATE) END AS date, category, actual, target
+  SELECT DISTINCT ON (batch_id, line_no) learner_id, date_text, CASE WHEN regexp_full_match(substr(date_text, 1, 10), '[0-9]{4}/[0-9]{2}/[0-9]{2}') AND substr(date_text, 1, 4) <> '0000' THEN CAST(try_strptime(substr(date_text, 1, 10), '%Y/%m/%d') AS DATE) END AS date, category, actual, target
   FROM study_log
 ),
 issues AS (

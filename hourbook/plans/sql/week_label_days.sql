@@ -1,5 +1,5 @@
 WITH y AS (
-  SELECT DISTINCT year(d) AS y FROM (SELECT CASE WHEN regexp_full_match(substr(date_text, 1, 10), '[0-9]{4}/[0-9]{2}/[0-9]{2}') THEN CAST(try_strptime(substr(date_text, 1, 10), '%Y/%m/%d') AS DATE) END AS d FROM study_log) WHERE d IS NOT NULL
+  SELECT DISTINCT year(d) AS y FROM (SELECT CASE WHEN regexp_full_match(substr(date_text, 1, 10), '[0-9]{4}/[0-9]{2}/[0-9]{2}') AND substr(date_text, 1, 4) <> '0000' THEN CAST(try_strptime(substr(date_text, 1, 10), '%Y/%m/%d') AS DATE) END AS d FROM study_log) WHERE d IS NOT NULL
 ),
 days AS (
   SELECT y, CAST(unnest(generate_series(make_date(y, 1, 1), make_date(y, 12, 31), INTERVAL 1 DAY)) AS DATE) AS date FROM y

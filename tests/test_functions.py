@@ -149,3 +149,36 @@ def test_seen_category_pivot_has_columns_for_dirty_variants(spark):
         "actual_数学", "target_数学", "rate_数学",
     ]
     assert tuple(df.first())[2:] == (1.0, 0.0, None, 1.0, 2.0, 50.0)
+
+
+def _python_slash_date(text):
+    """The parsing rule written out in plain Python: first ten characters, zero-padded, real day."""
+    import re
+
+    if text is None:
+        return None
+    head = text[:10]
+    if not re.fullmatch(r"[0-9]{4}/[0-9]{2}/[0-9]{2}", head):
+        return None
+    try:
+        return dt.date(int(head[:4]), int(head[5:7]), int(head[8:10]))
+    except ValueError:
+        return None
+
+
+def test_parse_slash_date_agrees_with_the_rule_on_random_texts(spark):
+    import random
+
+    rng = random.Random(11)
+    pieces = ["2024", "2023", "0000", "1999", "/", "-", "0", "1", "2", "3", "9", "02", "29", "30", "31", "13",
+              " (月)", "(火)", " ", "２", "\t", "", "12/31"]
+    texts = ["".join(rng.choice(pieces) for _ in range(rng.randint(1, 8))) for _ in range(3000)]
+    texts += [f"{y:04d}/{m:02d}/{d:02d} (x)" for y, m, d in [(2023, 2, 29), (2024, 2, 29), (2100, 2, 29), (2000, 2, 29)]]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_slash_date("t").alias("d"))
+    for row in df.collect():
+        assert row["d"] == _python_slash_date(row["t"]), row["t"]
+
+
+def test_year_zero_is_not_a_calendar_day(spark):
+    rows = spark.createDataFrame([("0000/01/01 (x)", "0000-01-01")], "a string, b string")
+    assert tuple(rows.select(parse_slash_date("a"), parse_iso_date("b")).first()) == (None, None)
