@@ -49,9 +49,9 @@ def _delivered(log: DataFrame) -> bool:
     return all(k in log.columns for k in ROW_KEY)
 
 
-def _raw_columns(log: DataFrame, columns: list[str]) -> list[str]:
-    # date_text is always read: every validity rule starts from it.
-    raw = ["date_text" if c == "date" else c for c in columns] + ["date_text"]
+def _raw_columns(log: DataFrame, columns: list[str], day_text: bool = True) -> list[str]:
+    # date_text is read whenever rows are validated: every validity rule starts from it.
+    raw = ["date_text" if c == "date" else c for c in columns] + (["date_text"] if day_text else [])
     if _delivered(log):
         raw += ROW_KEY
     # Columns a plain log file lacks (learner, delivery keys) are simply not carried.
@@ -63,7 +63,7 @@ def _output(rows: DataFrame, cols: list[str]) -> DataFrame:
     return rows.select(*dict.fromkeys([c for c in cols if c in rows.columns or c == "date"] + keys))
 
 
-def _copies_once(log: DataFrame, columns: list[str]) -> DataFrame:
+def _copies_once(log: DataFrame, columns: list[str], day_text: bool = True) -> DataFrame:
     """One row per `(batch_id, line_no)` over the needed raw columns.
 
     Copies are identical, so a `distinct` over the projected columns keeps one
@@ -75,7 +75,7 @@ def _copies_once(log: DataFrame, columns: list[str]) -> DataFrame:
     delivery keys has no copies: each of its lines is an entry, and repeated
     lines add up.
     """
-    rows = log.select(*_raw_columns(log, columns))
+    rows = log.select(*_raw_columns(log, columns, day_text))
     if not _delivered(log):
         return rows
     if rows.isStreaming:
@@ -161,8 +161,8 @@ def valid_days(log: DataFrame, columns: list[str] = ()) -> DataFrame:
 
 
 def distinct_rows(log: DataFrame, columns: list[str]) -> DataFrame:
-    """Any log rows, one per `(batch_id, line_no)`, with the given columns."""
-    return _copies_once(log, list(columns))
+    """Any log rows, one per `(batch_id, line_no)`, with the given columns (and no others)."""
+    return _copies_once(log, list(columns), day_text=False)
 
 
 def log_row_problem(date_text: str = "date_text", date: str = "date", category: str = "category"):
