@@ -128,7 +128,7 @@ def identify(rows: DataFrame, key: str, languages: dict[str, np.ndarray]) -> Dat
     weight = F.aggregate("logs", F.lit(0.0), lambda a, x: a + F.exp(x - F.array_max("logs")))
     fused = fused.select(
         key,
-        F.element_at(F.array(*map(F.lit, names)), F.array_position("logs", best).cast("int")).alias("language"),
+        F.when(best.isNotNull(), F.element_at(F.array(*map(F.lit, names)), F.array_position("logs", best).cast("int"))).alias("language"),
         F.coalesce(1 / weight, F.lit(0.0)).alias("probability"),
     )
     return fused.withColumn("accepted", F.col("probability") >= LEAST_PROBABILITY)

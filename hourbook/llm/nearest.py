@@ -23,6 +23,8 @@ NEIGHBOURS = 10
 SAMPLE = 2000
 ROUNDS = 30
 COVERED = 0.97
+# A query whose surroundings are sparse looks further, until it has this many rows to rank for each one asked for.
+LEAST_RANKED = 10
 BITS = 8
 WITHIN = [np.flatnonzero(np.bitwise_count(np.arange(256)) <= flips) for flips in range(BITS + 1)]
 
@@ -56,7 +58,7 @@ def fit_coder(sample: np.ndarray, neighbours: int) -> Coder:
     distance[asked, asked] = np.inf
     near = np.argsort(distance, axis=1)[:, : min(neighbours, len(sample) - 1)]
     bits = np.bitwise_count(codes[asked][:, None] ^ codes[near]).sum(-1)
-    coder.radius = int(np.quantile(bits, COVERED)) if bits.size else 0
+    coder.radius = int(np.quantile(bits, COVERED, method="higher")) if bits.size else 0
     return coder
 
 
@@ -86,8 +88,8 @@ def search_block(asked: pa.Table, held: pa.Table, coder: Coder, limit: int) -> p
     for number, (query, point, code) in enumerate(zip(queries, points, codes)):
         radius = coder.radius
         near = index.within(code, radius)
-        while len(near) <= limit and radius < 8 * len(code):
-            radius += BITS
+        while len(near) <= LEAST_RANKED * limit and radius < BITS * len(code):
+            radius += len(code)
             near = index.within(code, radius)
         near = near[ids[near] != query]
         distance = np.sqrt(((rows[near] - point) ** 2).sum(1))
@@ -103,7 +105,7 @@ def nearest_vectors(table: DataFrame, query_every: int = 100, limit: int = NEIGH
 
     Queries are the vectors whose vec_id is divisible by `query_every`; a vector
     is no neighbour of itself.  The codes are fitted on up to `sample` vectors
-    and index all of them.  Where the radius holds too few, it grows, so a query
+    and index all of them.  Where the radius holds few rows, it grows, so a query
     always gets `limit` neighbours if there are as many.  Null and zero vectors
     and those with null or non-finite components take no part.  Equal distances
     go to the smaller vec_id.  An empty table gives no rows.
