@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 # A log day is typed as `2024/04/01 (月)`: only the first ten characters count,
 # and they must be a zero-padded year/month/day.
-SLASH_DATE_PATTERN = r"^(?!0000)[0-9]{4}/[0-9]{2}/[0-9]{2}$"
+SLASH_DATE_PATTERN = r"^(?!0000)[0-9]{4}/[0-9]{2}/[0-9]{2}\z"
 # Schedule effective dates are ISO `YYYY-MM-DD`, nothing before or after.
-ISO_DATE_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # First month of the fiscal year (April).
 FISCAL_START_MONTH = 4

@@ -104,7 +104,8 @@ def write_target_calendar(
     however many learners there are, and lets day-range readers prune.
     """
     quarantined_change_points(schedule).write.mode("overwrite").parquet(quarantine_path)
-    target_calendar(spark, schedule, feeds, year).write.mode("overwrite").partitionBy("date").parquet(calendar_path)
+    calendar = target_calendar(spark, schedule, feeds, year).hint("rebalance", "date")
+    calendar.write.mode("overwrite").partitionBy("date").parquet(calendar_path)
 
 
 def calendar_text(calendar: DataFrame) -> DataFrame:
@@ -132,6 +133,8 @@ def write_calendar_csv(calendar: DataFrame, path: str) -> None:
         .option("header", True)
         .option("encoding", "UTF-8")
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 

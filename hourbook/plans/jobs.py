@@ -1,15 +1,20 @@
 """Ready-to-run jobs: each takes a SparkSession and the folder holding the tables.
 
 Tables are read from `<root>/<name>.parquet` with their declared schemas.
-Each job returns a DataFrame; nothing is collected.
+Each job returns a DataFrame; nothing is collected.  Jobs that publish tables
+write them to a new folder under the checkpoint folder and return what they
+wrote.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbook.plans import calendars, cohorts, plan_gap, quality, reports
+from hourbook.session import fresh_folder
 from hourbook.sources import holidays, schedule, study_log, uploads
 from hourbook.sources.tables import read_table, stream_glob
 
@@ -21,6 +26,17 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
+def _folders(spark: SparkSession, job: str, *tables: str) -> list[str]:
+    """Paths for the tables that one run of a job writes."""
+    folder = fresh_folder(spark, job)
+    return [os.path.join(folder, table) for table in tables]
+
+
+def _read_back(shape: DataFrame, path: str) -> DataFrame:
+    """The table written at `path`, with the columns of `shape`."""
+    return shape.sparkSession.read.schema(shape.schema).parquet(path).select(shape.columns)
+
+
 # Log summaries -------------------------------------------------------------
 
 def weekly_detail_job(spark: SparkSession, root: str) -> DataFrame:
@@ -40,7 +56,10 @@ def fiscal_period_total_job(spark: SparkSession, root: str) -> DataFrame:
 
 def study_report_job(spark: SparkSession, root: str) -> DataFrame:
     """Weekly detail, weekly total and period total of the report week 2024-04-01..07, one row per grain."""
-    return reports.study_summaries(_t(spark, root, "study_log"))
+    log = _t(spark, root, "study_log")
+    folder = fresh_folder(spark, "study_report")
+    reports.write_study_report(log, folder)
+    return _read_back(reports.study_summaries(log), os.path.join(folder, "summaries"))
 
 
 def daily_attainment_job(spark: SparkSession, root: str) -> DataFrame:
@@ -68,9 +87,14 @@ def weekly_pivot_job(spark: SparkSession, root: str) -> DataFrame:
     return reports.weekly_pivot(_t(spark, root, "study_log"))
 
 
-def weekly_pivot_seen_categories_job(spark: SparkSession, root: str) -> DataFrame:
-    """As the weekly pivot, with columns for every subject text seen in the log."""
-    return reports.weekly_pivot_seen_categories(_t(spark, root, "study_log"))
+def weekly_category_maps_job(spark: SparkSession, root: str) -> DataFrame:
+    """One row per learner and week with maps from every subject text to actual hours, target hours and rate."""
+    return reports.weekly_category_maps(_t(spark, root, "study_log"))
+
+
+def monthly_actual_target_table_job(spark: SparkSession, root: str) -> DataFrame:
+    """Actual and target rows per learner, month and week over all subjects found in the month."""
+    return reports.monthly_actual_target_table(_t(spark, root, "study_log"))
 
 
 def actual_target_rows_job(spark: SparkSession, root: str) -> DataFrame:
@@ -159,7 +183,10 @@ def weekly_plan_attainment_job(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_study_log_job(spark: SparkSession, root: str) -> DataFrame:
     """The clean entries table: usable log rows, one per (batch_id, line_no), with the parsed day."""
-    return study_log.clean_entries(_t(spark, root, "study_log"))
+    log = _t(spark, root, "study_log")
+    entries, quarantine = _folders(spark, "study_log", "entries", "quarantine")
+    study_log.ingest_study_log(log, entries, quarantine)
+    return _read_back(study_log.clean_entries(log), entries)
 
 
 def log_dates_job(spark: SparkSession, root: str) -> DataFrame:
@@ -218,7 +245,10 @@ def week_label_days_job(spark: SparkSession, root: str) -> DataFrame:
 
 def load_holidays_job(spark: SparkSession, root: str) -> DataFrame:
     """One holiday name per date from the usable payloads of 2024 and 2025."""
-    return holidays.holidays_for_fiscal_year(_t(spark, root, "holiday_feeds"), calendars.CALENDAR_YEAR)
+    feeds = _t(spark, root, "holiday_feeds")
+    names, rejects = _folders(spark, "holidays", "holidays", "rejects")
+    holidays.write_holidays(feeds, calendars.CALENDAR_YEAR, names, rejects)
+    return _read_back(holidays.holidays_for_fiscal_year(feeds, calendars.CALENDAR_YEAR), names)
 
 
 def holiday_dates_all_years_job(spark: SparkSession, root: str) -> DataFrame:
@@ -240,12 +270,15 @@ def holiday_marks_job(spark: SparkSession, root: str) -> DataFrame:
 
 def load_schedule_changes_job(spark: SparkSession, root: str) -> DataFrame:
     """The resolved schedule: one row per learner and effective date, with the number of versions."""
-    return schedule.resolve_change_points(_t(spark, root, "schedule_changes"))
+    changes = _t(spark, root, "schedule_changes")
+    resolved, quarantine = _folders(spark, "schedule", "resolved", "quarantine")
+    schedule.write_resolved_schedule(changes, resolved, quarantine)
+    return _read_back(schedule.resolve_change_points(changes), resolved)
 
 
 def schedule_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
     """Learner dates with more than one distinct schedule row, with the winning row."""
-    return load_schedule_changes_job(spark, root).where(F.col("versions") >= 2).select(
+    return schedule.resolve_change_points(_t(spark, root, "schedule_changes")).where(F.col("versions") >= 2).select(
         "learner_id", "apply_start_dt", "versions", "weekday_time", "holiday_time", "recorded_at"
     )
 
@@ -291,7 +324,10 @@ def change_points_on_days_job(spark: SparkSession, root: str) -> DataFrame:
 
 def target_calendar_by_learner_job(spark: SparkSession, root: str) -> DataFrame:
     """The fiscal-2024 target calendar of every learner with a valid schedule row."""
-    return calendars.target_calendar(spark, _t(spark, root, "schedule_changes"), _t(spark, root, "holiday_feeds"))
+    changes, feeds = _t(spark, root, "schedule_changes"), _t(spark, root, "holiday_feeds")
+    calendar, quarantine = _folders(spark, "target_calendar", "calendar", "quarantine")
+    calendars.write_target_calendar(spark, changes, feeds, calendar, quarantine)
+    return _read_back(calendars.target_calendar(spark, changes, feeds), calendar)
 
 
 def target_calendar_fy2023_job(spark: SparkSession, root: str) -> DataFrame:
@@ -302,7 +338,13 @@ def target_calendar_fy2023_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def target_calendar_single_job(spark: SparkSession, root: str) -> DataFrame:
-    """The fiscal-2024 target calendar of the shared kiosk account."""
+    """The fiscal-2024 target calendar of the shared kiosk account, also written as a headered CSV."""
+    calendar = kiosk_calendar(spark, root)
+    calendars.write_calendar_csv(calendar, *_folders(spark, "kiosk_calendar", "csv"))
+    return calendar
+
+
+def kiosk_calendar(spark: SparkSession, root: str) -> DataFrame:
     return calendars.learner_calendar(
         spark, _t(spark, root, "schedule_changes"), _t(spark, root, "holiday_feeds"), KIOSK_LEARNER
     )
@@ -310,7 +352,12 @@ def target_calendar_single_job(spark: SparkSession, root: str) -> DataFrame:
 
 def write_calendar_csv_job(spark: SparkSession, root: str) -> DataFrame:
     """The kiosk calendar as the text fields of its headered CSV."""
-    return calendars.calendar_text(target_calendar_single_job(spark, root))
+    calendar = kiosk_calendar(spark, root)
+    (path,) = _folders(spark, "kiosk_calendar", "csv")
+    calendars.write_calendar_csv(calendar, path)
+    shape = calendars.calendar_text(calendar)
+    written = spark.read.schema(shape.schema).option("header", True).csv(path)
+    return written.fillna("")
 
 
 def calendar_year_totals_job(spark: SparkSession, root: str) -> DataFrame:
@@ -343,7 +390,10 @@ def schedule_vs_log_weekly_job(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_log_uploads_job(spark: SparkSession, root: str) -> DataFrame:
     """Typed entries from every valid line of the uploaded CSV files."""
-    return uploads.upload_entries(_t(spark, root, "log_uploads"))
+    files = _t(spark, root, "log_uploads")
+    entries, quarantine, unreadable = _folders(spark, "log_uploads", "entries", "quarantine", "unreadable")
+    uploads.ingest_log_uploads(files, entries, quarantine, unreadable)
+    return _read_back(uploads.upload_entries(files), entries)
 
 
 def upload_quality_report_job(spark: SparkSession, root: str) -> DataFrame:
@@ -366,7 +416,6 @@ def upload_weekly_detail_job(spark: SparkSession, root: str) -> DataFrame:
 
 def streaming_weekly_detail_job(spark: SparkSession, root: str) -> DataFrame:
     """Read the whole log as a stream into a fresh state folder and return the result."""
-    from hourbook.session import fresh_folder
     from hourbook.streaming.weekly_detail import run_weekly_detail_stream
 
     return run_weekly_detail_stream(spark, stream_glob(root, "study_log"), fresh_folder(spark, "weekly_stream"))
@@ -374,7 +423,6 @@ def streaming_weekly_detail_job(spark: SparkSession, root: str) -> DataFrame:
 
 def streaming_upload_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     """Parse the uploads read as a stream into a fresh state folder and return the entries."""
-    from hourbook.session import fresh_folder
     from hourbook.streaming.uploads import run_upload_stream
 
     return run_upload_stream(spark, stream_glob(root, "log_uploads"), fresh_folder(spark, "upload_stream"))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from hourbook.functions.dates import week_label
 from hourbook.functions.text import trim_blank
-from hourbook.operators.joins import join_dimension
 from hourbook.sources.study_log import ROW_KEY, distinct_rows, log_entries, valid_days, with_log_date
 
 # Issues in the order they are checked; a row gets the first that applies.
@@ -27,7 +26,7 @@ def log_quality_report(log: DataFrame, subjects: DataFrame) -> DataFrame:
     """Rows and learners per first issue, over rows counted once per (batch_id, line_no)."""
     rows = with_log_date(distinct_rows(log, ["learner_id", "date_text", "category", "actual", "target"]))
     known = subjects.select("category", F.lit(True).alias("known"))
-    rows = join_dimension(rows, known, "category", "left")
+    rows = rows.join(known, "category", "left")
     a, t = F.col("actual"), F.col("target")
     issue = (
         F.when(F.col("date_text").isNull(), "null_date")
@@ -55,10 +54,10 @@ def unknown_categories(log: DataFrame, subjects: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("entries"))
     )
     names = subjects.select("category")
-    unknown = join_dimension(counts, names, "category", "left_anti")
+    unknown = counts.join(names, "category", "left_anti")
     trimmed = unknown.withColumn("_trimmed", trim_blank("category"))
     match = names.select(F.col("category").alias("_trimmed"), F.col("category").alias("trimmed_match"))
-    return join_dimension(trimmed, match, "_trimmed", "left").select("category", "entries", "trimmed_match")
+    return trimmed.join(match, "_trimmed", "left").select("category", "entries", "trimmed_match")
 
 
 def late_entries(log: DataFrame) -> DataFrame:

@@ -18,10 +18,16 @@ from pyspark.sql import functions as F
 from hourbook.functions.dates import fiscal_year_bounds, week_keys, week_label_of, week_number
 from hourbook.functions.metrics import achievement_rate, signed_label, total
 from hourbook.operators.attainment import TOTAL_LABEL, attainment, attainment_measures, tag_total
-from hourbook.operators.joins import join_dimension
 from hourbook.operators.ordering import display_order, with_position
-from hourbook.operators.reshape import CORE_SUBJECTS, actual_target_rows, measure_rows, pivot_categories
-from hourbook.sources.study_log import dated_rows, log_entries, valid_days
+from hourbook.operators.reshape import (
+    ACTUAL_LABEL,
+    CORE_SUBJECTS,
+    TARGET_LABEL,
+    actual_target_rows,
+    measure_rows,
+    pivot_categories,
+)
+from hourbook.sources.study_log import Period, dated_rows, log_entries, valid_days
 
 # The report period of the weekly chart, 2024-04-01..2024-04-07.
 REPORT_START = dt.date(2024, 4, 1)
@@ -57,14 +63,14 @@ def weekly_attainment(entries: DataFrame, keys: Sequence[str], after: Sequence[s
     return label_weeks(sums, keys)
 
 
-def weekly_detail(log: DataFrame, keys: Sequence[str] = LEARNER) -> DataFrame:
-    """Per entity, week and subject: sums, rate and variance."""
-    return weekly_attainment(log_entries(log), keys, ["category"])
+def weekly_detail(log: DataFrame, keys: Sequence[str] = LEARNER, period: Period | None = None) -> DataFrame:
+    """Per entity, week and subject: sums, rate and variance; over the whole log or a period (first and last day)."""
+    return weekly_attainment(log_entries(log, period=period), keys, ["category"])
 
 
-def weekly_total(log: DataFrame, keys: Sequence[str] = LEARNER) -> DataFrame:
+def weekly_total(log: DataFrame, keys: Sequence[str] = LEARNER, period: Period | None = None) -> DataFrame:
     """Per entity and week over all subjects, tagged with the category '合計'."""
-    return tag_total(weekly_attainment(log_entries(log), keys))
+    return tag_total(weekly_attainment(log_entries(log, period=period), keys))
 
 
 def period_total(
@@ -129,8 +135,9 @@ def write_study_report(
     write replaces its target, so reruns are safe.
     """
     summaries_path = os.path.join(out_dir, "summaries")
-    study_summaries(log, start, end, keys).write.mode("overwrite").partitionBy("grain").parquet(summaries_path)
-    stored = log.sparkSession.read.parquet(summaries_path)
+    summaries = study_summaries(log, start, end, keys)
+    summaries.write.mode("overwrite").partitionBy("grain").parquet(summaries_path)
+    stored = log.sparkSession.read.schema(summaries.schema).parquet(summaries_path)
     k = list(keys)
     measures = ["actual_total", "target_total", "achievement_rate", "over_target"]
     stored.where("grain = 'detail'").select(*k, "week", "category", *measures).write.mode("overwrite").parquet(
@@ -142,7 +149,7 @@ def write_study_report(
     stored.where("grain = 'period'").select(*k, "category", *measures).write.mode("overwrite").parquet(
         os.path.join(out_dir, "period_total")
     )
-    weekly_actual_target_rows(log_entries(log, period=(start, end)), keys).write.mode("overwrite").parquet(
+    actual_target_lists(log_entries(log, period=(start, end)), keys).write.mode("overwrite").parquet(
         os.path.join(out_dir, "actual_target_rows")
     )
 
@@ -154,46 +161,59 @@ def weekly_actual_target_rows(entries: DataFrame, keys: Sequence[str] = LEARNER)
     return actual_target_rows(pivoted, names, keys)
 
 
-def weekly_pivot(log: DataFrame, keys: Sequence[str] = LEARNER) -> DataFrame:
+def weekly_pivot(log: DataFrame, keys: Sequence[str] = LEARNER, period: Period | None = None) -> DataFrame:
     """Per entity and week: actual_S, target_S, rate_S for the five core subjects."""
-    return label_weeks(pivot_categories(with_week_keys(log_entries(log)), CORE_SUBJECTS, [*keys, *WEEK_KEYS]), keys)
+    entries = with_week_keys(log_entries(log, period=period))
+    return label_weeks(pivot_categories(entries, CORE_SUBJECTS, [*keys, *WEEK_KEYS]), keys)
 
 
-def category_column_name(text: str) -> str:
-    """Column-name form of a category text; blanks and controls become `<U+XXXX>`."""
-    out = []
-    for ch in text:
-        if ch.isspace() or not ch.isprintable() or ch in "`.,;{}()=":
-            out.append(f"<U+{ord(ch):04X}>")
-        else:
-            out.append(ch)
-    return "".join(out)
+def weekly_category_maps(log: DataFrame, keys: Sequence[str] = LEARNER, period: Period | None = None) -> DataFrame:
+    """Per entity and week: maps from every subject text to its actual hours, target hours and rate.
 
+    Texts count as typed, so any number of them, also alike but for case or
+    blanks, stand side by side.
+    """
+    detail = weekly_detail(log, keys, period)
 
-# Most category texts a pivot will spread into columns.
-MAX_PIVOT_CATEGORIES = 500
+    def by_category(measure: str) -> F.Column:
+        return F.map_from_entries(F.array_sort(F.collect_list(F.struct("category", measure))))
 
+    return detail.groupBy(*keys, "week").agg(
+        by_category("actual_total").alias("actual"),
+        by_category("target_total").alias("target"),
+        by_category("achievement_rate").alias("rate"),
+    )
 
-def seen_categories(log: DataFrame, limit: int = MAX_PIVOT_CATEGORIES) -> list[str]:
-    """Distinct category texts of usable entries, sorted; refuses an unbounded list.
 
-    Which texts occur does not depend on copies, so no row de-duplication is
-    needed: only distinct (subject, day text) pairs are shuffled and parsed.
+def actual_target_lists(entries: DataFrame, keys: Sequence[str] = LEARNER) -> DataFrame:
+    """Two rows per entity and week, actual then target hours, with a list entry for each of the entity's subjects.
 
-    This is the one place a list comes back to the Spark driver: the vocabulary of
-    subjects, whose size is checked before it becomes pivot columns.
+    `subjects` holds every text that the entity has in `entries`, in byte order;
+    `hours` and `rates` run parallel to it and are null for subjects without
+    entries in that week.
     """
-    used = valid_days(log.where(F.col("category").isNotNull()), ["category"])
-    rows = used.select("category").distinct().orderBy("category").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} categories; use the long form instead of a pivot")
-    return [r["category"] for r in rows]
+    detail = weekly_attainment(entries, keys, ["category"])
+    subjects = detail.groupBy(*keys).agg(F.array_sort(F.collect_set("category")).alias("subjects"))
+    measures = F.struct("category", F.struct("actual_total", "target_total", "achievement_rate"))
+    weeks = detail.groupBy(*keys, "week").agg(F.map_from_entries(F.collect_list(measures)).alias("found"))
+
+    def listed(measure: str) -> F.Column:
+        return F.transform("subjects", lambda subject: F.col("found")[subject][measure])
+
+    bars = F.array(
+        F.struct(F.lit(ACTUAL_LABEL).alias("measure"), listed("actual_total").alias("hours")),
+        F.struct(F.lit(TARGET_LABEL).alias("measure"), listed("target_total").alias("hours")),
+    )
+    rows = weeks.join(subjects, list(keys)).select(
+        *keys, "week", "subjects", listed("achievement_rate").alias("rates"), F.inline(bars)
+    )
+    return rows.select(*keys, F.concat_ws(" ", "week", "measure").alias("period"), "subjects", "hours", "rates")
 
 
-def weekly_pivot_seen_categories(log: DataFrame, keys: Sequence[str] = LEARNER) -> DataFrame:
-    """As weekly_pivot, with columns for every category text seen in the log."""
-    cats = [(c, category_column_name(c)) for c in seen_categories(log)]
-    return label_weeks(pivot_categories(with_week_keys(log_entries(log)), cats, [*keys, *WEEK_KEYS]), keys)
+def monthly_actual_target_table(log: DataFrame) -> DataFrame:
+    """The actual/target table of every learner and calendar month, with the subjects found in that month."""
+    entries = log_entries(log).withColumn("month", F.trunc("date", "month"))
+    return actual_target_lists(entries, ["learner_id", "month"])
 
 
 def actual_target_table(log: DataFrame, keys: Sequence[str] = LEARNER) -> DataFrame:
@@ -201,9 +221,9 @@ def actual_target_table(log: DataFrame, keys: Sequence[str] = LEARNER) -> DataFr
     return weekly_actual_target_rows(log_entries(log), keys)
 
 
-def weekly_stacked_series(log: DataFrame, keys: Sequence[str] = LEARNER) -> DataFrame:
+def weekly_stacked_series(log: DataFrame, keys: Sequence[str] = LEARNER, period: Period | None = None) -> DataFrame:
     """Long form for the stacked chart: entity, week, measure, period, category, hours, rate."""
-    detail = weekly_detail(log, keys)
+    detail = weekly_detail(log, keys, period)
     rows = measure_rows(detail, [*keys, "week", "category"])
     return rows.select(
         *keys,
@@ -216,9 +236,9 @@ def weekly_stacked_series(log: DataFrame, keys: Sequence[str] = LEARNER) -> Data
     )
 
 
-def weekly_total_series(log: DataFrame, keys: Sequence[str] = LEARNER) -> DataFrame:
+def weekly_total_series(log: DataFrame, keys: Sequence[str] = LEARNER, period: Period | None = None) -> DataFrame:
     """Long form for the weekly total chart: entity, week, measure, hours, rate."""
-    return measure_rows(weekly_total(log, keys), [*keys, "week"])
+    return measure_rows(weekly_total(log, keys, period), [*keys, "week"])
 
 
 def variance_series(totals: DataFrame, subjects: DataFrame, keys: Sequence[str] = LEARNER) -> DataFrame:
@@ -235,7 +255,7 @@ def variance_series(totals: DataFrame, subjects: DataFrame, keys: Sequence[str]
         "over_target",
         F.when(F.col("measure") == "実績", signed_label("over_target")).alias("label"),
     )
-    return join_dimension(labelled, subjects.select("category", "sort_order"), "category", "left").select(
+    return labelled.join(subjects.select("category", "sort_order"), "category", "left").select(
         *keys, "category", "measure", "hours", "over_target", "label", "sort_order"
     )
 
@@ -264,16 +284,15 @@ def category_attributes(log: DataFrame, subjects: DataFrame, keys: Sequence[str]
     """Weekly detail with each subject's display attributes; unknown subjects keep nulls."""
     dim = subjects.select("category", "sort_order", "label_en", "color")
     detail = weekly_detail(log, keys)
-    return join_dimension(detail, dim, "category", "left").select(*detail.columns, "sort_order", "label_en", "color")
+    return detail.join(dim, "category", "left").select(*detail.columns, "sort_order", "label_en", "color")
 
 
 def display_ordered_totals(
     log: DataFrame, subjects: DataFrame, year: int = REPORT_FISCAL_YEAR, keys: Sequence[str] = LEARNER
 ) -> DataFrame:
     """Fiscal-year subject totals with a position in display order, unknown subjects last."""
-    totals = join_dimension(
-        fiscal_period_total(log, year, keys), subjects.select("category", "sort_order"), "category", "left"
-    )
+    order = subjects.select("category", "sort_order")
+    totals = fiscal_period_total(log, year, keys).join(order, "category", "left")
     ranked = with_position(totals, display_order(), keys)
     return ranked.select(
         *keys, "position", "category", "actual_total", "target_total", "achievement_rate", "over_target"

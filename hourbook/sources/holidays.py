@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from hourbook.functions.dates import parse_iso_date
 
-PAYLOAD_SCHEMA = "year int, holidays array<struct<date: string, name: string>>"
+# List elements stay text at first, so that one bad element costs only itself.
+PAYLOAD_SCHEMA = "year int, holidays array<string>"
+HOLIDAY_SCHEMA = "date string, name string"
 
 
 def feed_problem() -> F.Column:
@@ -56,8 +58,9 @@ def holiday_listings(feeds: DataFrame, years: Iterable[int] | None = None) -> Da
         usable.select(
             "feed_year",
             "fetched_at",
-            F.posexplode(F.from_json("body", PAYLOAD_SCHEMA)["holidays"]).alias("pos", "h"),
+            F.posexplode(F.from_json("body", PAYLOAD_SCHEMA)["holidays"]).alias("pos", "element"),
         )
+        .withColumn("h", F.from_json("element", HOLIDAY_SCHEMA))
         .select(
             "feed_year",
             "fetched_at",

@@ -155,8 +155,9 @@ def valid_days(log: DataFrame, columns: list[str] = ()) -> DataFrame:
     """
     if is_clean_entries(log):
         return log.select(*columns, "date").distinct()
-    head = F.substring("date_text", 1, 10).alias("date_text")
-    days = log.select(*columns, head).distinct()
+    head = F.substring("date_text", 1, 10)
+    # As a result of the aggregate, the text can't be tested before rows are combined.
+    days = log.groupBy(*columns, head.alias("head")).agg(F.max(head).alias("date_text"))
     return with_log_date(days).where(F.col("date").isNotNull()).select(*columns, "date")
 
 
@@ -201,5 +202,5 @@ def ingest_study_log(log: DataFrame, entries_path: str, quarantine_path: str) ->
     one copy of every row.  The entries are partitioned by day so that report
     periods prune files at read time.
     """
-    clean_entries(log).write.mode("overwrite").partitionBy("date").parquet(entries_path)
+    clean_entries(log).hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(entries_path)
     quarantined_log_rows(log).write.mode("overwrite").parquet(quarantine_path)

@@ -19,14 +19,17 @@ from pyspark.sql import functions as F
 
 from hourbook.functions.dates import parse_slash_date
 
-# One CSV field preceded by its comma: a quoted field (doubled quotes inside,
-# any text after the closing quote), an unquoted field, or an empty field.
-_FIELD = r'(?:"(?:[^"]|"")*"[^,]*|[^",][^,]*|)'
+# The inside of a quoted field, with quotes doubled.  Possessive quantifiers never
+# go back, so that even a very long field needs no deep recursion.
+_QUOTED = r'[^"]*+(?:""[^"]*+)*+'
+# One CSV field: a quoted field (with any text after the closing quote), an
+# unquoted field, or an empty field.
+_FIELD = '(?:"' + _QUOTED + '"[^,]*+|[^",][^,]*+|)'
 # A whole line, prefixed with a comma, made only of such fields.
-_LINE_PATTERN = "^(?:," + _FIELD + ")+$"
+_LINE_PATTERN = "^(?:," + _FIELD + ")++\\z"
 _FIELD_PATTERN = ",(" + _FIELD + ")"
 # Hours: digits with an optional fractional part.
-_DECIMAL_PATTERN = r"^[0-9]+(?:\.[0-9]+)?$"
+_DECIMAL_PATTERN = r"^[0-9]+(?:\.[0-9]+)?\z"
 
 ENTRY_COLUMNS = [
     "upload_id",
@@ -62,13 +65,13 @@ def upload_lines(uploads: DataFrame) -> DataFrame:
 
 
 def _unquote(field: F.Column) -> F.Column:
-    inner = F.regexp_replace(F.regexp_extract(field, r'^"((?:[^"]|"")*)"', 1), '""', '"')
-    rest = F.regexp_extract(field, r'^"(?:[^"]|"")*"(.*)$', 1)
+    inner = F.regexp_replace(F.regexp_extract(field, f'^"({_QUOTED})"', 1), '""', '"')
+    rest = F.regexp_extract(field, f'(?s)^"{_QUOTED}"(.*)', 1)
     return F.when(field.startswith('"'), F.concat(inner, rest)).otherwise(field)
 
 
 def _hours_text(field: F.Column) -> F.Column:
-    return F.regexp_replace(field, "^ +| +$", "")
+    return F.regexp_replace(field, r"^ +| +\z", "")
 
 
 def _hours_ok(field: F.Column) -> F.Column:

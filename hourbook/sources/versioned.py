@@ -65,9 +65,13 @@ def next_run(spark: SparkSession, root: str) -> int:
     return 0 if last is None else int(last) + 1
 
 
+def run_path(root: str, table: str, run: int) -> str:
+    return os.path.join(root, table, f"run={run}")
+
+
 def write_run(df: DataFrame, root: str, table: str, run: int) -> None:
     """Write a run's rows of `table`, replacing any earlier attempt of the same run."""
-    df.write.mode("overwrite").parquet(os.path.join(root, table, f"run={run}"))
+    df.write.mode("overwrite").parquet(run_path(root, table, run))
 
 
 def commit_run(spark: SparkSession, root: str, run: int, note: str = "") -> None:
@@ -81,11 +85,11 @@ def read_committed(spark: SparkSession, root: str, table: str, schema: str) -> D
     """Rows of `table` written by committed runs since its latest compaction, with their `run`.
 
     The run filter prunes older run folders at listing time; the semi-join
-    with the (tiny) commit log drops runs that never committed.
+    with the commit log since then drops runs that never committed.
     """
     base = last_compaction(spark, root, table)
     rows = _read(spark, os.path.join(root, table), schema).where(F.col("run") >= base)
-    return rows.join(F.broadcast(committed_runs(spark, root)), "run", "left_semi")
+    return rows.join(committed_runs(spark, root).where(F.col("run") >= base), "run", "left_semi")
 
 
 def compact(spark: SparkSession, root: str, current: dict[str, DataFrame], run: int | None = None) -> int:

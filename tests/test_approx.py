@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from hourbook.plans import jobs, reports
-from hourbook.plans.reports import category_column_name
 from hourbook.sources.study_log import dated_rows
 from hourbook.sources.tables import read_table
 
@@ -50,18 +49,3 @@ def test_rate_quantiles_rank_within_one_percent(spark, root):
             ranks = [i + 1 for i, v in enumerate(values) if v == value]
             assert ranks, (week, col)
             assert min(abs(r - target) for r in ranks) <= max(0.01 * n, 1), (week, col)
-
-
-def test_seen_category_pivot_agrees_with_weekly_detail(spark, root):
-    pivot = jobs.weekly_pivot_seen_categories_job(spark, root)
-    detail = jobs.weekly_detail_job(spark, root).collect()
-    wide = {(r["learner_id"], r["week"]): r.asDict() for r in pivot.collect()}
-    assert len(wide) == len({(r["learner_id"], r["week"]) for r in detail})
-    for r in detail:
-        name = category_column_name(r["category"])
-        row = wide[(r["learner_id"], r["week"])]
-        assert row[f"actual_{name}"] == r["actual_total"]
-        assert row[f"target_{name}"] == r["target_total"]
-        assert row[f"rate_{name}"] == r["achievement_rate"]
-    cells = sum(1 for row in wide.values() for k, v in row.items() if k.startswith("actual_") and v is not None)
-    assert cells == len(detail)

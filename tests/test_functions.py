@@ -132,25 +132,6 @@ def test_period_bounds_parse_strictly():
         parse_period_day("2024/02/30")
 
 
-def test_seen_category_pivot_has_columns_for_dirty_variants(spark):
-    from hourbook.plans.reports import weekly_pivot_seen_categories
-    from tests.test_io import LOG
-
-    t = dt.datetime(2024, 4, 8)
-    rows = [
-        (1, 1, 1, "2024/04/01 (月)", "数学", 1.0, 2.0, None, t, t),
-        (1, 1, 2, "2024/04/01 (月)", " 数学", 1.0, 0.0, None, t, t),
-        (1, 1, 3, "2024/4/1 (月)", "音楽", 1.0, 1.0, None, t, t),
-    ]
-    df = weekly_pivot_seen_categories(spark.createDataFrame(rows, LOG))
-    assert df.columns == [
-        "learner_id", "week",
-        "actual_<U+0020>数学", "target_<U+0020>数学", "rate_<U+0020>数学",
-        "actual_数学", "target_数学", "rate_数学",
-    ]
-    assert tuple(df.first())[2:] == (1.0, 0.0, None, 1.0, 2.0, 50.0)
-
-
 def _python_slash_date(text):
     """The parsing rule written out in plain Python: first ten characters, zero-padded, real day."""
     import re
@@ -182,3 +163,8 @@ def test_parse_slash_date_agrees_with_the_rule_on_random_texts(spark):
 def test_year_zero_is_not_a_calendar_day(spark):
     rows = spark.createDataFrame([("0000/01/01 (x)", "0000-01-01")], "a string, b string")
     assert tuple(rows.select(parse_slash_date("a"), parse_iso_date("b")).first()) == (None, None)
+
+
+def test_a_line_break_after_a_date_makes_it_invalid(spark):
+    assert one(spark, parse_iso_date("c"), "2024-09-01\n", "c string") is None
+    assert one(spark, parse_iso_date("c"), "2024-09-01", "c string") == dt.date(2024, 9, 1)

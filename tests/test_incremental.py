@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from hourbook.plans import merges, reports
@@ -128,3 +129,28 @@ def test_streaming_job_reads_a_table_folder(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     got = jobs.streaming_upload_ingest_job(spark, root)
     assert rows_of_spark(got) == rows_of_spark(jobs.ingest_log_uploads_job(spark, root))
+
+
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Tokyo", "America/New_York"])
+def test_merge_does_not_depend_on_the_session_time_zone(spark, scratch, zone):
+    log = log_rows(spark)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        # The batches of this log arrive a day apart; the second merge sees those after the first two.
+        merges.merge_weekly_detail(spark, log.where("batch_id <= 2"), scratch)
+        merges.merge_weekly_detail(spark, log, scratch)
+        assert rows_of_spark(merges.stored_weekly_detail(spark, scratch)) == rows_of_spark(reports.weekly_detail(log))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_stream_table_compacts_between_micro_batches(spark, scratch):
+    log = log_rows(spark)
+    src, table, ckpt = (os.path.join(scratch, p) for p in ("src", "table", "ckpt"))
+    for part in (log.where("batch_id <= 2"), log.where("batch_id in (3, 4)"), log.where("batch_id > 4")):
+        part.coalesce(1).write.mode("append").parquet(src)
+        stream = weekly_stream.read_log_stream(spark, src)
+        weekly_stream.start_weekly_detail(stream, table, ckpt, compact_after=2).awaitTermination()
+    assert versioned.last_compaction(spark, table, "detail") == 3
+    assert rows_of_spark(weekly_stream.stored_weekly_detail(spark, table)) == rows_of_spark(reports.weekly_detail(log))

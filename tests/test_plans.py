@@ -4,7 +4,8 @@ import os
 
 import pytest
 
-from hourbook.plans import jobs
+from hourbook.plans import jobs, reports
+from hourbook.sources.tables import read_table
 
 
 def plan(df):
@@ -40,6 +41,15 @@ def formatted(df):
 
 
 def test_report_period_reaches_the_scan_before_any_shuffle(spark, data_dir):
-    text = formatted(jobs.study_report_job(spark, os.path.join(data_dir, "sf0.001")))
+    log = read_table(spark, os.path.join(data_dir, "sf0.001"), "study_log")
+    text = formatted(reports.study_summaries(log))
     pushed = [line for line in text.split("\n") if line.startswith("PushedFilters")][0]
     assert "GreaterThanOrEqual(date_text,2024/04/01)" in pushed and "LessThan(date_text,2024/04/08)" in pushed
+
+
+def test_days_are_parsed_after_rows_are_combined(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    for job in (jobs.day_attributes_job, jobs.week_label_days_job):
+        plan = job(spark, root)._jdf.queryExecution().optimizedPlan().toString()
+        first, below = plan[: plan.rindex("Aggregate")], plan[plan.rindex("Aggregate") :]
+        assert "RLIKE" in first and "RLIKE" not in below

@@ -60,9 +60,31 @@ def test_report_period_grains(spark):
     assert got == {("detail", "24年14週", "国語"): 50.0, ("week", "24年14週", "合計"): 50.0, ("period", None, "国語"): 50.0}
 
 
-def test_seen_category_pivot_of_a_log_without_usable_rows_is_empty(spark):
-    df = reports.weekly_pivot_seen_categories(log(spark, [(1, 1, 1, "2024/02/30 (金)", "国語", 1.0, 1.0)]))
-    assert df.columns == ["learner_id", "week"] and df.count() == 0
+def test_maps_hold_any_number_of_subject_texts(spark):
+    texts = [f"s{k}" for k in range(600)] + ["Math", "math"]
+    rows = [(1, 1, k, "2024/04/01 (月)", text, float(k), 1.0) for k, text in enumerate(texts)]
+    (row,) = reports.weekly_category_maps(log(spark, rows)).collect()
+    assert row["actual"] == {text: float(k) for k, text in enumerate(texts)}
+    assert row["rate"]["math"] == 60100.0
+
+
+def test_weekly_tables_of_a_report_period(spark):
+    rows = [
+        (1, 1, 1, "2024/03/31 (日)", "国語", 9.0, 1.0),
+        (1, 1, 2, "2024/04/01 (月)", "習字", 1.0, 2.0),
+        (1, 1, 3, "2024/04/08 (月)", "国語", 9.0, 1.0),
+    ]
+    week = (dt.date(2024, 4, 1), dt.date(2024, 4, 7))
+    for report in (reports.weekly_detail, reports.weekly_total, reports.weekly_stacked_series, reports.weekly_total_series):
+        assert {r["week"] for r in report(log(spark, rows), period=week).collect()} == {"24年14週"}
+    assert reports.weekly_pivot(log(spark, rows), period=week).count() == 0
+
+
+def test_study_report_table_has_subjects_outside_the_core(spark, scratch):
+    rows = [(1, 1, 1, "2024/04/01 (月)", "習字", 1.0, 2.0), (1, 1, 2, "2024/04/01 (月)", "国語", 3.0, 2.0)]
+    reports.write_study_report(log(spark, rows), scratch)
+    written = spark.read.parquet(f"{scratch}/actual_target_rows").orderBy("period").collect()
+    assert [(r["subjects"], r["hours"]) for r in written] == [(["国語", "習字"], [3.0, 1.0]), (["国語", "習字"], [2.0, 2.0])]
 
 
 def test_results_do_not_depend_on_partitioning(spark, data_dir):

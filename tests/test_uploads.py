@@ -48,3 +48,15 @@ def test_null_empty_and_header_only_uploads(spark):
     assert upload_entries(ups).count() == 1
     q = {r["upload_id"]: (r["content_state"], r["lines"], r["valid"]) for r in upload_quality(ups).collect()}
     assert q == {1: ("null", 0, 0), 2: ("empty", 0, 0), 3: ("ok", 0, 0), 4: ("ok", 1, 1)}
+
+
+def test_very_long_lines_and_stray_carriage_returns(spark):
+    lines = [
+        '2024/04/01 (月),"' + "x" * 100_000 + '",1,2',
+        '2024/04/01 (月),"' + '""' * 20_000 + '",1,2',
+        "2024/04/01 (月),国語,1,2" + "," * 20_000,
+        "2024/04/01 (月),国語,1,2\r\r",
+    ]
+    parsed = parsed_upload_lines(uploads(spark, ["\n".join([HEADER, *lines])])).orderBy("line_no").collect()
+    assert [r["reason"] for r in parsed] == [None, None, "fields", "hours"]
+    assert [len(r["category"]) for r in parsed[:2]] == [100_000, 20_000]

@@ -33,7 +33,7 @@ def test_study_report_tables(spark, scratch):
     total = read("weekly_total").collect()
     assert [(r["week"], r["actual_total"], r["target_total"], r["category"]) for r in total] == [("24年14週", 4.0, 2.0, "合計")]
     assert read("period_total").count() == 2
-    pair = sorted((r["period"], r["hours_language"], r["rate_language"]) for r in read("actual_target_rows").collect())
+    pair = sorted((r["period"], r["hours"][0], r["rates"][0]) for r in read("actual_target_rows").collect())
     assert pair == [("24年14週 実績", 3.0, 150.0), ("24年14週 目標", 2.0, 150.0)]
 
 
