@@ -26,6 +26,8 @@ COVERED = 0.97
 # A query whose surroundings are sparse looks further, until it has this many rows to rank for each one asked for.
 LEAST_RANKED = 10
 BITS = 8
+# Short vectors are rotated in several ways, until their codes are this long.
+LEAST_BITS = 64
 WITHIN = [np.flatnonzero(np.bitwise_count(np.arange(256)) <= flips) for flips in range(BITS + 1)]
 
 
@@ -42,16 +44,18 @@ class Coder:
 
 
 def fit_coder(sample: np.ndarray, neighbours: int) -> Coder:
-    """Learn the rotation, and a radius that holds the share COVERED of the sample's neighbour pairs."""
+    """Learn the rotations, and a radius that holds the share COVERED of the sample's neighbour pairs."""
     centre = sample.mean(axis=0)
     moved = sample - centre
     axes = np.linalg.svd(moved, full_matrices=False)[2].T if len(sample) >= sample.shape[1] else np.eye(sample.shape[1])
-    start = np.random.default_rng(0).normal(size=(axes.shape[1], axes.shape[1]))
-    turn = np.linalg.qr(start)[0]
-    for _ in range(ROUNDS):
-        left, _, right = np.linalg.svd(np.sign(moved @ axes @ turn).T @ (moved @ axes))
-        turn = (left @ right).T
-    coder = Coder(centre, axes @ turn, 0)
+    draw, turns = np.random.default_rng(0), []
+    for _ in range(-(-LEAST_BITS // axes.shape[1])):
+        turn = np.linalg.qr(draw.normal(size=(axes.shape[1], axes.shape[1])))[0]
+        for _ in range(ROUNDS):
+            left, _, right = np.linalg.svd(np.sign(moved @ axes @ turn).T @ (moved @ axes))
+            turn = (left @ right).T
+        turns.append(axes @ turn)
+    coder = Coder(centre, np.hstack(turns), 0)
     codes = coder.codes(sample)
     asked = np.arange(min(len(sample), 200))
     distance = (moved**2).sum(1)[None] - 2 * moved[asked] @ moved.T
