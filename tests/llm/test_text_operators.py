@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
@@ -69,8 +70,9 @@ def test_pieces_fill_sequences_without_gaps(spark, texts, definition):
 
 
 def test_plan_pairs_large_pieces_and_fills_gaps():
+    # 304 tokens need four sequences: two pairs of 60 and 40, one for 34 with six of the tens, one for the last.
     slots = packing.plan_slots({60: 2, 40: 2, 34: 1, 10: 7}, 100)
-    assert slots[:, 2].max() == 3 - 1 + 1
+    assert slots[:, 2].max() == 3
     assert len(packing.plan_slots({}, 100)) == 0
 
 
@@ -116,15 +118,12 @@ def test_stars_point_to_the_smallest_node(spark):
 
 def test_token_counts_equal_the_library(texts):
     with open(tokenizer_file("piece_bpe_32k.model"), "rb") as file:
-        counter = token_counts.counter(file.read())
-    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as file:
-        pieces = token_counts.read_pieces(file.read())
+        model = file.read()
+    counter, pieces = token_counts.counter(model), token_counts.read_pieces(model)
     special = [("<unk>", 0.0), *((f"<0x{byte:02X}>", 0.0) for byte in range(256))]
     library = Tokenizer(models.Unigram([*special, *pieces], 0, True))
     blanks = pre_tokenizers.Split(Regex(r"[ \t-\r]+"), "removed")
     library.pre_tokenizer = pre_tokenizers.Sequence([blanks, pre_tokenizers.Metaspace()])
-    import pyarrow as pa
-
     expected = [len(library.encode(text or "", add_special_tokens=False).ids) for text in texts]
     assert counter.count_texts(pa.array(texts)).to_pylist() == expected
 
