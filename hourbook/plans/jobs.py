@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourbook.plans import calendars, cohorts, plan_gap, quality, reports
+from hourbook.plans import calendars, cohorts, completion, plan_gap, quality, reports, revisions
 from hourbook.session import fresh_folder
 from hourbook.sources import holidays, schedule, study_log, uploads
 from hourbook.sources.tables import read_table, stream_glob
@@ -62,6 +62,11 @@ def study_report_job(spark: SparkSession, root: str) -> DataFrame:
     return _read_back(reports.study_summaries(log), os.path.join(folder, "summaries"))
 
 
+def monthly_study_reports_job(spark: SparkSession, root: str) -> DataFrame:
+    """The study report of every learner and calendar month: weekly detail, weekly totals and subject totals."""
+    return reports.monthly_study_reports(_t(spark, root, "study_log"))
+
+
 def daily_attainment_job(spark: SparkSession, root: str) -> DataFrame:
     """Per learner and day: entry count, sums, rate and variance across subjects."""
     return reports.daily_attainment(_t(spark, root, "study_log"))
@@ -179,6 +184,24 @@ def weekly_plan_attainment_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def cohort_plan_attainment_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per cohort and week of fiscal 2024: planned learners, planned hours and logged hours."""
+    return plan_gap.cohort_plan_attainment(
+        spark,
+        _t(spark, root, "study_log"),
+        _t(spark, root, "schedule_changes"),
+        _t(spark, root, "holiday_feeds"),
+        _t(spark, root, "learners"),
+    )
+
+
+def plan_balance_by_day_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per learner and day of fiscal 2024: running balance of logged against planned hours."""
+    return plan_gap.plan_balance_by_day(
+        spark, _t(spark, root, "study_log"), _t(spark, root, "schedule_changes"), _t(spark, root, "holiday_feeds")
+    )
+
+
 # Log ingestion and quality -------------------------------------------------
 
 def ingest_study_log_job(spark: SparkSession, root: str) -> DataFrame:
@@ -372,6 +395,20 @@ def schedule_segment_totals_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def calendar_revisions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Days of the fiscal-2024 target calendars that changed since the year began."""
+    return revisions.calendar_revisions(
+        spark, _t(spark, root, "schedule_changes"), _t(spark, root, "holiday_feeds")
+    )
+
+
+def schedule_change_impact_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per learner and change point: planned fiscal-2024 hours with and without it."""
+    return revisions.schedule_change_impact(
+        spark, _t(spark, root, "schedule_changes"), _t(spark, root, "holiday_feeds")
+    )
+
+
 def daily_plan_gap_job(spark: SparkSession, root: str) -> DataFrame:
     """Per learner and day of fiscal 2024: planned hours, logged hours and the gap."""
     return plan_gap.daily_plan_gap(
@@ -406,6 +443,14 @@ def upload_log_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
     return quality.upload_log_reconciliation(_t(spark, root, "study_log"), _t(spark, root, "log_uploads"))
 
 
+def complete_study_log_job(spark: SparkSession, root: str) -> DataFrame:
+    """The log with the entries of uploaded files for learners' days that never reached it."""
+    log, files = _t(spark, root, "study_log"), _t(spark, root, "log_uploads")
+    (path,) = _folders(spark, "complete_log", "entries")
+    completion.write_complete_study_log(log, files, path)
+    return _read_back(completion.complete_study_log(log, files), path)
+
+
 def upload_weekly_detail_job(spark: SparkSession, root: str) -> DataFrame:
     """Weekly attainment per learner and subject computed from the uploaded files."""
     entries = uploads.upload_entries(_t(spark, root, "log_uploads"))

@@ -95,12 +95,29 @@ def study_summaries(
 ) -> DataFrame:
     """The three report grains of one period in a single pass.
 
-    grain 'detail' per entity, week and subject; 'week' per entity and week
-    with category '合計'; 'period' per entity and subject with a null week.
     The grains come from one grouping-sets aggregation, so the log is read and
     shuffled once for all three.
     """
-    e = with_week_keys(log_entries(log, period=(start, end)))
+    return summary_grains(log_entries(log, period=(start, end)), keys)
+
+
+def monthly_study_reports(log: DataFrame) -> DataFrame:
+    """The three report grains of every learner and calendar month.
+
+    A week that spans two months appears in both, each time with that month's
+    days only.
+    """
+    entries = log_entries(log).withColumn("month", F.trunc("date", "month"))
+    return summary_grains(entries, ["learner_id", "month"])
+
+
+def summary_grains(entries: DataFrame, keys: Sequence[str] = LEARNER) -> DataFrame:
+    """Entries summed to three grains.
+
+    grain 'detail' per entity, week and subject; 'week' per entity and week
+    with category '合計'; 'period' per entity and subject with a null week.
+    """
+    e = with_week_keys(entries)
     k = list(keys)
     sums = e.groupingSets(
         [[*k, *WEEK_KEYS, "category"], [*k, *WEEK_KEYS], [*k, "category"]], *k, *WEEK_KEYS, "category"
