@@ -37,9 +37,10 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the passages that also stand elsewhere; the others keep their text as it was."""
     changed = without_repeats(docs).where("n_removed > 0").select("doc_id", "kept")
-    text = F.coalesce("kept", "text")
-    joined = docs.join(changed, "doc_id", "left").withColumns({"text": text, "n_chars": F.length(text).cast("bigint")})
-    return joined.select(docs.columns)
+    text = F.coalesce("cut.kept", "whole.text")
+    new = {"text": text, "n_chars": F.length(text).cast("bigint")}
+    joined = docs.alias("whole").join(changed.alias("cut"), "doc_id", "left")
+    return joined.select([new.get(c, F.col(f"whole.`{c}`")).alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -181,7 +181,8 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, data_dir):
     import corpus_pipeline
 
     root = os.path.join(data_dir, "sf0.001")
-    docs = spark.read.parquet(f"{root}/documents.parquet")
+    clashing = {name: F.lit("x") for name in ("kept", "n_removed", "score", "class_id", "accepted")}
+    docs = spark.read.parquet(f"{root}/documents.parquet").withColumns(clashing)
     for _, stage in corpus_pipeline.STAGES[:-1]:
         left = corpus_pipeline.stored(stage(spark, docs, root), "stage")
         assert left.columns == docs.columns
