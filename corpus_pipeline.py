@@ -2,6 +2,10 @@
 
 Each stage takes the documents that the one before it left, and its result is
 written before the next stage reads it.
+
+Rows that share a doc_id count as one document: the first three stages keep or
+drop them together.  Those stages drop rows without doc_id, and language
+identification drops texts without letters.  Other columns pass through.
 """
 
 from __future__ import annotations
@@ -29,17 +33,17 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near copies."""
+    """The document with the smallest doc_id of each group of near copies."""
     first = near_copies(docs).where("doc_id = class_id").select("doc_id")
     return docs.join(first, "doc_id", "left_semi")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the passages that also stand elsewhere; the others keep their text as it was."""
-    changed = without_repeats(docs).where("n_removed > 0").select("doc_id", "kept")
-    text = F.coalesce("cut.kept", "whole.text")
-    new = {"text": text, "n_chars": F.length(text).cast("bigint")}
-    joined = docs.alias("whole").join(changed.alias("cut"), "doc_id", "left")
+    """All documents, without the passages that also stand elsewhere; the others stay as they were."""
+    changed = without_repeats(docs).where("n_removed > 0").groupBy("doc_id", "text_hash").agg(F.min("kept").alias("kept"))
+    whole = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("whole"))
+    new = {"text": F.coalesce("kept", "whole.text"), "n_chars": F.coalesce(F.length("kept").cast("bigint"), "whole.n_chars")}
+    joined = whole.join(changed, ["doc_id", "text_hash"], "left")
     return joined.select([new.get(c, F.col(f"whole.`{c}`")).alias(c) for c in docs.columns])
 
 

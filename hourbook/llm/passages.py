@@ -27,7 +27,7 @@ WINDOW = 35
 ROUNDS = 6
 TEXTS_PER_BLOCK = 1024
 NAMES = "block bigint, part bigint, names binary"
-KEPT = "doc_id bigint, n_words bigint, n_removed bigint, kept string"
+KEPT = "doc_id bigint, text_hash bigint, n_words bigint, n_removed bigint, kept string"
 
 
 def names_by_part(block: int, names: np.ndarray, parts: int) -> pa.Table:
@@ -97,7 +97,8 @@ def covered(starts: np.ndarray, window: int) -> np.ndarray:
 def without_repeats(documents: DataFrame, window: int = WINDOW, rounds: int = ROUNDS) -> DataFrame:
     """Drop every word covered by a run of `window` words that also starts anywhere else.
 
-    Returns doc_id, n_words, n_removed and kept (the other words, joined by one
+    Returns doc_id, text_hash (xxhash64 of the text, which tells apart rows that
+    share a doc_id), n_words, n_removed and kept (the other words, joined by one
     space).  Null and empty texts have no words; texts shorter than the window
     lose none; repeated rows lose all words that a window covers.  Other columns
     are not read.  Words are compared by 64-bit hashes of the whole window.
@@ -105,6 +106,7 @@ def without_repeats(documents: DataFrame, window: int = WINDOW, rounds: int = RO
     blocks = max(1, math.ceil(documents.count() / TEXTS_PER_BLOCK))
     parts = max(64, blocks)
     texts = documents.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"))
+    hashed = texts.withColumn("text_hash", F.xxhash64("text"))
 
     def symbol_names(key: tuple, table: pa.Table) -> pa.Table:
         words = split_words(table["text"])
@@ -128,14 +130,15 @@ def without_repeats(documents: DataFrame, window: int = WINDOW, rounds: int = RO
             kept.append(b" ".join([raw[i:j] for i, j in zip(starts[left].tolist(), ends[left].tolist())]).decode())
         total = np.append(0, np.cumsum(removed))
         counts = [pa.array(np.diff(words.texts)), pa.array(np.diff(total[words.texts]))]
-        return pa.table([table["doc_id"], *counts, pa.array(kept, pa.string())], ["doc_id", "n_words", "n_removed", "kept"])
+        columns = [table["doc_id"], table["text_hash"], *counts, pa.array(kept, pa.string())]
+        return pa.table(columns, ["doc_id", "text_hash", "n_words", "n_removed", "kept"])
 
     def repeated(names: DataFrame) -> DataFrame:
         return names.groupBy("part").applyInArrow(repeated_names, NAMES)
 
     symbols = repeated(texts.groupBy("block").applyInArrow(symbol_names, NAMES))
     windows = repeated(texts.groupBy("block").cogroup(symbols.groupBy("block")).applyInArrow(candidate_names, NAMES))
-    return texts.groupBy("block").cogroup(windows.groupBy("block")).applyInArrow(kept_words, KEPT)
+    return hashed.groupBy("block").cogroup(windows.groupBy("block")).applyInArrow(kept_words, KEPT)
 
 
 def repeat_removal(spark: SparkSession, root: str) -> DataFrame:

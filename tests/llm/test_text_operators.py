@@ -191,6 +191,31 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, data_dir):
     assert corpus_pipeline.pack_sequences(spark, docs, root).select("doc_id").distinct().count() == docs.count()
 
 
+def test_stages_take_repeated_rows_and_nulls(spark, data_dir):
+    import corpus_pipeline
+
+    root = os.path.join(data_dir, "sf0.001")
+    plain = spark.read.parquet(f"{root}/documents.parquet").where("text is not null").orderBy(F.desc(F.length("text"))).limit(40)
+    rows = [tuple(row) for row in plain.collect()]
+    passage = " ".join(f"shared{k}" for k in range(50))
+    # A row three times, one doc_id with two texts, and rows without some or all values; all made up for the test.
+    odd = [(-1, f"{rows[0][1]} {passage}", "en", "a", 1)] * 3 + [(-2, f"one {passage}", "en", "a", 1), (-2, f"two {passage} end", "en", "a", 1)]
+    odd += [(-3, None, None, None, None), (-4, "", "en", None, None), (None, rows[1][1], "en", "a", 1), (None,) * 5]
+    docs = spark.createDataFrame(rows + odd, "doc_id bigint, text string, lang string, source string, n_chars bigint")
+
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        left = Counter(tuple(row) for row in stage(spark, docs, root).collect())
+        assert all(left[tuple(row)] in (0, n) for row, n in Counter(rows + odd).items()) and left.keys() <= set(rows + odd)
+        assert all(row[0] is not None for row in left)
+    cut = Counter(tuple(row) for row in corpus_pipeline.cut_repeated_passages(spark, docs, root).collect())
+    assert sum(cut.values()) == docs.count()
+    assert cut[(-1, "", "en", "a", 0)] == 3
+    assert cut[(-2, "one", "en", "a", 3)] == cut[(-2, "two end", "en", "a", 7)] == 1
+    assert cut[(-3, None, None, None, None)] == cut[(-4, "", "en", None, None)] == cut[(None,) * 5] == 1
+    packed = corpus_pipeline.pack_sequences(spark, docs, root).where("piece = 0").groupBy("doc_id").count()
+    assert {row["doc_id"]: row["count"] for row in packed.collect()} == Counter(row[0] for row in rows + odd)
+
+
 def digest(text):
     return hashlib.sha256(text.encode()).hexdigest()
 
