@@ -3,9 +3,10 @@
 Each stage takes the documents that the one before it left, and its result is
 written before the next stage reads it.
 
-Rows that share a doc_id count as one document: the first three stages keep or
-drop them together.  Those stages drop rows without doc_id, and language
-identification drops texts without letters.  Other columns pass through.
+Rows that share a doc_id count as one document for the first two stages, which
+keep or drop them together and drop rows without doc_id.  Language identification
+drops texts without letters.  Of near copies and repeated rows, one row stays.
+Other columns pass through.
 """
 
 from __future__ import annotations
@@ -33,9 +34,19 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near copies."""
-    first = near_copies(docs).where("doc_id = class_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """One row of each group of near copies, repeated rows included: that with the smallest doc_id.
+
+    Rows count by their text, also those that share a doc_id or have none.  Texts without words all stay.
+    """
+    has_words = F.coalesce(F.col("text").rlike(r"[^ \t-\r]"), F.lit(False))
+    worded, text_hash = docs.where(has_words), F.xxhash64("text").alias("text_hash")
+    groups = near_copies(worded.select(text_hash.alias("doc_id"), "text")).select(F.col("doc_id").alias("text_hash"), "class_id")
+    owners = worded.groupBy(text_hash).agg(F.min("doc_id").alias("doc_id")).join(groups, "text_hash")
+    first = owners.groupBy("class_id").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")).alias("first"))
+    first = first.select(F.xxhash64("first.doc_id", "first.text_hash").alias("key"))
+    rows = worded.select(F.xxhash64("doc_id", text_hash).alias("key"), F.struct("*").alias("whole"))
+    rows = rows.join(first, "key", "left_semi").groupBy("key").agg(F.first("whole").alias("whole"))
+    return rows.select("whole.*").union(docs.where(~has_words))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

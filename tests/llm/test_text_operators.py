@@ -203,7 +203,7 @@ def test_stages_take_repeated_rows_and_nulls(spark, data_dir):
     odd += [(-3, None, None, None, None), (-4, "", "en", None, None), (None, rows[1][1], "en", "a", 1), (None,) * 5]
     docs = spark.createDataFrame(rows + odd, "doc_id bigint, text string, lang string, source string, n_chars bigint")
 
-    for _, stage in corpus_pipeline.STAGES[:3]:
+    for _, stage in corpus_pipeline.STAGES[:2]:
         left = Counter(tuple(row) for row in stage(spark, docs, root).collect())
         assert all(left[tuple(row)] in (0, n) for row, n in Counter(rows + odd).items()) and left.keys() <= set(rows + odd)
         assert all(row[0] is not None for row in left)
@@ -216,6 +216,18 @@ def test_stages_take_repeated_rows_and_nulls(spark, data_dir):
     assert {row["doc_id"]: row["count"] for row in packed.collect()} == Counter(row[0] for row in rows + odd)
 
 
+def test_one_full_text_of_repeated_rows_survives(spark):
+    import corpus_pipeline
+
+    # Made up for the test: a row three times, its text under another and no doc_id, one doc_id with two texts, and no words.
+    text, other, third = (" ".join(f"{name}{k}" for k in range(60)) for name in ("word", "other", "third"))
+    rows = [(5, text, 1)] * 3 + [(7, text, 2), (None, text, 3), (8, other, 4), (8, third, 5), (9, None, 6), (10, " ", 7), (11, " ", 8)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, n_chars bigint")
+    left = corpus_pipeline.stored(corpus_pipeline.keep_one_of_near_copies(spark, docs, ""), "stage")
+    left = corpus_pipeline.cut_repeated_passages(spark, left, "").select("doc_id", "text").collect()
+    assert Counter(map(tuple, left)) == Counter([(5, text), (8, other), (8, third), (9, None), (10, " "), (11, " ")])
+
+
 def digest(text):
     return hashlib.sha256(text.encode()).hexdigest()
 
