@@ -8,8 +8,6 @@ texts lean on their suffix, and suffixes on the whole table.
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -18,9 +16,10 @@ from hourbook.llm.storage import read_table, stored
 from hourbook.llm.words import joined, slices, text_buffers
 
 PAIRS = 1 << 16
+BLANKS = 32 * 256 + 32
 TEXT_WEIGHT = 0.2
 PRIOR_ROWS = 20.0
-LEAST_SHARE = 0.001
+LEAST_PAIRS = 1000
 LEAST_PROBABILITY = 0.5
 
 SMALL = np.arange(256)
@@ -56,17 +55,17 @@ def count_pairs(documents: DataFrame) -> DataFrame:
 
 
 def learn_languages(documents: DataFrame) -> dict[str, np.ndarray]:
-    """Log probabilities of the second letter of each pair, for every language with a fair share of the texts."""
-    sizes = documents.where("lang is not null").groupBy("lang").count()
-    total = sizes.agg(F.sum("count")).first()[0] or 0
-    known = sorted(r["lang"] for r in sizes.where(F.col("count") >= LEAST_SHARE * total).collect())
-    counts = {language: np.zeros(PAIRS) for language in known}
-    for row in count_pairs(documents.where(F.col("lang").isin(known))).collect():
-        counts[row["lang"]][row["pair"]] = row["n"]
+    """Log probabilities of the second letter of each pair, for every declared language with LEAST_PAIRS pairs of text.
+
+    Pairs of blanks don't count.  The amount is fixed, so a language stays known however large the table grows.
+    """
+    size = F.sum(F.when(F.col("pair") != BLANKS, F.col("n")))
+    found = count_pairs(documents).groupBy("lang").agg(size.alias("size"), F.collect_list(F.struct("pair", "n")).alias("pairs"))
     out = {}
-    for language, n in counts.items():
-        table = n.reshape(256, 256) + 0.01
-        out[language] = np.log(table / table.sum(1, keepdims=True)).ravel().astype(np.float32)
+    for row in sorted(found.where(F.col("size") >= LEAST_PAIRS).collect(), key=lambda r: r["lang"]):
+        pairs, n = np.array(row["pairs"]).T
+        table = np.bincount(pairs, n, PAIRS).reshape(256, 256) + 0.01
+        out[row["lang"]] = np.log(table / table.sum(1, keepdims=True)).ravel().astype(np.float32)
     return out
 
 
@@ -109,9 +108,10 @@ def identify(rows: DataFrame, key: str, languages: dict[str, np.ndarray]) -> Dat
     def shares(own: str, above: list[Column]) -> list[Column]:
         """Shares of a group's texts, as if PRIOR_ROWS more texts followed the level above."""
         n = [F.coalesce(F.col(f"{own}.n{k}"), F.lit(0.0)) for k in range(len(names))]
-        size = reduce(lambda a, b: a + b, n)
+        size = F.coalesce(F.col(f"{own}.size"), F.lit(0.0))
         return [(x + PRIOR_ROWS * p) / (size + PRIOR_ROWS) for x, p in zip(n, above)]
 
+    counts.append(F.count("*").cast("double").alias("size"))
     suffixes = judged.groupBy("suffix").agg(*counts).alias("by_suffix")
     hosts = judged.groupBy("host").agg(*counts).alias("by_host")
     declared = judged.groupBy("declared").agg(*counts).alias("by_declared")

@@ -163,6 +163,19 @@ def test_languages_follow_the_text_before_a_wrong_declaration(spark, data_dir):
     assert [(row["language"], row["accepted"]) for row in odd.collect()] == [(None, False)] * 2
 
 
+def made_up_texts(letters, count, words=80):
+    draw = random.Random(letters)
+    vocabulary = ["".join(draw.choices(letters, k=draw.randint(2, 8))) for _ in range(50)]
+    return [" ".join(draw.choices(vocabulary, k=words)) for _ in range(count)]
+
+
+def test_rare_languages_stay_known_in_large_tables(spark):
+    rows = [(text, "aa") for text in made_up_texts("abcdefg", 6000, 20)] + [(text, "zz") for text in made_up_texts("tuvwxyz", 5)]
+    documents = spark.createDataFrame([(i, *row, "site") for i, row in enumerate(rows)], "doc_id bigint, text string, lang string, source string")
+    found = languages.identify(languages.document_evidence(documents), "doc_id", languages.learn_languages(documents))
+    assert {(row["doc_id"], row["language"]) for row in found.where("doc_id >= 5999").collect()} == {(5999, "aa")} | {(6000 + k, "zz") for k in range(5)}
+
+
 def test_empty_tables(spark, definition, tmp_path):
     empty = table(spark, []).withColumn("lang", F.col("text")).withColumn("source", F.col("text"))
     labels = spark.createDataFrame([], "doc_id bigint, quality int")
