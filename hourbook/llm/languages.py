@@ -3,11 +3,14 @@
 The text itself is judged by how well the letter pairs of each language predict
 it.  Three more sources count as far as they have proved right: the language that
 the markup declares, the suffix of the address and the host.  Hosts with few
-texts lean on their suffix, and suffixes on the whole table.
+texts lean on their suffix, and suffixes on the whole table.  A text that no language
+fits, by how well its letter pairs are predicted at all, is not accepted.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -21,6 +24,11 @@ TEXT_WEIGHT = 0.2
 PRIOR_ROWS = 20.0
 LEAST_PAIRS = 1000
 LEAST_PROBABILITY = 0.5
+# How many spreads of a language's letter pairs a text's mean may lie below theirs, and how many more a single pair may.
+MOST_BELOW = 1.0
+MOST_BELOW_ALONE = 5.0
+EVIDENCE = "struct<seen:array<double>,fits:array<boolean>>"
+EVIDENCE_TYPE = pa.struct([("seen", pa.list_(pa.float64())), ("fits", pa.list_(pa.bool_()))])
 
 SMALL = np.arange(256)
 SMALL[ord("A") : ord("Z") + 1] += 32
@@ -29,6 +37,15 @@ SMALL[ord("Z") + 1 : ord("a")] = 32
 SMALL[ord("z") + 1 : 128] = 32
 
 
+@dataclass
+class Language:
+    """Log probabilities of the second letter of each pair, with their mean and spread over all texts of the language."""
+
+    logs: np.ndarray
+    mean: float
+    spread: float
+
+
 def letter_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of neighbouring bytes with letters made small and all else blank, and where each text's begin."""
     data, bounds = text_buffers(texts)
@@ -54,8 +71,8 @@ def count_pairs(documents: DataFrame) -> DataFrame:
     return rows.mapInArrow(count, "lang string, pair bigint, n bigint").groupBy("lang", "pair").agg(F.sum("n").alias("n"))
 
 
-def learn_languages(documents: DataFrame) -> dict[str, np.ndarray]:
-    """Log probabilities of the second letter of each pair, for every declared language with LEAST_PAIRS pairs of text.
+def learn_languages(documents: DataFrame) -> dict[str, Language]:
+    """What the letter pairs of every declared language with LEAST_PAIRS pairs of text are like.
 
     Pairs of blanks don't count.  The amount is fixed, so a language stays known however large the table grows.
     """
@@ -64,41 +81,54 @@ def learn_languages(documents: DataFrame) -> dict[str, np.ndarray]:
     out = {}
     for row in sorted(found.where(F.col("size") >= LEAST_PAIRS).collect(), key=lambda r: r["lang"]):
         pairs, n = np.array(row["pairs"]).T
-        table = np.bincount(pairs, n, PAIRS).reshape(256, 256) + 0.01
-        out[row["lang"]] = np.log(table / table.sum(1, keepdims=True)).ravel().astype(np.float32)
+        counts = np.bincount(pairs, n, PAIRS)
+        table = counts.reshape(256, 256) + 0.01
+        logs = np.log(table / table.sum(1, keepdims=True)).ravel()
+        counts[BLANKS] = 0
+        mean = np.average(logs, weights=counts)
+        out[row["lang"]] = Language(logs.astype(np.float32), mean, np.sqrt(np.average((logs - mean) ** 2, weights=counts)))
     return out
 
 
-def text_evidence(text: Column, languages: dict[str, np.ndarray]) -> Column:
-    """Log likelihood of each text under every language, relative to the best one; null without letters."""
-    tables = list(languages.values())
+def text_evidence(text: Column, languages: dict[str, Language]) -> Column:
+    """Log likelihood of each text under every language, relative to the best one, and which ones fit; null without letters."""
+    known = list(languages.values())
+    logs_of_blanks, means, spreads = np.array([(x.logs[BLANKS], x.mean, x.spread) for x in known]).T
 
     def judge(texts: pa.Array) -> pa.Array:
-        return joined([one(some) for some in slices(texts)], pa.list_(pa.float64()))
+        return joined([one(some) for some in slices(texts)], EVIDENCE_TYPE)
 
     def one(texts: pa.Array) -> pa.Array:
         pairs, bounds = letter_pairs(texts)
-        sums = [np.diff(np.append(0, np.cumsum(table[pairs], dtype=np.float64))[bounds]) for table in tables]
-        letters = np.diff(np.append(0, np.cumsum(pairs >> 8 != 32))[bounds])
-        rows = np.column_stack(sums)
+
+        def per_text(values: np.ndarray) -> np.ndarray:
+            return np.diff(np.append(0, np.cumsum(values, dtype=np.float64))[bounds])
+
+        rows = np.column_stack([per_text(x.logs[pairs]) for x in known])
+        letters, blanks = per_text(pairs >> 8 != 32), per_text(pairs == BLANKS)
+        count = np.maximum(np.diff(bounds) - blanks, 1)[:, None]
+        below = means - (rows - blanks[:, None] * logs_of_blanks) / count
+        fits = below <= spreads * (MOST_BELOW + MOST_BELOW_ALONE / np.sqrt(count))
         rows -= rows.max(1, keepdims=True)
-        return pa.array([row if n else None for row, n in zip(rows.tolist(), letters.tolist())], pa.list_(pa.float64()))
+        seen = [row if n else None for row, n in zip(rows.tolist(), letters.tolist())]
+        return pa.StructArray.from_arrays([pa.array(seen, pa.list_(pa.float64())), pa.array(fits.tolist(), pa.list_(pa.bool_()))], fields=list(EVIDENCE_TYPE))
 
-    return F.arrow_udf(judge, "array<double>")(text)
+    return F.arrow_udf(judge, EVIDENCE)(text)
 
 
-def identify(rows: DataFrame, key: str, languages: dict[str, np.ndarray]) -> DataFrame:
+def identify(rows: DataFrame, key: str, languages: dict[str, Language]) -> DataFrame:
     """The most probable language of each row: `key`, language, probability and accepted.
 
     `rows` has the key, text, declared, suffix and host; the last three may be
     null.  Texts without letters get no language and are not accepted; nor are
-    those whose best language stays under LEAST_PROBABILITY.  Repeated rows get
-    equal answers, and ties go to the first language by name.
+    those whose best language stays under LEAST_PROBABILITY or doesn't fit the
+    text, such as texts in unknown languages and random letters.  Repeated rows
+    get equal answers, and ties go to the first language by name.
     """
     names = list(languages)
     if not names:
         return rows.select(key, F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("probability"), F.lit(False).alias("accepted"))
-    rows = rows.select(key, "declared", "suffix", "host", text_evidence(F.col("text"), languages).alias("seen"))
+    rows = rows.select(key, "declared", "suffix", "host", text_evidence(F.col("text"), languages).alias("e")).select("*", "e.*").drop("e")
     rows = stored(rows.withColumn("top", F.array_position("seen", F.array_max("seen")) - 1), "evidence")
     judged = rows.where("seen is not null")
     counts = [F.count_if(F.col("top") == k).cast("double").alias(f"n{k}") for k in range(len(names))]
@@ -123,15 +153,17 @@ def identify(rows: DataFrame, key: str, languages: dict[str, np.ndarray]) -> Dat
     # What a declaration adds is how much likelier it makes a language than the table as a whole does.
     said = [p / q for p, q in zip(shares("by_declared", base), base)]
     logs = [TEXT_WEIGHT * F.col("r.seen")[k] + F.log(prior[k]) + F.log(said[k]) for k in range(len(names))]
-    fused = joined_rows.select(F.col(f"r.{key}").alias(key), F.array(*logs).alias("logs"))
+    fused = joined_rows.select(F.col(f"r.{key}").alias(key), F.array(*logs).alias("logs"), "r.fits")
     best = F.array_max("logs")
     weight = F.aggregate("logs", F.lit(0.0), lambda a, x: a + F.exp(x - F.array_max("logs")))
-    fused = fused.select(
+    place = F.array_position("logs", best).cast("int")
+    probability = F.coalesce(1 / weight, F.lit(0.0))
+    return fused.select(
         key,
-        F.when(best.isNotNull(), F.element_at(F.array(*map(F.lit, names)), F.array_position("logs", best).cast("int"))).alias("language"),
-        F.coalesce(1 / weight, F.lit(0.0)).alias("probability"),
+        F.when(best.isNotNull(), F.element_at(F.array(*map(F.lit, names)), place)).alias("language"),
+        probability.alias("probability"),
+        F.when(best.isNotNull(), (probability >= LEAST_PROBABILITY) & F.element_at("fits", place)).otherwise(False).alias("accepted"),
     )
-    return fused.withColumn("accepted", F.col("probability") >= LEAST_PROBABILITY)
 
 
 def document_evidence(documents: DataFrame) -> DataFrame:

@@ -176,6 +176,23 @@ def test_rare_languages_stay_known_in_large_tables(spark):
     assert {(row["doc_id"], row["language"]) for row in found.where("doc_id >= 5999").collect()} == {(5999, "aa")} | {(6000 + k, "zz") for k in range(5)}
 
 
+def test_texts_that_no_language_fits_are_not_accepted(spark, data_dir):
+    documents = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    learnt = languages.learn_languages(documents)
+    # Sentences of languages that no document declares, and random letters, made up for the test.
+    unknown = [
+        "Все люди рождаются свободными и равными в своем достоинстве и правах.",
+        "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw.",
+        "すべての人間は、生まれながらにして自由であり、かつ、尊厳と権利とについて平等である。",
+        *made_up_texts("abcdefghijklmnopqrstuvwxyz", 3),
+    ]
+    rows = spark.createDataFrame([(-k, text, "en", "src0") for k, text in enumerate(unknown, 1)], "doc_id bigint, text string, lang string, source string")
+    rows = documents.select(rows.columns).union(rows)
+    found = languages.identify(languages.document_evidence(rows), "doc_id", learnt)
+    assert found.where("doc_id < 0 and accepted").count() == 0
+    assert found.where("doc_id >= 0 and accepted").count() > 0.998 * documents.count()
+
+
 def test_empty_tables(spark, definition, tmp_path):
     empty = table(spark, []).withColumn("lang", F.col("text")).withColumn("source", F.col("text"))
     labels = spark.createDataFrame([], "doc_id bigint, quality int")
