@@ -22,8 +22,11 @@ from hourbook.llm.storage import read_table, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told."""
-    found = identify(document_evidence(docs), "doc_id", learn_languages(docs))
+    """Documents whose language can be told; all texts with letters if no declared language could be learned."""
+    languages = learn_languages(docs)
+    if not languages:
+        return docs.where(F.col("text").rlike(r"[a-zA-Z\x{80}-\x{10ffff}]"))
+    found = identify(document_evidence(docs), "doc_id", languages)
     return docs.join(found.where("accepted").select("doc_id"), "doc_id", "left_semi")
 
 

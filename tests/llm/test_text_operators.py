@@ -246,6 +246,14 @@ def test_stages_take_repeated_rows_and_nulls(spark, data_dir):
     assert {row["doc_id"]: row["count"] for row in packed.collect()} == Counter(row[0] for row in rows + odd)
 
 
+def test_texts_stay_where_no_language_is_declared(spark):
+    import corpus_pipeline
+
+    texts = ["a text", "été", "日本語", "12 34 !", "", None]
+    docs = spark.createDataFrame([(i, text, None, "a") for i, text in enumerate(texts)], "doc_id bigint, text string, lang string, source string")
+    assert {row["text"] for row in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == set(texts[:3])
+
+
 def test_one_full_text_of_repeated_rows_survives(spark):
     import corpus_pipeline
 
