@@ -129,21 +129,16 @@ def compare_block(table: pa.Table, similarity: float) -> pa.Table:
     return pa.table({"id": np.concatenate(out_ids), "root": np.concatenate(out_roots), "links": np.concatenate(out_links)})
 
 
-def near_copies(
-    documents: DataFrame, width: int = WIDTH, similarity: float = SIMILARITY, recall: float = RECALL, unique_ids: bool = False
-) -> DataFrame:
+def near_copies(documents: DataFrame, width: int = WIDTH, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
     """Group documents that are near copies of each other.
 
     Returns doc_id, class_id (the smallest doc_id of its group) and n_links (how
     many other documents have a similarity of at least `similarity` with it).
     Documents without words stand alone.  Rows with a null doc_id are left out
-    and those that repeat one count once, with their smallest text.  Tables
-    that have each doc_id once skip that step with `unique_ids`.  Other columns
-    are not read.
+    and those that repeat one count once, with their smallest text.  Other
+    columns are not read.
     """
-    documents = documents.where("doc_id is not null").select("doc_id", "text")
-    if not unique_ids:
-        documents = documents.groupBy("doc_id").agg(F.min("text").alias("text"))
+    documents = documents.where("doc_id is not null").groupBy("doc_id").agg(F.min("text").alias("text"))
     bands, rows = band_plan(similarity, recall, MAX_HASHES)
 
     def sign(texts: pa.Array) -> pa.Array:
@@ -196,4 +191,4 @@ SIGNATURE_TYPE = pa.struct([("words", pa.int64()), ("bands", pa.list_(pa.int64()
 
 def near_copy_classes(spark: SparkSession, root: str) -> DataFrame:
     """For every document, its class of near copies and how many documents it is linked to."""
-    return near_copies(read_table(spark, root, "documents"), unique_ids=True)
+    return near_copies(read_table(spark, root, "documents"))

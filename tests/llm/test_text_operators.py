@@ -105,6 +105,13 @@ def test_links_and_classes_equal_brute_force(spark, texts):
         assert rows[i]["class_id"] == min(group)
 
 
+def test_repeated_rows_are_no_copies_of_themselves(spark, scratch):
+    # Made up for the test: one document three times, and one doc_id with two texts.
+    texts = [(1, "a b c d e f g")] * 3 + [(2, "h i j k l m n"), (2, "o p q r s t u"), (3, "h i j k l m n")]
+    spark.createDataFrame(texts, "doc_id bigint, text string").write.parquet(f"{scratch}/documents.parquet")
+    assert sorted(map(tuple, near_copies.near_copy_classes(spark, scratch).collect())) == [(1, 1, 0), (2, 2, 1), (3, 2, 1)]
+
+
 def test_large_groups_are_compared_block_by_block(spark, monkeypatch, texts):
     whole = near_copies.near_copies(table(spark, texts)).collect()
     monkeypatch.setattr(near_copies, "PER_BLOCK", 4)
