@@ -3,15 +3,14 @@
 Each stage takes the documents that the one before it left, and its result is
 written before the next stage reads it.
 
-Rows that share a doc_id count as one document for the first two stages, which
-keep or drop them together and drop rows without doc_id.  Language identification
-drops texts without letters.  Of near copies and repeated rows, one row stays.
-Other columns pass through.
+Every row is judged by itself, also those that share a doc_id or have none.
+Language identification drops texts without letters.  Of near copies and repeated
+rows, one row stays.  Other columns pass through.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from hourbook.llm.languages import document_evidence, identify, learn_languages
 from hourbook.llm.near_copies import near_copies
@@ -21,19 +20,29 @@ from hourbook.llm.quality import THRESHOLD, score_quality
 from hourbook.llm.storage import read_table, stored
 
 
+def row_key() -> Column:
+    """A key that every row has; rows with equal doc_id and text share it."""
+    return F.xxhash64("doc_id", F.xxhash64("text"))
+
+
+def rows_of(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of `docs` whose key is among `keys`, as key and whole row."""
+    return docs.select(row_key().alias("key"), F.struct("*").alias("whole")).join(keys, "key", "left_semi")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language can be told; all texts with letters if no declared language could be learned."""
     languages = learn_languages(docs)
     if not languages:
         return docs.where(F.col("text").rlike(r"[a-zA-Z\x{80}-\x{10ffff}]"))
-    found = identify(document_evidence(docs), "doc_id", languages)
-    return docs.join(found.where("accepted").select("doc_id"), "doc_id", "left_semi")
+    found = identify(document_evidence(docs).withColumn("key", row_key()), "key", languages)
+    return rows_of(docs, found.where("accepted").select("key")).select("whole.*")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a classifier trained on the labelled ones finds good enough."""
-    scored = score_quality(docs, read_table(spark, sf_dir, "labels"))
-    return docs.join(scored.where(F.col("score") >= THRESHOLD).select("doc_id"), "doc_id", "left_semi")
+    scored = score_quality(docs.withColumn("key", row_key()), read_table(spark, sf_dir, "labels"), also=("key",))
+    return rows_of(docs, scored.where(F.col("score") >= THRESHOLD).select("key")).select("whole.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,8 +56,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     owners = worded.groupBy(text_hash).agg(F.min("doc_id").alias("doc_id")).join(groups, "text_hash")
     first = owners.groupBy("class_id").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")).alias("first"))
     first = first.select(F.xxhash64("first.doc_id", "first.text_hash").alias("key"))
-    rows = worded.select(F.xxhash64("doc_id", text_hash).alias("key"), F.struct("*").alias("whole"))
-    rows = rows.join(first, "key", "left_semi").groupBy("key").agg(F.first("whole").alias("whole"))
+    rows = rows_of(worded, first).groupBy("key").agg(F.first("whole").alias("whole"))
     return rows.select("whole.*").union(docs.where(~has_words))
 
 

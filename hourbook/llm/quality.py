@@ -98,29 +98,29 @@ def fit_classes(labelled: DataFrame, shrinkage: float) -> dict[int, Density]:
     return out
 
 
-def score_quality(documents: DataFrame, labels: DataFrame, shrinkage: float = SHRINKAGE) -> DataFrame:
+def score_quality(documents: DataFrame, labels: DataFrame, shrinkage: float = SHRINKAGE, also: tuple[str, ...] = ()) -> DataFrame:
     """Score every text: doc_id, held_out and score, the probability of label 1.
 
     `labels` has doc_id and quality.  Documents whose checksum of doc_id is
     divisible by FOLDS are held out: their labels teach nothing.  Scores rest on
     the text alone; null texts count as empty.  With labels of one kind only,
     every score is that label; without any, 0.5.  Repeated rows are scored alike.
-    Other columns are not read.
+    Columns named in `also` are passed on; others are not read.
     """
     held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
-    described = documents.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), statistics(F.col("text")).alias("stats"))
+    described = documents.select(*also, "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), statistics(F.col("text")).alias("stats"))
     described = stored(described, "statistics")
     known = labels.select("doc_id", F.col("quality").alias("label"))
     classes = fit_classes(described.where("not held_out").join(known, "doc_id"), shrinkage)
     if len(classes) < 2:
-        return described.select("doc_id", "held_out", F.lit(float(next(iter(classes), 0.5))).alias("score"))
+        return described.select(*also, "doc_id", "held_out", F.lit(float(next(iter(classes), 0.5))).alias("score"))
 
     def score(stats: pa.Array) -> pa.Array:
         rows = stats.flatten().to_numpy().reshape(-1, FEATURES)
         margin = classes[1].log(rows) - classes[0].log(rows)
         return pa.array(1 / (1 + np.exp(-np.clip(margin, -50, 50))))
 
-    return described.select("doc_id", "held_out", F.arrow_udf(score, "double")("stats").alias("score"))
+    return described.select(*also, "doc_id", "held_out", F.arrow_udf(score, "double")("stats").alias("score"))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

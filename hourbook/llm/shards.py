@@ -48,35 +48,38 @@ def permute(numbers: np.ndarray, count: int, key: int) -> np.ndarray:
 def cut_sequences(documents: DataFrame, definition: str, length: int, end_id: int) -> DataFrame:
     """Token ids of documents, one after the other within a task, in rows of `length`; the last is filled with `end_id`."""
 
-    def row(number: int, ids: np.ndarray, owners: np.ndarray) -> pa.RecordBatch:
+    def row(number: int, ids: np.ndarray, owners: np.ndarray, named: np.ndarray) -> pa.RecordBatch:
         full = np.full(length, end_id, TOKEN)
         full[: len(ids)] = ids
         data = pa.compress(full.tobytes(), "zstd", asbytes=True)
-        values = [TaskContext.get().partitionId(), number, np.unique(owners).tolist(), len(ids), data]
+        doc_ids = np.unique(owners[named]).tolist() + [None] * (not named.all())
+        values = [TaskContext.get().partitionId(), number, doc_ids, len(ids), data]
         kinds = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.int32(), pa.binary()]
         return pa.record_batch([pa.array([v], k) for v, k in zip(values, kinds)], ["part", "number", "doc_ids", "n_tokens", "tokens"])
 
     def cut(batches):
-        ids, owners, number = np.zeros(0, TOKEN), np.zeros(0, np.int64), 0
+        ids, owners, named, number = np.zeros(0, TOKEN), np.zeros(0, np.int64), np.zeros(0, bool), 0
         for batch in batches:
-            keys = batch["doc_id"].to_numpy(zero_copy_only=False)
+            keys, valid = (x.to_numpy(zero_copy_only=False) for x in (batch["doc_id"].fill_null(0), batch["doc_id"].is_valid()))
             done = 0
             for texts in slices(batch["text"]):
                 lists = codec(definition).encode(texts)
                 bounds = lists.offsets.to_numpy()
                 ended = np.insert(lists.values.to_numpy(), bounds[1:], end_id)
                 ids = np.concatenate((ids, ended.astype(TOKEN)))
-                owners = np.concatenate((owners, np.repeat(keys[done : done + len(texts)], np.diff(bounds) + 1)))
+                sizes = np.diff(bounds) + 1
+                owners = np.concatenate((owners, np.repeat(keys[done : done + len(texts)], sizes)))
+                named = np.concatenate((named, np.repeat(valid[done : done + len(texts)], sizes)))
                 done += len(texts)
                 full = len(ids) // length
                 for k in range(full):
-                    yield row(number + k, ids[k * length : (k + 1) * length], owners[k * length : (k + 1) * length])
+                    yield row(number + k, *(x[k * length : (k + 1) * length] for x in (ids, owners, named)))
                 number += full
-                ids, owners = ids[full * length :], owners[full * length :]
+                ids, owners, named = (x[full * length :] for x in (ids, owners, named))
         if len(ids):
-            yield row(number, ids, owners)
+            yield row(number, ids, owners, named)
 
-    return documents.where("doc_id is not null").select("doc_id", "text").mapInArrow(cut, SEQUENCES)
+    return documents.select("doc_id", "text").mapInArrow(cut, SEQUENCES)
 
 
 def shard_path(folder: str, shard: int) -> tuple[pa.fs.FileSystem, str]:
@@ -91,9 +94,9 @@ def write_shards(
 
     Returns slot, shard, byte_offset, n_tokens (without filling), tokens_crc32 and
     doc_ids.  Ids are unsigned little-endian 16-bit numbers.  Every document ends
-    with `end_id`; null and empty texts consist of it.  Rows without doc_id are
-    left out, repeated ones written as often as they occur.  An empty table
-    writes nothing.  A task that runs again writes the same bytes.
+    with `end_id`; null and empty texts consist of it.  Rows without doc_id
+    put a null into doc_ids, repeated ones are written as often as they occur.
+    An empty table writes nothing.  A task that runs again writes the same bytes.
     """
     sequences = stored(cut_sequences(documents, definition, length, end_id), "sequences")
     # As many rows as tasks have read documents.

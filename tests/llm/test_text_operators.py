@@ -147,6 +147,14 @@ def test_shards_hold_every_sequence_once_in_a_keyed_order(spark, texts, definiti
     assert os.listdir(tmp_path / "1") and (tmp_path / "1" / "tokens-00000000.bin").read_bytes() != (tmp_path / "2" / "tokens-00000000.bin").read_bytes()
 
 
+def test_shards_hold_texts_without_doc_id(spark, definition, tmp_path):
+    rows = spark.createDataFrame([(None, "some text"), (0, "more text")], "doc_id bigint, text string").coalesce(1)
+    (row,) = shards.write_shards(rows, definition, str(tmp_path)).collect()
+    (ids,) = shards.read_sequences(str(tmp_path), 0, 1)
+    expected = [t for text in ("some text", "more text") for t in [*Tokenizer.from_str(definition).encode(text).ids, 1]]
+    assert (row["doc_ids"], ids[: row["n_tokens"]].tolist()) == ([0, None], expected)
+
+
 def test_quality_of_held_out_documents(spark, data_dir):
     root = os.path.join(data_dir, "sf0.1")
     labels = spark.read.parquet(f"{root}/labels.parquet")
@@ -243,7 +251,7 @@ def test_stages_take_repeated_rows_and_nulls(spark, data_dir):
     for _, stage in corpus_pipeline.STAGES[:2]:
         left = Counter(tuple(row) for row in stage(spark, docs, root).collect())
         assert all(left[tuple(row)] in (0, n) for row, n in Counter(rows + odd).items()) and left.keys() <= set(rows + odd)
-        assert all(row[0] is not None for row in left)
+        assert left[(None, rows[1][1], "en", "a", 1)] == 1
     cut = Counter(tuple(row) for row in corpus_pipeline.cut_repeated_passages(spark, docs, root).collect())
     assert sum(cut.values()) == docs.count()
     assert cut[(-1, "", "en", "a", 0)] == 3
