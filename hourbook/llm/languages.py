@@ -185,7 +185,7 @@ def page_evidence(pages: DataFrame) -> DataFrame:
         "page_id",
         F.regexp_replace("html", hidden, " ").alias("text"),
         F.nullif(F.lower(F.regexp_extract("html", r"(?i)<html[^>]*\slang=[\"']?([a-zA-Z]{2,3})", 1)), F.lit("")).alias("declared"),
-        F.nullif(F.regexp_extract(host, r"([^.]+\.[^.]+)$", 1), F.lit("")).alias("suffix"),
+        F.nullif(F.regexp_extract(host, r"\.([^.\d][^.]*)\.?$", 1), F.lit("")).alias("suffix"),
         F.nullif(host, F.lit("")).alias("host"),
     )
 

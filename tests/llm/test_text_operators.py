@@ -208,6 +208,12 @@ def test_texts_that_no_language_fits_are_not_accepted(spark, data_dir):
     assert found.where("doc_id >= 0 and accepted").count() > 0.998 * documents.count()
 
 
+def test_suffix_of_an_address_is_its_last_label(spark):
+    urls = ["https://www.foo.de/a.html", "http://Bar.DE:80", "https://a.example.com?x=b.fr", "http://10.0.0.1/", "http://localhost/", None]
+    pages = spark.createDataFrame([(i, url, "") for i, url in enumerate(urls)], "page_id bigint, url string, html string")
+    assert [row["suffix"] for row in languages.page_evidence(pages).orderBy("page_id").collect()] == ["de", "de", "com", None, None, None]
+
+
 def test_empty_tables(spark, definition, tmp_path):
     empty = table(spark, []).withColumn("lang", F.col("text")).withColumn("source", F.col("text"))
     labels = spark.createDataFrame([], "doc_id bigint, quality int")
