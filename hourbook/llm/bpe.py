@@ -21,12 +21,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from tokenizers import Tokenizer
 
 from hourbook.llm.storage import read_table, tokenizer_file
-from hourbook.llm.words import WORDS_PER_STEP, distinct, gather_runs, joined, slices, split_words, text_buffers
+from hourbook.llm.words import BYTES_PER_RUN, WORDS_PER_STEP, distinct, gather_runs, joined, slices, split_words, text_buffers
 
 DEAD = -2
 TEXTS_PER_STEP = 256
-# Words with characters that need more than small letters: other scripts, combining marks, rare white space.
-UNUSUAL = re.compile("[^ ]*[^\0-\x84\x86-\x9f\xa1-\u024f][^ ]*")
+# Characters that need more than small letters: other scripts, combining marks, rare white space.
+UNUSUAL = re.compile("[^\0-\x84\x86-\x9f\xa1-\u024f]")
 
 
 class PairMerger:
@@ -130,7 +130,8 @@ class BpeCodec:
         model = settings["model"]
         if model["type"] != "BPE" or settings["decoder"] or not model["end_of_word_suffix"]:
             raise ValueError("expected a BPE file with word ends and no decoder step")
-        self.normalizer = Tokenizer.from_str(definition).normalizer
+        library = Tokenizer.from_str(definition)
+        self.normalizer, self.pre_tokenizer = library.normalizer, library.pre_tokenizer
         pattern = settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         # Normalised texts hold no white space but blanks.
         self.splitter = regex.compile(pattern.replace(r"\s", " "))
@@ -163,18 +164,30 @@ class BpeCodec:
             out[i] = np.concatenate(parts)
         return np.concatenate(out), np.array([len(x) for x in out])
 
-    def normalized(self, text: str) -> str:
-        """The file's normalisation; for most Latin words it only makes letters small."""
-        return UNUSUAL.sub(lambda word: self.normalizer.normalize_str(word[0]), text).lower()
-
     def split_units(self, words: list[str]) -> tuple[pa.Array, np.ndarray]:
-        """The units that merges stay within, and how many each word has."""
+        """The units that merges stay within, and how many each word has.
+
+        Words with unusual characters go through the library itself, whose Unicode tables differ from those of `regex`.
+        """
         text = "".join(words)
         mark = next(c for c in map(chr, [*range(1, 9), *range(0xE000, 0x110000)]) if c not in text)
-        units = pa.array(self.splitter.findall(self.normalized(f" {mark} ".join(words))), pa.string())
+        unusual = [i for i, word in enumerate(words) if UNUSUAL.search(word)] if UNUSUAL.search(text) else []
+        others = words.copy() if unusual else words
+        for i in unusual:
+            others[i] = ""
+        units = pa.array(self.splitter.findall(f" {mark} ".join(others).lower()), pa.string())
         marked = pc.equal(units, mark).to_numpy(zero_copy_only=False)
         counts = np.diff(np.concatenate(([-1], np.flatnonzero(marked), [len(units)]))) - 1
-        return units.filter(pa.array(~marked)), counts
+        units = units.filter(pa.array(~marked))
+        if not unusual:
+            return units, counts
+        starts, more = np.cumsum(counts) - counts, []
+        for i in unusual:
+            word = self.normalizer.normalize_str(words[i])
+            found = [word[a:b] for _, (a, b) in self.pre_tokenizer.pre_tokenize_str(word)]
+            starts[i], counts[i] = len(units) + len(more), len(found)
+            more += found
+        return pa.concat_arrays([units, pa.array(more, pa.string())]).take(pa.array(gather_runs(starts, counts))), counts
 
     def symbols(self, units: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """First symbols of units, one for each byte, and where each unit starts."""
@@ -229,11 +242,21 @@ def encode_texts(text: Column, definition: str) -> Column:
     """
 
     def encode(texts: pa.Array) -> pa.Array:
-        return joined([codec(definition).encode(some) for some in slices(texts)], pa.list_(pa.int32()))
+        return joined([codec(definition).encode(some) for some in slices(texts, BYTES_PER_RUN)], pa.list_(pa.int32()))
 
     return F.arrow_udf(encode, "array<int>")(text)
 
 
+def encode_and_decode(text: Column, definition: str) -> Column:
+    """Token ids of whole texts and the texts that these decode to, as a struct of `ids` and `decoded`."""
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = joined([codec(definition).encode(some) for some in slices(texts, BYTES_PER_RUN)], pa.list_(pa.int32()))
+        return pa.StructArray.from_arrays([ids, codec(definition).decode(ids)], ["ids", "decoded"])
+
+    return F.arrow_udf(both, "struct<ids:array<int>,decoded:string>")(text)
+
+
 def decode_ids(ids: Column, definition: str) -> Column:
     """The text that lists of token ids stand for; empty and null lists give an empty text."""
     return F.arrow_udf(lambda lists: codec(definition).decode(lists), "string")(ids)
@@ -242,10 +265,10 @@ def decode_ids(ids: Column, definition: str) -> Column:
 def encoding_digests(spark: SparkSession, root: str) -> DataFrame:
     """Token count of every document and digests of its token ids and of the text that they decode to."""
     definition = read_definition(tokenizer_file("word_bpe_49k.json"))
-    encoded = read_table(spark, root, "documents").select("doc_id", encode_texts(F.col("text"), definition).alias("ids"))
+    encoded = read_table(spark, root, "documents").select("doc_id", encode_and_decode(F.col("text"), definition).alias("e"))
     return encoded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
-        F.sha2(decode_ids(F.col("ids"), definition), 256).alias("decoded_sha256"),
+        F.size("e.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("e.ids", " "), 256).alias("ids_sha256"),
+        F.sha2("e.decoded", 256).alias("decoded_sha256"),
     )

@@ -30,7 +30,7 @@ MOST_BELOW_ALONE = 5.0
 EVIDENCE = "struct<seen:array<double>,fits:array<boolean>>"
 EVIDENCE_TYPE = pa.struct([("seen", pa.list_(pa.float64())), ("fits", pa.list_(pa.bool_()))])
 
-SMALL = np.arange(256)
+SMALL = np.arange(256, dtype=np.uint16)
 SMALL[ord("A") : ord("Z") + 1] += 32
 SMALL[: ord("A")] = 32
 SMALL[ord("Z") + 1 : ord("a")] = 32
@@ -50,7 +50,8 @@ def letter_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of neighbouring bytes with letters made small and all else blank, and where each text's begin."""
     data, bounds = text_buffers(texts)
     small = SMALL[data]
-    following = np.append(small[1:], 32)
+    following = np.full_like(small, 32)
+    following[:-1] = small[1:]
     following[bounds[1:][np.diff(bounds) > 0] - 1] = 32
     return small * 256 + following, bounds
 
@@ -122,8 +123,11 @@ def identify(rows: DataFrame, key: str, languages: dict[str, Language]) -> DataF
     `rows` has the key, text, declared, suffix and host; the last three may be
     null.  Texts without letters get no language and are not accepted; nor are
     those whose best language stays under LEAST_PROBABILITY or doesn't fit the
-    text, such as texts in unknown languages and random letters.  Repeated rows
-    get equal answers, and ties go to the first language by name.
+    text, such as texts in unknown languages and random letters.  But where a text
+    declares a language that had too little text to be learned, and no learned one
+    fits, nothing speaks against the declaration: it stands, and the text is
+    accepted.  Repeated rows get equal answers, and ties go to the first language
+    by name.
     """
     names = list(languages)
     if not names:
@@ -153,16 +157,18 @@ def identify(rows: DataFrame, key: str, languages: dict[str, Language]) -> DataF
     # What a declaration adds is how much likelier it makes a language than the table as a whole does.
     said = [p / q for p, q in zip(shares("by_declared", base), base)]
     logs = [TEXT_WEIGHT * F.col("r.seen")[k] + F.log(prior[k]) + F.log(said[k]) for k in range(len(names))]
-    fused = joined_rows.select(F.col(f"r.{key}").alias(key), F.array(*logs).alias("logs"), "r.fits")
+    fused = joined_rows.select(F.col(f"r.{key}").alias(key), F.array(*logs).alias("logs"), "r.fits", F.col("r.declared").alias("said"))
     best = F.array_max("logs")
     weight = F.aggregate("logs", F.lit(0.0), lambda a, x: a + F.exp(x - F.array_max("logs")))
     place = F.array_position("logs", best).cast("int")
     probability = F.coalesce(1 / weight, F.lit(0.0))
+    told = (probability >= LEAST_PROBABILITY) & F.element_at("fits", place)
+    rare = ~told & F.col("said").isNotNull() & ~F.col("said").isin(names)
     return fused.select(
         key,
-        F.when(best.isNotNull(), F.element_at(F.array(*map(F.lit, names)), place)).alias("language"),
+        F.when(best.isNotNull(), F.when(rare, F.col("said")).otherwise(F.element_at(F.array(*map(F.lit, names)), place))).alias("language"),
         probability.alias("probability"),
-        F.when(best.isNotNull(), (probability >= LEAST_PROBABILITY) & F.element_at("fits", place)).otherwise(False).alias("accepted"),
+        F.when(best.isNotNull(), told | rare).otherwise(False).alias("accepted"),
     )
 
 

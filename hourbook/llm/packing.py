@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from hourbook.llm.bpe import codec, read_definition
 from hourbook.llm.storage import read_table, stored, tokenizer_file
-from hourbook.llm.words import joined, slices
+from hourbook.llm.words import BYTES_PER_RUN, joined, slices
 
 CAPACITY = 4096
 END_ID = 1
@@ -36,7 +36,7 @@ def token_pieces(documents: DataFrame, definition: str, capacity: int = CAPACITY
     """
 
     def cut(texts: pa.Array) -> pa.Array:
-        return joined([pieces_of(codec(definition).encode(some), capacity, end_id) for some in slices(texts)], PIECE_TYPE)
+        return joined([pieces_of(codec(definition).encode(some), capacity, end_id) for some in slices(texts, BYTES_PER_RUN)], PIECE_TYPE)
 
     pieces = documents.select("doc_id", F.explode(F.arrow_udf(cut, PIECES)("text")).alias("p"))
     return pieces.select("doc_id", "p.*")

@@ -23,7 +23,7 @@ FOLDS = 5
 FEATURES = 10
 
 CAPITAL, DIGIT, MARK, STOP, LINE, OTHER = range(6)
-KIND = np.full(256, OTHER)
+KIND = np.full(256, OTHER, np.uint8)
 KIND[list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ")] = CAPITAL
 KIND[list(b"0123456789")] = DIGIT
 KIND[list(b"!#$%&*+/<=>@[]^_`{|}~\\")] = MARK
@@ -98,29 +98,41 @@ def fit_classes(labelled: DataFrame, shrinkage: float) -> dict[int, Density]:
     return out
 
 
-def score_quality(documents: DataFrame, labels: DataFrame, shrinkage: float = SHRINKAGE, also: tuple[str, ...] = ()) -> DataFrame:
-    """Score every text: doc_id, held_out and score, the probability of label 1.
-
-    `labels` has doc_id and quality.  Documents whose checksum of doc_id is
-    divisible by FOLDS are held out: their labels teach nothing.  Scores rest on
-    the text alone; null texts count as empty.  With labels of one kind only,
-    every score is that label; without any, 0.5.  Repeated rows are scored alike.
-    Columns named in `also` are passed on; others are not read.
-    """
+def described(documents: DataFrame) -> DataFrame:
+    """doc_id, held_out and the statistics of every text."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
-    described = documents.select(*also, "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), statistics(F.col("text")).alias("stats"))
-    described = stored(described, "statistics")
+    return documents.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), statistics(F.col("text")).alias("stats"))
+
+
+def learn_quality(rows: DataFrame, labels: DataFrame, shrinkage: float = SHRINKAGE) -> dict[int, Density]:
+    """Densities of both labels, learned from described documents that are not held out."""
     known = labels.select("doc_id", F.col("quality").alias("label"))
-    classes = fit_classes(described.where("not held_out").join(known, "doc_id"), shrinkage)
+    return fit_classes(rows.where("not held_out").join(known, "doc_id"), shrinkage)
+
+
+def quality_score(stats: Column, classes: dict[int, Density]) -> Column:
+    """Probability of label 1.  With labels of one kind only it is that label; without any, 0.5."""
     if len(classes) < 2:
-        return described.select(*also, "doc_id", "held_out", F.lit(float(next(iter(classes), 0.5))).alias("score"))
+        return F.lit(float(next(iter(classes), 0.5)))
 
     def score(stats: pa.Array) -> pa.Array:
         rows = stats.flatten().to_numpy().reshape(-1, FEATURES)
         margin = classes[1].log(rows) - classes[0].log(rows)
         return pa.array(1 / (1 + np.exp(-np.clip(margin, -50, 50))))
 
-    return described.select(*also, "doc_id", "held_out", F.arrow_udf(score, "double")("stats").alias("score"))
+    return F.arrow_udf(score, "double")(stats)
+
+
+def score_quality(documents: DataFrame, labels: DataFrame, shrinkage: float = SHRINKAGE) -> DataFrame:
+    """Score every text: doc_id, held_out and score, the probability of label 1.
+
+    `labels` has doc_id and quality.  Documents whose checksum of doc_id is
+    divisible by FOLDS are held out: their labels teach nothing.  Scores rest on
+    the text alone; null texts count as empty.  Repeated rows are scored alike.
+    Other columns are not read.
+    """
+    rows = stored(described(documents), "statistics")
+    return rows.select("doc_id", "held_out", quality_score(F.col("stats"), learn_quality(rows, labels, shrinkage)).alias("score"))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

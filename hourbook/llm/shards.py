@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from hourbook.llm.bpe import codec, read_definition
 from hourbook.llm.storage import read_table, stored, tokenizer_file
-from hourbook.llm.words import mix, slices
+from hourbook.llm.words import BYTES_PER_RUN, mix, slices
 from hourbook.session import fresh_folder
 
 LENGTH = 4096
@@ -62,7 +62,7 @@ def cut_sequences(documents: DataFrame, definition: str, length: int, end_id: in
         for batch in batches:
             keys, valid = (x.to_numpy(zero_copy_only=False) for x in (batch["doc_id"].fill_null(0), batch["doc_id"].is_valid()))
             done = 0
-            for texts in slices(batch["text"]):
+            for texts in slices(batch["text"], BYTES_PER_RUN):
                 lists = codec(definition).encode(texts)
                 bounds = lists.offsets.to_numpy()
                 ended = np.insert(lists.values.to_numpy(), bounds[1:], end_id)
@@ -97,7 +97,10 @@ def write_shards(
     with `end_id`; null and empty texts consist of it.  Rows without doc_id
     put a null into doc_ids, repeated ones are written as often as they occur.
     An empty table writes nothing.  A task that runs again writes the same bytes.
+    A vocabulary whose ids need more than 16 bits is an error.
     """
+    if len(codec(definition).token_starts) > 1 << 8 * TOKEN.itemsize:
+        raise ValueError("this vocabulary has ids above 65535")
     sequences = stored(cut_sequences(documents, definition, length, end_id), "sequences")
     # As many rows as tasks have read documents.
     sizes = {r["part"]: r["count"] for r in sequences.groupBy("part").count().collect()}

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from sentencepiece import SentencePieceProcessor
 
 from hourbook.llm.storage import read_table, tokenizer_file
-from hourbook.llm.words import joined, slices, split_words
+from hourbook.llm.words import BYTES_PER_RUN, joined, slices, split_words
 
 BLANK = "▁"
 UNKNOWN_PENALTY = 10.0
@@ -83,7 +83,7 @@ def count_tokens(text: Column, model: bytes) -> Column:
     """
 
     def count(texts: pa.Array) -> pa.Array:
-        return joined([counter(model).count_texts(some) for some in slices(texts)], pa.int64())
+        return joined([counter(model).count_texts(some) for some in slices(texts, BYTES_PER_RUN)], pa.int64())
 
     return F.arrow_udf(count, "bigint")(text)
 

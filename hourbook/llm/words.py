@@ -16,6 +16,8 @@ import pyarrow as pa
 SPACES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 BASE = np.uint64(0x9E3779B97F4A7C15)
 WORDS_PER_STEP = 1 << 18
+# Tokenizers encode distinct words once for each run of texts, so longer runs save them work.
+BYTES_PER_RUN = 12_000_000
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -122,8 +124,11 @@ def gather_runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(int(lengths.sum())) + np.repeat(starts - offsets, lengths)
 
 
-def slices(texts: pa.Array, max_bytes: int = 12_000_000):
-    """The column in runs of whole texts of about `max_bytes` each, so that temporary arrays stay small."""
+def slices(texts: pa.Array, max_bytes: int = 2_000_000):
+    """The column in runs of whole texts of about `max_bytes` each.
+
+    Temporary arrays take many bytes for each one of text, so small runs keep a task's memory low.
+    """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     ends = text_buffers(texts)[1][1:]

@@ -52,6 +52,17 @@ def test_ids_and_decoded_texts_equal_the_library(spark, texts, definition):
         assert row["back"] == library.decode(expected, skip_special_tokens=False)
 
 
+def test_every_character_is_split_as_the_library_does(definition):
+    library = Tokenizer.from_str(definition)
+    characters = [chr(c) for c in range(1, 0x110000) if not 0xD800 <= c < 0xE000]
+    # Some characters in each text, between letters and digits; made up for the test.
+    texts = ["".join(f"a{c}b1{c} " for c in characters[k : k + 64]) for k in range(0, len(characters), 64)]
+    some = [text for k, text in enumerate(texts) if k < 1100 or k % 40 == 0]
+    expected = [x.ids for x in library.encode_batch(some, add_special_tokens=False)]
+    wrong = [k for k, ids in enumerate(bpe.codec(definition).encode(pa.array(some)).to_pylist()) if ids != expected[k]]
+    assert not wrong
+
+
 def test_pieces_fill_sequences_without_gaps(spark, texts, definition):
     pieces = packing.token_pieces(table(spark, texts), definition, capacity=256)
     rows = packing.pack(pieces.select("doc_id", "piece", "start", "length"), 256).collect()
@@ -275,6 +286,22 @@ def test_texts_stay_where_no_language_is_declared(spark):
     assert {row["text"] for row in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == set(texts[:3])
 
 
+def test_texts_in_a_language_with_little_text_stay(spark, data_dir):
+    import corpus_pipeline
+
+    # Sentences in a language that nothing else declares.
+    texts = [
+        "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw.",
+        "Każdy człowiek ma prawo do życia, wolności i bezpieczeństwa swej osoby.",
+        "Nikt nie może być arbitralnie zatrzymany lub wygnany z kraju.",
+    ]
+    plain = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
+    rows = plain.union(spark.createDataFrame([(-k, text, "pl", "src0", len(text)) for k, text in enumerate(texts, 1)], plain.schema))
+    assert corpus_pipeline.keep_known_languages(spark, rows, "").where("doc_id < 0").count() == 3
+    found = languages.identify(languages.document_evidence(rows), "doc_id", languages.learn_languages(rows))
+    assert {row["language"] for row in found.where("doc_id < 0").collect()} == {"pl"}
+
+
 def test_one_full_text_of_repeated_rows_survives(spark):
     import corpus_pipeline
 
