@@ -4,7 +4,8 @@ Each stage takes the documents that the one before it left, and its result is
 written before the next stage reads it.
 
 Every row is judged by itself, also those that share a doc_id or have none.
-Language identification drops texts without letters.  Of near copies and repeated
+Language identification drops texts without letters
+and those in no known or declared language.  Of near copies and repeated
 rows, one row stays.  Other columns pass through.
 """
 
@@ -16,7 +17,7 @@ from hourbook.llm.languages import document_evidence, identify, learn_languages
 from hourbook.llm.near_copies import near_copies
 from hourbook.llm.packing import packed
 from hourbook.llm.passages import without_repeats
-from hourbook.llm.quality import THRESHOLD, score_quality
+from hourbook.llm.quality import THRESHOLD, described, learn_quality, quality_score, statistics
 from hourbook.llm.storage import read_table, stored
 
 
@@ -41,8 +42,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a classifier trained on the labelled ones finds good enough."""
-    scored = score_quality(docs.withColumn("key", row_key()), read_table(spark, sf_dir, "labels"), also=("key",))
-    return rows_of(docs, scored.where(F.col("score") >= THRESHOLD).select("key")).select("whole.*")
+    classes = learn_quality(described(docs), read_table(spark, sf_dir, "labels"))
+    return docs.where(quality_score(statistics(F.col("text")), classes) >= THRESHOLD)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
