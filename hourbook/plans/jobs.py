@@ -13,7 +13,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourbook.plans import calendars, cohorts, completion, plan_gap, quality, reports, revisions
+from hourbook.plans import calendars, cohorts, completion, habits, log_sheets, plan_gap, quality, rate_sketches, reports, revisions
+from hourbook.plans.plan_history import plan_history
+from hourbook.plans.upload_changes import upload_changes
 from hourbook.session import fresh_folder
 from hourbook.sources import holidays, schedule, study_log, uploads
 from hourbook.sources.tables import read_table, stream_glob
@@ -202,6 +204,49 @@ def plan_balance_by_day_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def catch_up_plan_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per learner and day from 2025-01-01 to the fiscal year's end: extra hours that make up for those missed."""
+    return plan_gap.catch_up_plan(spark, _t(spark, root, "study_log"), _t(spark, root, "schedule_changes"), _t(spark, root, "holiday_feeds"))
+
+
+def next_year_log_sheets_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every learner's log sheet for fiscal 2025, also written as one headered CSV per learner."""
+    sheets = log_sheets.log_sheets(
+        spark, _t(spark, root, "study_log"), _t(spark, root, "schedule_changes"), _t(spark, root, "holiday_feeds"), _t(spark, root, "subjects")
+    )
+    log_sheets.write_log_sheets(sheets, *_folders(spark, "log_sheets", "csv"))
+    return sheets
+
+
+# Study habits ----------------------------------------------------------------
+
+def logging_sittings_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per learner: the sittings in which entries were made, to tell daily logging from filling in many days at once."""
+    return habits.logging_sittings(_t(spark, root, "study_log"))
+
+
+def level_shifts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per learner: runs of weeks with steady hours, and the change from one to the next."""
+    return habits.level_shifts(_t(spark, root, "study_log"))
+
+
+def learner_survival_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per cohort: the share of learners still studying n weeks after they started."""
+    return habits.learner_survival(_t(spark, root, "study_log"), _t(spark, root, "learners"))
+
+
+def subject_combinations_job(spark: SparkSession, root: str) -> DataFrame:
+    """Subjects that learners often study on the same day, in sets of any size."""
+    return habits.subject_combinations(_t(spark, root, "study_log"))
+
+
+def rate_quantiles_to_date_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per week of fiscal 2024: median and 90th percentile of all rates so far, from stored weekly distributions."""
+    (path,) = _folders(spark, "weekly_rates", "rates")
+    rate_sketches.write_weekly_rates(_t(spark, root, "study_log"), path)
+    return rate_sketches.rate_quantiles_to_date(spark.read.parquet(path))
+
+
 # Log ingestion and quality -------------------------------------------------
 
 def ingest_study_log_job(spark: SparkSession, root: str) -> DataFrame:
@@ -402,6 +447,11 @@ def calendar_revisions_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def plan_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every value that the fiscal-2024 calendar planned for a learner's day, and from when to when it was known."""
+    return plan_history(spark, _t(spark, root, "schedule_changes"), _t(spark, root, "holiday_feeds"))
+
+
 def schedule_change_impact_job(spark: SparkSession, root: str) -> DataFrame:
     """Per learner and change point: planned fiscal-2024 hours with and without it."""
     return revisions.schedule_change_impact(
@@ -451,6 +501,11 @@ def complete_study_log_job(spark: SparkSession, root: str) -> DataFrame:
     return _read_back(completion.complete_study_log(log, files), path)
 
 
+def upload_changes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per uploaded file: lines kept, moved, added and removed since the learner's previous file."""
+    return upload_changes(_t(spark, root, "log_uploads"))
+
+
 def upload_weekly_detail_job(spark: SparkSession, root: str) -> DataFrame:
     """Weekly attainment per learner and subject computed from the uploaded files."""
     entries = uploads.upload_entries(_t(spark, root, "log_uploads"))
@@ -471,3 +526,11 @@ def streaming_upload_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     from hourbook.streaming.uploads import run_upload_stream
 
     return run_upload_stream(spark, stream_glob(root, "log_uploads"), fresh_folder(spark, "upload_stream"))
+
+
+def missed_day_alerts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Read the log as a stream and alert whenever nothing came from a learner through five planned days."""
+    from hourbook.streaming.missed_days import run_missed_day_alerts
+
+    state = fresh_folder(spark, "missed_days")
+    return run_missed_day_alerts(spark, stream_glob(root, "study_log"), _t(spark, root, "schedule_changes"), _t(spark, root, "holiday_feeds"), state)
