@@ -16,15 +16,15 @@ QUERIES_PER_BLOCK = 512
 HIT = "query_id bigint, vec_id bigint, score double"
 
 
-def finite_vectors(table: DataFrame) -> DataFrame:
-    """vec_id and embedding (doubles) of rows that have both, without null, infinite or undefined components.
+def finite_vectors(table: DataFrame, *also: str) -> DataFrame:
+    """vec_id, embedding (doubles) and columns in `also` of rows that have all, without null, infinite or undefined components.
 
     Where a vec_id is repeated, its smallest vector stands for it.
     """
     sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = table.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
+    rows = table.dropna(subset=list(also)).select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"), *also)
     rows = rows.where("vec_id is not null and size(embedding) > 0").where(sound)
-    return rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    return rows.groupBy("vec_id").agg(F.min(F.struct("embedding", *also)).alias("row")).select("vec_id", "row.*")
 
 
 def matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
