@@ -25,7 +25,7 @@ from hourbook.llm.words import Words, mix, rolling_hashes, split_words
 
 WINDOW = 35
 ROUNDS = 6
-TEXTS_PER_BLOCK = 1024
+BYTES_PER_BLOCK = 2_000_000
 NAMES = "block bigint, part bigint, names binary"
 KEPT = "doc_id bigint, text_hash bigint, n_words bigint, n_removed bigint, kept string"
 
@@ -35,8 +35,9 @@ def names_by_part(block: int, names: np.ndarray, parts: int) -> pa.Table:
     names, counts = np.unique(names, return_counts=True)
     names = np.repeat(names, np.minimum(counts, 2))
     part = ((names >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-    cuts = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
-    rows = [(p, names[a:b].tobytes()) for p, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())) if b > a]
+    present, first = np.unique(part, return_index=True)
+    cuts = np.append(first, len(names)).tolist()
+    rows = [(p, names[a:b].tobytes()) for p, a, b in zip(present.astype(np.int64).tolist(), cuts, cuts[1:])]
     columns = [[block] * len(rows), [p for p, _ in rows], [data for _, data in rows]]
     return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary()))], ["block", "part", "names"])
 
@@ -94,6 +95,17 @@ def covered(starts: np.ndarray, window: int) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
+def text_blocks(documents: DataFrame, bytes_per_block: int = BYTES_PER_BLOCK) -> tuple[DataFrame, int]:
+    """doc_id, text, text_hash and the block of every row, and how many blocks there are.
+
+    Blocks hold about `bytes_per_block` of text each, more only where one text is longer.
+    """
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = max(1, math.ceil(size / bytes_per_block))
+    hashed = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    return hashed.withColumn("block", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(blocks))), blocks
+
+
 def without_repeats(documents: DataFrame, window: int = WINDOW, rounds: int = ROUNDS) -> DataFrame:
     """Drop every word covered by a run of `window` words that also starts anywhere else.
 
@@ -103,10 +115,8 @@ def without_repeats(documents: DataFrame, window: int = WINDOW, rounds: int = RO
     lose none; repeated rows lose all words that a window covers.  Other columns
     are not read.  Words are compared by 64-bit hashes of the whole window.
     """
-    blocks = max(1, math.ceil(documents.count() / TEXTS_PER_BLOCK))
-    parts = max(64, blocks)
-    texts = documents.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"))
-    hashed = texts.withColumn("text_hash", F.xxhash64("text"))
+    hashed, blocks = text_blocks(documents)
+    texts, parts = hashed.select("text", "block"), max(64, blocks)
 
     def symbol_names(key: tuple, table: pa.Table) -> pa.Table:
         words = split_words(table["text"])

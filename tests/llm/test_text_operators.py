@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -97,6 +98,21 @@ def test_repeated_windows_go_and_the_rest_stays(spark, texts):
         assert (row["n_words"], row["n_removed"], row["kept"]) == (len(own), len(gone), kept)
 
 
+def test_blocks_of_texts_are_bounded_by_bytes(spark):
+    # Made up for the test: long texts without doc_id.
+    rows = spark.createDataFrame([(None, f"{k} " * 2000) for k in range(200)], "doc_id bigint, text string")
+    dealt, blocks = passages.text_blocks(rows, 50_000)
+    sizes = [row["size"] for row in dealt.groupBy("block").agg(F.sum(F.octet_length("text")).alias("size")).collect()]
+    assert blocks == 28 and len(sizes) > 20 and max(sizes) < 200_000
+
+
+def test_names_are_dealt_to_the_parts_that_occur():
+    names = np.array([5, 1 << 63, 5, 5], np.uint64)
+    dealt = passages.names_by_part(3, names, 1 << 40)
+    assert dealt["part"].to_pylist() == [0, 1 << 39] and dealt["block"].to_pylist() == [3, 3]
+    assert [len(data) // 8 for data in dealt["names"].to_pylist()] == [2, 1]
+
+
 def test_links_and_classes_equal_brute_force(spark, texts):
     def grams(text):
         own = (text or "").split()
