@@ -1,16 +1,16 @@
 """Groups of nearly equal vectors, found through small-world graphs.
 
-Equal vectors form one class, which takes part once.  Classes are dealt to shards,
-and each shard gets a graph.  Every shard's vectors are searched in the graphs of
-their own and all later shards, so each pair is looked for once and counts for both.
-A sample is also compared with the whole shard; as long as the search finds too few
-of its neighbours, the beam widens.
+Equal vectors form one class, which takes part once.  Classes are dealt to shards.
+Each shard gets a graph, whose links join its close vectors into groups.
+Every shard's vectors are then searched in the graphs of all later shards.
+Where a search meets one member of a group, the vector is compared with all of them,
+so even a large group needs only a narrow beam.  A sample is compared with the whole
+shard as well; as long as the searches miss too many neighbours, the beam widens.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,72 +22,73 @@ from hourbook.llm.storage import read_table, stored
 from hourbook.llm.vectors import finite_vectors
 
 SIMILARITY = 0.9
-PER_SHARD = 16384
-BEAM = 32
+PER_SHARD = 32768
+BEAM = 8
+WIDEST_BEAM = 512
 RECALL = 0.98
 AUDITED = 1024
 # Cosines in single precision are this close to those in double precision.
 MARGIN = 1e-4
-SHARD = "dims int, shard bigint, ids binary, copies binary, vectors binary, levels array<binary>"
+SHARD = "dims int, shard bigint, ids binary, copies binary, vectors binary, levels array<binary>, groups binary"
 LINKS = "id bigint, root bigint, links bigint"
 
 
-def pack_shard(dims: int, shard: int, table: pa.Table) -> pa.Table:
-    """One row with a shard's vectors in random order and its graph."""
-    order = np.random.default_rng(shard).permutation(np.argsort(table["id"].to_numpy()))
-    flat = table["embedding"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    vectors = flat.reshape(-1, dims)[order]
-    graph = build_graph(unit(vectors))
-    data = [table["id"].to_numpy()[order].tobytes(), table["copies"].to_numpy()[order].tobytes(), vectors.tobytes()]
-    values = [dims, shard, *data, [links.tobytes() for links in graph.levels]]
-    kinds = [pa.int32(), pa.int64(), *[pa.binary()] * 3, pa.list_(pa.binary())]
-    return pa.table([pa.array([v], k) for v, k in zip(values, kinds)], [c.split()[0] for c in SHARD.split(", ")])
-
-
 def unit(vectors: np.ndarray) -> np.ndarray:
     """Directions in single precision; large and small components don't overflow."""
     vectors = vectors / np.abs(vectors).max(1, keepdims=True)
     return (vectors / np.sqrt((vectors**2).sum(1, keepdims=True))).astype(np.float32)
 
 
-def links_of(graph: Graph, points: np.ndarray, least: float, beam: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of a point and a vector of the graph with a cosine of about `least` or more, some points at a time.
-
-    A point whose whole beam is that close may have more such neighbours, so it gets a wider one.
-    """
+def search(graph: Graph, points: np.ndarray, least: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a point and a vector that its search meets, with a cosine of at least `least`."""
+    found = [np.zeros((2, 0), np.int64)]
     for start in range(0, len(points), PER_STEP):
-        left, width = np.arange(start, min(start + PER_STEP, len(points))), beam
-        while len(left):
-            if 8 * width >= len(graph.units):
-                yield tuple(x.astype(np.int64) for x in close_pairs(graph, points, left, least))
-                break
-            numbers, scores = descend(graph, points[left], width)
-            full = scores.min(1) >= least
-            row, place = np.nonzero((scores >= least) & ~full[:, None])
-            yield left[row], numbers[row, place].astype(np.int64)
-            left, width = left[full], 4 * width
-
-
-def close_pairs(graph: Graph, points: np.ndarray, some: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """All such pairs of some points, by comparing them with every vector."""
-    row, number = np.nonzero(points[some] @ graph.units.T >= least)
-    return some[row], number
-
-
-def wide_enough(graph: Graph, points: np.ndarray, least: float, recall: float) -> int:
-    """The narrowest beam whose searches find the share `recall` of the neighbours of sampled points."""
+        numbers, scores = descend(graph, points[start : start + PER_STEP], beam)
+        row, place = np.nonzero(scores >= least)
+        found.append(np.vstack((row + start, numbers[row, place])).astype(np.int64))
+    return tuple(np.hstack(found))
+
+
+def sampled_neighbours(graph: Graph, points: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Up to AUDITED points with all their neighbours in the graph, found by comparing them with every vector."""
     some = np.unique(np.linspace(0, len(points) - 1, min(AUDITED, len(points))).astype(int))
-    right = np.zeros(len(some))
+    found = []
     for start in range(0, len(some), PER_STEP):
-        own = some[start : start + PER_STEP]
-        right[start : start + PER_STEP] = np.bincount(np.searchsorted(own, close_pairs(graph, points, own, least)[0]), minlength=len(own))
-    asked, beam = some[right > 0], BEAM
-    while len(asked) and 8 * beam < len(graph.units):
-        found = sum(np.bincount(row, minlength=len(asked)) for row, _ in links_of(graph, points[asked], least, beam))
-        if (found / right[right > 0]).mean() >= recall:
+        row, number = np.nonzero(points[some[start : start + PER_STEP]] @ graph.units.T >= least)
+        found.append(np.vstack((some[start + row], number)))
+    return tuple(np.hstack(found))
+
+
+def searched(graph: Graph, points: np.ndarray, groups: np.ndarray, least: float, recall: float) -> tuple[np.ndarray, np.ndarray]:
+    """Search all points, with the narrowest beam that leads sampled ones to the share `recall` of their neighbours' groups."""
+    a, b = sampled_neighbours(graph, points, least)
+    wanted, beam = np.unique(a * len(groups) + groups[b]), BEAM
+    asked = np.unique(a)
+    while len(wanted) and beam < WIDEST_BEAM:
+        a, b = search(graph, points[asked], least, beam)
+        if np.isin(wanted, asked[a] * len(groups) + groups[b]).mean() >= recall:
             break
         beam *= 2
-    return beam
+    return search(graph, points, least, beam)
+
+
+def grouped(graph: Graph, least: float, recall: float) -> np.ndarray:
+    """The groups that neighbours within a shard form, each named by its smallest number.
+
+    Every vector is linked to the closest one that its search met when it was added.
+    If these links join too few sampled neighbours, all vectors are searched again.
+    """
+    units, links = graph.units, graph.levels[-1]
+    row, place = np.nonzero(links >= 0)
+    a, b = row, links[row, place].astype(np.int64)
+    near = np.einsum("kd,kd->k", units[a], units[b]) >= least
+    groups = merge(np.arange(len(units)), a[near], b[near])
+    a, b = sampled_neighbours(graph, units, least)
+    apart = a != b
+    if apart.any() and (groups[a] == groups[b])[apart].mean() < recall:
+        a, b = search(graph, units, least, WIDEST_BEAM // 4)
+        groups = merge(groups, a, b)
+    return groups
 
 
 def merge(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -103,6 +104,18 @@ def merge(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
 
 
+def pack_shard(dims: int, shard: int, table: pa.Table, least: float, recall: float) -> pa.Table:
+    """One row with a shard's vectors in random order, its graph and the groups that hang together in it."""
+    order = np.random.default_rng(shard).permutation(np.argsort(table["id"].to_numpy()))
+    flat = table["embedding"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    vectors = flat.reshape(-1, dims)[order]
+    graph = build_graph(unit(vectors))
+    data = [table["id"].to_numpy()[order].tobytes(), table["copies"].to_numpy()[order].tobytes(), vectors.tobytes()]
+    values = [dims, shard, *data, [links.tobytes() for links in graph.levels], grouped(graph, least, recall).tobytes()]
+    kinds = [pa.int32(), pa.int64(), *[pa.binary()] * 3, pa.list_(pa.binary()), pa.binary()]
+    return pa.table([pa.array([v], k) for v, k in zip(values, kinds)], [c.split()[0] for c in SHARD.split(", ")])
+
+
 def compare_shards(asked: pa.Table, held: pa.Table, similarity: float, recall: float) -> pa.Table:
     """For the vectors of both shards that have links between them: how many, and a member of their group."""
 
@@ -113,22 +126,33 @@ def compare_shards(asked: pa.Table, held: pa.Table, similarity: float, recall: f
     ids = [column(table, "ids", np.int64) for table in (asked, held)]
     copies = [column(table, "copies", np.int64) for table in (asked, held)]
     points, vectors = (column(table, "vectors", float).reshape(-1, dims) for table in (asked, held))
+    groups = column(held, "groups", np.int64)
+    if same:
+        met = np.flatnonzero(np.bincount(groups, minlength=len(groups))[groups] > 1)
+        hits = np.column_stack((groups[met], met))
+    else:
+        graph = Graph(unit(vectors), [np.frombuffer(level, np.int32).reshape(-1, MOST_LINKS) for level in held["levels"][0].as_py()])
+        a, b = searched(graph, unit(points), groups, similarity - MARGIN, recall)
+        hits = np.unique(np.column_stack((groups[b], a)), axis=0)
+    hits = hits[np.argsort(hits[:, 0], kind="stable")]
     points, vectors = (x / np.abs(x).max(1, keepdims=True) for x in (points, vectors))
-    lengths = [np.sqrt((x**2).sum(1)) for x in (points, vectors)]
-    graph = Graph(unit(vectors), [np.frombuffer(level, np.int32).reshape(-1, MOST_LINKS) for level in held["levels"][0].as_py()])
-    units, least = unit(points), similarity - MARGIN
+    points, vectors = (x / np.sqrt((x**2).sum(1, keepdims=True)) for x in (points, vectors))
+    order = np.argsort(groups, kind="stable")
+    first, last = (np.searchsorted(groups[order], hits[:, 0], side) for side in ("left", "right"))
     shift = 0 if same else len(points)
     parent, links = np.arange(shift + len(vectors)), np.zeros(shift + len(vectors), np.int64)
-    for a, b in links_of(graph, units, least, wide_enough(graph, units, least, recall)):
-        if same:
-            a, b = a[b > a], b[b > a]
-        for start in range(0, len(a), 1 << 16):
-            i, j = a[start : start + (1 << 16)], b[start : start + (1 << 16)]
-            near = np.einsum("kd,kd->k", points[i], vectors[j]) >= similarity * lengths[0][i] * lengths[1][j]
-            i, j = i[near], j[near]
-            np.add.at(links, i, copies[1][j])
-            np.add.at(links, j + shift, copies[0][i])
-            parent = merge(parent, i, j + shift)
+    cuts = np.flatnonzero(np.diff(hits[:, 0])) + 1
+    for start, stop in zip([0, *cuts.tolist()], [*cuts.tolist(), len(hits)]):
+        for k in range(start, stop, PER_STEP):
+            own, members = hits[k : min(k + PER_STEP, stop), 1], order[first[start] : last[start]]
+            near = points[own] @ vectors[members].T >= similarity
+            if same:
+                near &= own[:, None] != members
+            links[own] += near @ copies[1][members]
+            if not same:
+                links[members + shift] += copies[0][own] @ near
+            i, j = np.nonzero(near)
+            parent = merge(parent, own[i], members[j] + shift)
     every, linked = ids[1] if same else np.concatenate(ids), np.flatnonzero(links)
     return pa.table({"id": every[linked], "root": every[parent[linked]], "links": links[linked]})
 
@@ -151,7 +175,7 @@ def near_vectors(table: DataFrame, similarity: float = SIMILARITY, recall: float
     dealt = classes.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(count)))
 
     def pack(key: tuple, rows: pa.Table) -> pa.Table:
-        return pack_shard(key[0].as_py(), key[1].as_py(), rows)
+        return pack_shard(key[0].as_py(), key[1].as_py(), rows, similarity - MARGIN, recall)
 
     shards = stored(dealt.groupBy("dims", "shard").applyInArrow(pack, SHARD), "shards")
 

@@ -13,12 +13,14 @@ from dataclasses import dataclass
 
 import numpy as np
 
-LINKS = 12
-MOST_LINKS = 32
+LINKS = 8
+MOST_LINKS = 20
 LEVEL_RATIO = 16
 SMALLEST_LEVEL = 64
 PER_STEP = 512
 FOLLOWED = 4
+# Beam in which a new vector looks for its neighbours.
+BUILDING_BEAM = 16
 
 
 @dataclass
@@ -94,21 +96,30 @@ def choose_links(units: np.ndarray, candidates: np.ndarray, scores: np.ndarray)
     return np.where(chosen, candidates, -1)
 
 
-def packed_links(source: np.ndarray, target: np.ndarray, scores: np.ndarray, own: np.ndarray, count: int) -> np.ndarray:
-    """Links as a matrix: those that a vector chose itself, then the closest of those that chose it."""
-    order = np.lexsort((-scores, ~own, source))
-    source, target = source[order], target[order]
-    rank = np.arange(len(source)) - np.searchsorted(source, source)
-    kept = rank < MOST_LINKS
-    links = np.full((count, MOST_LINKS), -1, np.int32)
-    links[source[kept], rank[kept]] = target[kept]
-    return links
+def add_links(units: np.ndarray, links: np.ndarray, chosen: np.ndarray, own: np.ndarray) -> None:
+    """Write the links that new vectors chose, and lead back to them.
+
+    A vector keeps the links that it chose itself (`chosen` counts them), then the closest of those that chose it.
+    """
+    chosen[own] = (new := links[own] >= 0).sum(1)
+    row, place = np.nonzero(new)
+    source, target = own[row], links[own][row, place]
+    changed = np.unique(target)
+    row, place = np.nonzero(links[changed] >= 0)
+    a = np.append(changed[row], target)
+    b = np.append(links[changed][row, place], source)
+    kept = np.append(place < chosen[changed[row]], np.zeros(len(source), bool))
+    order = np.lexsort((-np.einsum("kd,kd->k", units[a], units[b]), ~kept, a))
+    a, b = a[order], b[order]
+    rank = np.arange(len(a)) - np.searchsorted(a, a)
+    few = rank < MOST_LINKS
+    links[changed] = -1
+    links[a[few], rank[few]] = b[few]
 
 
 def link_level(units: np.ndarray, above: list[np.ndarray]) -> np.ndarray:
     """Links of one level, adding vectors step by step: each finds its neighbours through the graph so far."""
-    links = np.full((len(units), MOST_LINKS), -1, np.int32)
-    edges = [np.zeros((3, 0))]
+    links, counts = np.full((len(units), MOST_LINKS), -1, np.int32), np.zeros(len(units), np.int64)
     for start in range(0, len(units), PER_STEP):
         own = np.arange(start, min(start + PER_STEP, len(units)))
         # Others of the same step that come before a vector.
@@ -120,16 +131,12 @@ def link_level(units: np.ndarray, above: list[np.ndarray]) -> np.ndarray:
         near = np.where(scores > -2, own[near], -1)
         if start:
             usable = [upper for upper in above if len(upper) <= start]
-            found = descend(Graph(units[:start], [*usable, links[:start]]), units[own], 32)
+            found = descend(Graph(units[:start], [*usable, links[:start]]), units[own], BUILDING_BEAM)
             near, scores = np.hstack((near, found[0])), np.hstack((scores, found[1]))
         chosen = choose_links(units, near, np.where(near >= 0, scores, -2))
-        row, place = np.nonzero(chosen >= 0)
-        targets = chosen[row, place]
-        edges.append(np.vstack((own[row], targets, np.einsum("kd,kd->k", units[own[row]], units[targets]))))
-        source, target, score = np.hstack(edges)
-        source, target = source.astype(np.int64), target.astype(np.int64)
-        both = np.append(source, target), np.append(target, source), np.append(score, score)
-        links = packed_links(*both, np.arange(2 * len(source)) < len(source), len(units))
+        chosen = -np.sort(-chosen, axis=1)[:, :LINKS]
+        links[own, : chosen.shape[1]] = chosen
+        add_links(units, links, counts, own)
     return links
 
 
