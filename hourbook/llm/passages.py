@@ -25,7 +25,7 @@ from hourbook.llm.words import Words, mix, rolling_hashes, split_words
 
 WINDOW = 35
 ROUNDS = 6
-BYTES_PER_BLOCK = 2_000_000
+BYTES_PER_BLOCK = 2_500_000
 NAMES = "block bigint, part bigint, names binary"
 KEPT = "doc_id bigint, text_hash bigint, n_words bigint, n_removed bigint, kept string"
 

@@ -108,8 +108,8 @@ def test_blocks_of_texts_are_bounded_by_bytes(spark):
 
 def test_names_are_dealt_to_the_parts_that_occur():
     names = np.array([5, 1 << 63, 5, 5], np.uint64)
-    dealt = passages.names_by_part(3, names, 1 << 40)
-    assert dealt["part"].to_pylist() == [0, 1 << 39] and dealt["block"].to_pylist() == [3, 3]
+    dealt = passages.names_by_part(3, names, 1 << 20)
+    assert dealt["part"].to_pylist() == [0, 1 << 19] and dealt["block"].to_pylist() == [3, 3]
     assert [len(data) // 8 for data in dealt["names"].to_pylist()] == [2, 1]
 
 
