@@ -1,9 +1,8 @@
 """Uploaded CSV files parsed as they arrive.
 
-The parse is stateless, so each micro-batch is parsed on its own and written
-to version folders named after the epoch (entries, quarantined lines and
-unreadable uploads).  A replayed epoch overwrites its own folders, so a
-restart neither loses nor duplicates rows.
+The parse keeps no state, so the stream writes its lines straight to a Parquet
+table.  Spark's file sink records which files belong to finished micro-batches, and
+readers see only those: a restart neither loses nor repeats a line.
 """
 
 from __future__ import annotations
@@ -14,14 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hourbook.sources import uploads, versioned
+from hourbook.sources import uploads
 from hourbook.sources.tables import SCHEMAS
 
-ENTRY_SCHEMA = (
+LINE_SCHEMA = (
     "upload_id bigint, learner_id bigint, line_no int, date date, date_text string, category string, "
-    "actual double, target double"
+    "actual double, target double, raw string, reason string"
 )
-QUARANTINE_SCHEMA = "upload_id bigint, learner_id bigint, line_no int, raw string, reason string"
 
 
 def read_upload_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -31,39 +29,41 @@ def read_upload_stream(spark: SparkSession, path: str, files_per_batch: int | No
     return reader.parquet(path)
 
 
+def classified_lines(files: DataFrame) -> DataFrame:
+    """Every line, with the reason and its raw text if it is unusable, and one row without a line for each unreadable file."""
+    raw = F.when(F.col("reason").isNotNull(), F.col("raw")).alias("raw")
+    lines = uploads.parsed_upload_lines(files).select(*uploads.ENTRY_COLUMNS, raw, "reason")
+    unreadable = uploads.unreadable_uploads(files).select("upload_id", "learner_id", F.col("content_state").alias("reason"))
+    return lines.unionByName(unreadable, allowMissingColumns=True)
+
+
 def start_upload_ingest(
     upload_stream: DataFrame, table: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    spark = upload_stream.sparkSession
-
-    def write(batch: DataFrame, epoch: int) -> None:
-        # Parsed once per micro-batch and reused by the three writes.
-        parsed = uploads.parsed_upload_lines(batch).persist()
-        versioned.write_run(
-            parsed.where(F.col("reason").isNull()).select(*uploads.ENTRY_COLUMNS), table, "entries", epoch
-        )
-        versioned.write_run(
-            parsed.where(F.col("reason").isNotNull()).select("upload_id", "learner_id", "line_no", "raw", "reason"),
-            table,
-            "quarantine",
-            epoch,
-        )
-        versioned.write_run(uploads.unreadable_uploads(batch), table, "unreadable", epoch)
-        versioned.commit_run(spark, table, epoch, "upload_stream")
-        parsed.unpersist()
-
-    writer = upload_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = classified_lines(upload_stream).writeStream.format("parquet").option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return writer.start(table)
+
+
+def _lines(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.schema(LINE_SCHEMA).parquet(table)
 
 
 def stored_entries(spark: SparkSession, table: str) -> DataFrame:
-    return versioned.read_committed(spark, table, "entries", ENTRY_SCHEMA).drop("run")
+    return _lines(spark, table).where(F.col("reason").isNull()).select(*uploads.ENTRY_COLUMNS)
 
 
 def stored_quarantine(spark: SparkSession, table: str) -> DataFrame:
-    return versioned.read_committed(spark, table, "quarantine", QUARANTINE_SCHEMA).drop("run")
+    """Unusable lines with their reason."""
+    lines = _lines(spark, table).where(F.col("reason").isNotNull() & F.col("line_no").isNotNull())
+    return lines.select("upload_id", "learner_id", "line_no", "raw", "reason")
+
+
+def stored_unreadable(spark: SparkSession, table: str) -> DataFrame:
+    """Uploads whose content is missing or empty."""
+    files = _lines(spark, table).where(F.col("line_no").isNull())
+    return files.select("upload_id", "learner_id", F.col("reason").alias("content_state"))
 
 
 def run_upload_stream(spark: SparkSession, source: str, state: str) -> DataFrame:

@@ -121,6 +121,7 @@ def test_upload_stream_with_a_restart_equals_the_batch_parse(spark, scratch):
         upload_stream.start_upload_ingest(stream, table, ckpt).awaitTermination()
     assert rows_of_spark(upload_stream.stored_entries(spark, table)) == rows_of_spark(upload_entries(ups))
     assert rows_of_spark(upload_stream.stored_quarantine(spark, table)) == rows_of_spark(quarantined_upload_lines(ups))
+    assert sorted(tuple(r)[::2] for r in upload_stream.stored_unreadable(spark, table).collect()) == [(r.upload_id, "empty" if r.content == "" else "null") for r in ups.orderBy("upload_id").collect() if not r.content]
 
 
 def test_streaming_job_reads_a_table_folder(spark, data_dir):
