@@ -64,6 +64,7 @@ def logging_sittings(log: DataFrame) -> DataFrame:
 
 LEAST_WEEKS = 8
 EQUAL_COSTS = 1e-9
+STARTS_PER_STEP = 256
 
 
 def steady_runs(hours: np.ndarray, least: int = LEAST_WEEKS) -> list[int]:
@@ -80,25 +81,25 @@ def steady_runs(hours: np.ndarray, least: int = LEAST_WEEKS) -> list[int]:
     sums, squares = (np.append(0, np.cumsum(x)) for x in (centred, centred**2))
     price = 2 * math.log(n) * max(squares[n] - sums[n] ** 2 / n, 0) / n
 
-    def costs(start: int, ends: np.ndarray) -> np.ndarray:
-        return np.maximum(squares[ends] - squares[start] - (sums[ends] - sums[start]) ** 2 / (ends - start), 0) + price
+    def costs(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Cost of the run between each start and end, infinite if it is too short."""
+        starts, weeks = starts[:, None], ends - starts[:, None]
+        spread = squares[ends] - squares[starts] - (sums[ends] - sums[starts]) ** 2 / np.maximum(weeks, 1)
+        return np.where(weeks >= least, np.maximum(spread, 0) + price, np.inf)
 
+    every = np.arange(n + 1)
     # rest[k][i]: least cost of the weeks from i on in k runs.
     rest = [np.append(np.full(n, np.inf), 0)]
     for _ in range(n // least):
-        best = np.full(n + 1, np.inf)
-        for i in range(n - least + 1):
-            ends = np.arange(i + least, n + 1)
-            best[i] = (costs(i, ends) + rest[-1][ends]).min()
-        rest.append(best)
+        parts = np.array_split(every, len(every) // STARTS_PER_STEP + 1)
+        rest.append(np.concatenate([(costs(starts, every) + rest[-1]).min(1) for starts in parts]))
     limit = min(best[0] for best in rest[1:]) * (1 + EQUAL_COSTS)
     runs = next(k for k in range(1, len(rest)) if rest[k][0] <= limit)
     starts, spent = [0], 0.0
     for k in range(runs - 1, 0, -1):
-        ends = np.arange(starts[-1] + least, n + 1)
-        cost = costs(starts[-1], ends)
-        first = int(np.flatnonzero(spent + cost + rest[k][ends] <= limit)[0])
-        starts.append(int(ends[first]))
+        cost = costs(np.array(starts[-1:]), every)[0]
+        first = int(np.flatnonzero(spent + cost + rest[k] <= limit)[0])
+        starts.append(first)
         spent += cost[first]
     return starts
 
