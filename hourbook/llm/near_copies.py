@@ -2,8 +2,11 @@
 
 Texts with the same words in the same order form one class, which takes part
 once.  Classes that share a band are candidates; candidates that hang together
-are compared on their full n-gram sets, in square blocks, so that a large group
-of near copies spreads over many tasks and never becomes a table of pairs.
+are compared on their full n-gram sets.  A large group is dealt to sides.  Each
+side is compared within itself, then packed: the n-grams that most of its members
+have are kept once, and each member as its difference from them.  The packs meet
+two by two, so a large group spreads over many tasks, never becomes a table of
+pairs, and sends what its members share once for each side, not for each member.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from hourbook.llm.components import stars
+from hourbook.llm.components import join_spread, stars
 from hourbook.llm.storage import read_table, stored
 from hourbook.llm.words import joined, mix, rolling_hashes, slices, split_words
 
@@ -22,9 +25,18 @@ WIDTH = 5
 SIMILARITY = 0.8
 RECALL = 0.999
 MAX_HASHES = 320
-PER_BLOCK = 512
+PER_SIDE = 512
+GRAMS_PER_SIDE = 4_000_000
 COLUMNS_PER_STEP = 8192
-SIGNATURE = "struct<words:bigint,bands:array<bigint>>"
+SIGNATURE = "struct<words:bigint,grams:bigint,bands:array<bigint>>"
+SIGNATURE_TYPE = pa.struct([("words", pa.int64()), ("grams", pa.int64()), ("bands", pa.list_(pa.int64()))])
+LINK = "id bigint, root bigint, links bigint"
+PACK = "struct<ids:array<bigint>,copies:array<bigint>,common:binary,changes:array<binary>>"
+PACK_TYPE = pa.struct(
+    [("ids", pa.list_(pa.int64())), ("copies", pa.list_(pa.int64())), ("common", pa.binary()), ("changes", pa.list_(pa.binary()))]
+)
+WITHIN = f"{LINK}, group_id bigint, side bigint, sides bigint, pack {PACK}"
+WITHIN_TYPE = pa.schema([(c, pa.int64()) for c in ("id", "root", "links", "group_id", "side", "sides")] + [("pack", PACK_TYPE)])
 
 
 def band_plan(similarity: float, recall: float, max_hashes: int) -> tuple[int, int]:
@@ -69,7 +81,7 @@ def signatures(texts: pa.Array, width: int, bands: int, rows: int) -> pa.Array:
         keys[:, k // rows] = mix(keys[:, k // rows] + least + np.uint64(k))
     ends = np.append(0, np.cumsum(np.diff(bounds) > 0)) * bands
     lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys.ravel().view(np.int64)))
-    return pa.StructArray.from_arrays([pa.array(whole.view(np.int64)), lists], ["words", "bands"])
+    return pa.StructArray.from_arrays([pa.array(whole.view(np.int64)), pa.array(np.diff(bounds)), lists], ["words", "grams", "bands"])
 
 
 def gram_sets(texts: pa.Array, width: int) -> pa.Array:
@@ -113,20 +125,46 @@ def nearest_root(links: np.ndarray) -> np.ndarray:
         root = least
 
 
-def compare_block(table: pa.Table, similarity: float) -> pa.Table:
-    """Links within each group of candidates of a block; between its two sides only, if it has two."""
-    groups, sides, ids, copies = (table[c].to_numpy() for c in ("group_id", "side", "id", "copies"))
-    grams = [np.frombuffer(x, np.uint64) for x in table["grams"].to_pylist()]
+def pack(ids: np.ndarray, copies: np.ndarray, sets: list[np.ndarray]) -> dict:
+    """A side's sets as the members that most of them have, and each one's difference from these."""
+    members, counts = np.unique(np.concatenate(sets), return_counts=True)
+    common = members[counts * 2 > len(sets)]
+    changes = [np.setxor1d(x, common, assume_unique=True).tobytes() for x in sets]
+    return {"ids": ids.tolist(), "copies": copies.tolist(), "common": common.tobytes(), "changes": changes}
+
+
+def unpack(packed: dict) -> list[np.ndarray]:
+    common = np.frombuffer(packed["common"], np.uint64)
+    return [np.setxor1d(np.frombuffer(x, np.uint64), common, assume_unique=True) for x in packed["changes"]]
+
+
+def compare_within(table: pa.Table, similarity: float) -> pa.Table:
+    """Links within each group of candidates, and the pack of a side that has others to meet."""
+    groups, ids, copies = (table[c].to_numpy() for c in ("group_id", "id", "copies"))
+    sets = [np.frombuffer(x, np.uint64) for x in table["grams"].to_pylist()]
     order = np.lexsort((ids, groups))
-    out_ids, out_roots, out_links = [], [], []
+    out = []
     for rows in np.split(order, np.flatnonzero(np.diff(groups[order])) + 1):
-        links = linked([grams[i] for i in rows], similarity)
-        if len(np.unique(sides[rows])) > 1:
-            links &= sides[rows][:, None] != sides[rows][None]
-        out_ids.append(ids[rows])
-        out_roots.append(ids[rows][nearest_root(links)])
-        out_links.append(links @ copies[rows])
-    return pa.table({"id": np.concatenate(out_ids), "root": np.concatenate(out_roots), "links": np.concatenate(out_links)})
+        links = linked([sets[i] for i in rows], similarity)
+        out.append((ids[rows], ids[rows][nearest_root(links)], links @ copies[rows]))
+    found = pa.table(dict(zip(("id", "root", "links"), map(np.concatenate, zip(*out)))))
+    side = {c: table[c][0].as_py() for c in ("group_id", "side", "sides")}
+    if side["sides"] == 1:
+        return pa.concat_tables([found, WITHIN_TYPE.empty_table()], promote_options="default").select(WITHIN_TYPE.names)
+    packed = pa.Table.from_pylist([side | {"pack": pack(ids, copies, sets)}], WITHIN_TYPE)
+    return pa.concat_tables([found, packed], promote_options="default").select(WITHIN_TYPE.names)
+
+
+def compare_between(table: pa.Table, similarity: float) -> pa.Table:
+    """Links between the members of two sides of one group."""
+    packs = table["pack"].to_pylist()
+    ids, copies = (np.concatenate([np.array(p[c], np.int64) for p in packs]) for c in ("ids", "copies"))
+    side = np.repeat(np.arange(len(packs)), [len(p["ids"]) for p in packs])
+    order = np.argsort(ids)
+    sets = [x for p in packs for x in unpack(p)]
+    links = linked([sets[i] for i in order], similarity) & (side[order][:, None] != side[order][None])
+    ids = ids[order]
+    return pa.table({"id": ids, "root": ids[nearest_root(links)], "links": links @ copies[order]})
 
 
 def near_copies(documents: DataFrame, width: int = WIDTH, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
@@ -147,20 +185,25 @@ def near_copies(documents: DataFrame, width: int = WIDTH, similarity: float = SI
     signed = documents.select("doc_id", F.arrow_udf(sign, SIGNATURE)("text").alias("s")).select("doc_id", "s.*")
     signed = stored(signed, "signatures")
     classes = signed.where(F.size("bands") > 0).groupBy("words").agg(
-        F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.min("bands").alias("bands")
+        F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.min("grams").alias("grams"), F.min("bands").alias("bands")
     )
     classes = stored(classes, "classes")
 
     keys = classes.select("id", F.explode("bands").alias("band"))
     hubs = keys.groupBy("band").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    candidates = stars(keys.join(hubs, "band").select(F.col("id").alias("a"), F.col("hub").alias("b")))
+    meetings = join_spread(keys, hubs, "band", classes.count() * bands)
+    candidates = stars(meetings.select(F.col("id").alias("a"), F.col("hub").alias("b")))
     roots = candidates.select("root").distinct()
     candidates = candidates.union(roots.select("root", "root")).toDF("id", "group_id")
-
-    sizes = candidates.groupBy("group_id").count()
-    sides = F.ceil(F.col("count") / PER_BLOCK)
-    blocks = candidates.join(sizes, "group_id").join(classes.select("id", "copies"), "id").select(
-        "id", "copies", "group_id", sides.alias("sides"), F.pmod(F.xxhash64("id"), sides).alias("side")
+    candidates = stored(candidates.join(classes.select("id", "copies", F.col("grams").alias("size")), "id"), "candidates")
+
+    count, size = candidates.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    sides = F.ceil(F.greatest(F.count("*") / PER_SIDE, F.sum("size") / GRAMS_PER_SIDE))
+    groups = candidates.groupBy("group_id").agg(F.count("*").alias("n"), sides.alias("sides"))
+    # Small groups share a block; each side of a large one has its own.
+    shared = F.pmod(F.xxhash64("group_id"), F.lit(max(64, math.ceil(count / PER_SIDE), math.ceil(size / GRAMS_PER_SIDE))))
+    blocks = join_spread(candidates.drop("size"), groups, "group_id", count).select(
+        "*", F.pmod(F.xxhash64("id"), "sides").alias("side"), F.when(F.col("sides") == 1, shared).otherwise(F.col("group_id")).alias("block")
     )
 
     def grams(texts: pa.Array) -> pa.Array:
@@ -168,25 +211,24 @@ def near_copies(documents: DataFrame, width: int = WIDTH, similarity: float = SI
 
     texts = documents.withColumnRenamed("doc_id", "id").join(blocks, "id")
     texts = texts.withColumn("grams", F.arrow_udf(grams, "binary")("text")).drop("text")
-    texts = texts.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("sides") - 1)))
-    # Small groups share a block; a large one has a block for each two of its sides.
-    shared = F.pmod(F.xxhash64("group_id"), F.lit(max(64, math.ceil(candidates.count() / PER_BLOCK))))
-    block = F.when(F.col("sides") == 1, shared).otherwise(F.col("group_id"))
-    block = [block.alias("block"), F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"), "sides"]
-    compared = texts.select(*block, "group_id", "side", "id", "copies", "grams").groupBy("block", "low", "high", F.col("sides") > 1)
-    compared = stored(compared.applyInArrow(lambda t: compare_block(t, similarity), "id bigint, root bigint, links bigint"), "links")
+    within = texts.groupBy("block", "side", F.col("sides") > 1).applyInArrow(lambda t: compare_within(t, similarity), WITHIN)
+    within = stored(within, "within")
+    packs = within.where("pack is not null").withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("sides") - 1)))
+    packs = packs.where("side <> other").groupBy("group_id", F.least("side", "other"), F.greatest("side", "other"))
+    between = packs.applyInArrow(lambda t: compare_between(t, similarity), LINK)
+    compared = stored(within.where("pack is null").select("id", "root", "links").union(between), "links")
 
     links = compared.groupBy("id").agg(F.sum("links").alias("links"))
     groups = stars(compared.select(F.col("id").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "id")
-    found = classes.select("words", "id", "copies").join(links, "id", "left").join(groups, "id", "left")
-    found = found.select("words", F.coalesce("root", "id").alias("root"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"))
-    signed = signed.select("doc_id", F.when(F.size("bands") > 0, F.col("words")).alias("words"))
-    return signed.join(found, "words", "left").select(
-        "doc_id", F.coalesce("root", "doc_id").alias("class_id"), F.coalesce("links", F.lit(0)).cast("bigint").alias("n_links")
+    found = classes.select("words", "id", "copies").join(links, "id", "left").join(groups, "id", "left").select(
+        "words",
+        F.col("copies").alias("n"),
+        F.coalesce("root", "id").alias("class_id"),
+        (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
     )
-
-
-SIGNATURE_TYPE = pa.struct([("words", pa.int64()), ("bands", pa.list_(pa.int64()))])
+    some = F.size("bands") > 0
+    alone = signed.where(~some).select("doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("bigint").alias("n_links"))
+    return join_spread(signed.where(some).select("doc_id", "words"), found, "words", signed.count()).drop("words").unionByName(alone)
 
 
 def near_copy_classes(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
-from hourbook.llm import bpe, languages, near_copies, packing, passages, quality, shards, token_counts
+from hourbook.llm import bpe, components, languages, near_copies, packing, passages, quality, shards, token_counts
 from hourbook.llm.components import stars
 from hourbook.llm.storage import tokenizer_file
 
@@ -139,10 +139,30 @@ def test_repeated_rows_are_no_copies_of_themselves(spark, scratch):
     assert sorted(map(tuple, near_copies.near_copy_classes(spark, scratch).collect())) == [(1, 1, 0), (2, 2, 1), (3, 2, 1)]
 
 
-def test_large_groups_are_compared_block_by_block(spark, monkeypatch, texts):
+def test_large_groups_are_compared_side_by_side(spark, monkeypatch, texts):
     whole = near_copies.near_copies(table(spark, texts)).collect()
-    monkeypatch.setattr(near_copies, "PER_BLOCK", 4)
+    monkeypatch.setattr(near_copies, "PER_SIDE", 4)
+    monkeypatch.setattr(components, "LEAST_HOT", 2)
     assert sorted(near_copies.near_copies(table(spark, texts)).collect()) == sorted(whole)
+    monkeypatch.setattr(near_copies, "PER_SIDE", 512)
+    monkeypatch.setattr(near_copies, "GRAMS_PER_SIDE", 700)
+    assert sorted(near_copies.near_copies(table(spark, texts)).collect()) == sorted(whole)
+
+
+def test_packed_sides_hold_shared_grams_once():
+    shared = np.arange(1000, dtype=np.uint64)
+    sets = [np.union1d(np.delete(shared, k), np.uint64([5000 + k])) for k in range(100)]
+    packed = near_copies.pack(np.arange(100), np.ones(100, np.int64), sets)
+    assert all((a == b).all() for a, b in zip(near_copies.unpack(packed), sets, strict=True))
+    assert len(packed["common"]) + sum(map(len, packed["changes"])) == 8 * (1000 + 2 * 100)
+
+
+def test_rows_of_frequent_keys_join_like_the_others(spark, monkeypatch):
+    monkeypatch.setattr(components, "LEAST_HOT", 5)
+    rows = spark.createDataFrame([(k, i) for k in range(4) for i in range(3 * k)] + [(None, 0), (9, 0)], "key bigint, i bigint")
+    per_key = rows.where("key < 9").groupBy("key").agg(F.count("*").alias("n"), F.max("i").alias("last"))
+    found = components.join_spread(rows, per_key, "key", rows.count())
+    assert sorted(map(tuple, found.collect())) == [(k, i, 3 * k - 1) for k in range(4) for i in range(3 * k)]
 
 
 def test_stars_point_to_the_smallest_node(spark):
