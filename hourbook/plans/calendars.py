@@ -103,9 +103,9 @@ def write_target_calendar(
     Partitioning by date keeps the number of partitions fixed (one per day)
     however many learners there are, and lets day-range readers prune.
     """
-    quarantined_change_points(schedule).write.mode("overwrite").parquet(quarantine_path)
+    quarantined_change_points(schedule).write.parquet(quarantine_path)
     calendar = target_calendar(spark, schedule, feeds, year).hint("rebalance", "date")
-    calendar.write.mode("overwrite").partitionBy("date").parquet(calendar_path)
+    calendar.write.partitionBy("date").parquet(calendar_path)
 
 
 def calendar_text(calendar: DataFrame) -> DataFrame:
@@ -120,7 +120,7 @@ def calendar_text(calendar: DataFrame) -> DataFrame:
 
 
 def write_calendar_csv(calendar: DataFrame, path: str) -> None:
-    """Write one headered UTF-8 CSV file (in folder `path`), replacing earlier output.
+    """Write one headered UTF-8 CSV file in the new folder `path`.
 
     Meant for one learner's calendar (at most 366 rows), so a single output
     file is cheap.
@@ -129,7 +129,7 @@ def write_calendar_csv(calendar: DataFrame, path: str) -> None:
         calendar_text(calendar)
         .coalesce(1)
         .sortWithinPartitions("date")
-        .write.mode("overwrite")
+        .write
         .option("header", True)
         .option("encoding", "UTF-8")
         .option("emptyValue", "")

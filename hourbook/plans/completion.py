@@ -40,5 +40,5 @@ def complete_study_log(log: DataFrame, uploads: DataFrame) -> DataFrame:
 
 
 def write_complete_study_log(log: DataFrame, uploads: DataFrame, path: str) -> None:
-    """Write the completed log as one table (overwrite)."""
-    complete_study_log(log, uploads).write.mode("overwrite").parquet(path)
+    """Write the completed log as one new table."""
+    complete_study_log(log, uploads).write.parquet(path)

@@ -148,25 +148,25 @@ def write_study_report(
     """Write weekly detail, weekly total, period total and the actual/target table.
 
     The three grains are computed once and persisted to
-    `<out_dir>/summaries`; the other tables are projections of it.  Every
-    write replaces its target, so reruns are safe.
+    `<out_dir>/summaries`; the other tables are projections of it.
+    Every run needs a new `out_dir`; earlier reports are never removed.
     """
     summaries_path = os.path.join(out_dir, "summaries")
     summaries = study_summaries(log, start, end, keys)
-    summaries.write.mode("overwrite").partitionBy("grain").parquet(summaries_path)
+    summaries.write.partitionBy("grain").parquet(summaries_path)
     stored = log.sparkSession.read.schema(summaries.schema).parquet(summaries_path)
     k = list(keys)
     measures = ["actual_total", "target_total", "achievement_rate", "over_target"]
-    stored.where("grain = 'detail'").select(*k, "week", "category", *measures).write.mode("overwrite").parquet(
+    stored.where("grain = 'detail'").select(*k, "week", "category", *measures).write.parquet(
         os.path.join(out_dir, "weekly_detail")
     )
-    stored.where("grain = 'week'").select(*k, "week", *measures, "category").write.mode("overwrite").parquet(
+    stored.where("grain = 'week'").select(*k, "week", *measures, "category").write.parquet(
         os.path.join(out_dir, "weekly_total")
     )
-    stored.where("grain = 'period'").select(*k, "category", *measures).write.mode("overwrite").parquet(
+    stored.where("grain = 'period'").select(*k, "category", *measures).write.parquet(
         os.path.join(out_dir, "period_total")
     )
-    actual_target_lists(log_entries(log, period=(start, end)), keys).write.mode("overwrite").parquet(
+    actual_target_lists(log_entries(log, period=(start, end)), keys).write.parquet(
         os.path.join(out_dir, "actual_target_rows")
     )
 

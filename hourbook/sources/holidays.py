@@ -91,9 +91,9 @@ def holidays_for_fiscal_year(feeds: DataFrame, year: int) -> DataFrame:
 
 
 def write_holidays(feeds: DataFrame, year: int, holidays_path: str, rejects_path: str) -> None:
-    """Write one name per date for fiscal year `year` and the list of unusable fetches (overwrite)."""
-    holidays_for_fiscal_year(feeds, year).write.mode("overwrite").parquet(holidays_path)
-    feed_rejects(feeds).write.mode("overwrite").parquet(rejects_path)
+    """Write one name per date for fiscal year `year` and the list of unusable fetches, each as a new table."""
+    holidays_for_fiscal_year(feeds, year).write.parquet(holidays_path)
+    feed_rejects(feeds).write.parquet(rejects_path)
 
 
 def read_holiday_files(spark: SparkSession, path: str) -> DataFrame:

@@ -83,6 +83,6 @@ def resolve_change_points(schedule: DataFrame, keys: Sequence[str] = (KEY,)) ->
 
 
 def write_resolved_schedule(schedule: DataFrame, resolved_path: str, quarantine_path: str) -> None:
-    """Write the resolved schedule and the quarantine of malformed rows (overwrite)."""
-    resolve_change_points(schedule).write.mode("overwrite").parquet(resolved_path)
-    quarantined_change_points(schedule).write.mode("overwrite").parquet(quarantine_path)
+    """Write the resolved schedule and the quarantine of malformed rows, each as a new table."""
+    resolve_change_points(schedule).write.parquet(resolved_path)
+    quarantined_change_points(schedule).write.parquet(quarantine_path)

@@ -198,9 +198,9 @@ def clean_entries(log: DataFrame) -> DataFrame:
 def ingest_study_log(log: DataFrame, entries_path: str, quarantine_path: str) -> None:
     """Write the clean entries table and the quarantine of unusable rows.
 
-    Both writes replace their target, so a rerun after a stop leaves exactly
-    one copy of every row.  The entries are partitioned by day so that report
+    Both paths must be new.  A rerun after a stop takes other ones, so that a
+    table never holds rows of two runs.  The entries are partitioned by day so that report
     periods prune files at read time.
     """
-    clean_entries(log).hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(entries_path)
-    quarantined_log_rows(log).write.mode("overwrite").parquet(quarantine_path)
+    clean_entries(log).hint("rebalance", "date").write.partitionBy("date").parquet(entries_path)
+    quarantined_log_rows(log).write.parquet(quarantine_path)

@@ -56,3 +56,9 @@ def stream_glob(root: str, name: str) -> str:
     and any later files delivered as `<name>.parquet.<suffix>`.
     """
     return os.path.join(root, f"{name}.parquet*")
+
+
+def appended_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows of a Parquet table that jobs append to; the first reader creates it."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+    return spark.read.schema(schema).parquet(path)

@@ -142,13 +142,13 @@ def unreadable_uploads(uploads: DataFrame) -> DataFrame:
 
 
 def ingest_log_uploads(uploads: DataFrame, entries_path: str, quarantine_path: str, unreadable_path: str) -> None:
-    """Write typed entries, quarantined lines and unreadable uploads (each overwritten)."""
+    """Write typed entries, quarantined lines and unreadable uploads (each as a new table)."""
     parsed = parsed_upload_lines(uploads)
-    parsed.where(F.col("reason").isNull()).select(*ENTRY_COLUMNS).write.mode("overwrite").parquet(entries_path)
+    parsed.where(F.col("reason").isNull()).select(*ENTRY_COLUMNS).write.parquet(entries_path)
     parsed.where(F.col("reason").isNotNull()).select(
         "upload_id", "learner_id", "line_no", "raw", "reason"
-    ).write.mode("overwrite").parquet(quarantine_path)
-    unreadable_uploads(uploads).write.mode("overwrite").parquet(unreadable_path)
+    ).write.parquet(quarantine_path)
+    unreadable_uploads(uploads).write.parquet(unreadable_path)
 
 
 def upload_quality(uploads: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ alerts that have become due by the latest day seen.  A learner who sends nothing
 gets an alert all the same, because due alerts follow from the plan.  When nobody
 sends anything, `send_due_alerts` can be called by the clock.
 
-Each micro-batch writes folders of its own, so repeating one after a stop replaces
-what it wrote and sends no alert twice.
+Both tables are only appended to.  A micro-batch repeated after a stop adds days that
+are there already, which changes nothing, and sends only the alerts not yet sent.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hourbook.functions.dates import fiscal_year_bounds
 from hourbook.plans.calendars import CALENDAR_YEAR, calendar_days
+from hourbook.sources.tables import appended_rows
 from hourbook.streaming.weekly_detail import ROCKSDB_PROVIDER, read_log_stream
 
 PLANNED_DAYS = 5
@@ -54,18 +55,16 @@ def silences(calendar: DataFrame, heard: DataFrame, least: int = PLANNED_DAYS) -
 
 
 def _table(spark: SparkSession, state: str, name: str, schema: str) -> DataFrame:
-    """All rows of a table that micro-batches write, with the `run` that wrote each."""
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(os.path.join(state, name, "run=none"))
-    return spark.read.schema(f"{schema}, run string").parquet(os.path.join(state, name))
+    return appended_rows(spark, os.path.join(state, name), schema)
 
 
-def send_due_alerts(calendar: DataFrame, state: str, today: dt.date, run: str) -> None:
-    """Add the alerts whose last planned day is before `today` and that no other run has sent."""
+def send_due_alerts(calendar: DataFrame, state: str, today: dt.date) -> None:
+    """Add the alerts whose last planned day is before `today` and that were not sent before."""
     spark = calendar.sparkSession
-    sent = _table(spark, state, "alerts", ALERT_SCHEMA).where(F.col("run") != run)
+    sent = _table(spark, state, "alerts", ALERT_SCHEMA)
     due = silences(calendar, _table(spark, state, "heard", HEARD_SCHEMA)).where(F.col("alert_date") < F.lit(today))
     new = due.join(sent, ["learner_id", "silent_since"], "left_anti").select("learner_id", "silent_since", "alert_date")
-    new.write.mode("overwrite").parquet(os.path.join(state, "alerts", f"run={run}"))
+    new.write.mode("append").parquet(os.path.join(state, "alerts"))
 
 
 def start_missed_day_alerts(log_stream: DataFrame, calendar: DataFrame, state: str, checkpoint: str) -> StreamingQuery:
@@ -76,10 +75,10 @@ def start_missed_day_alerts(log_stream: DataFrame, calendar: DataFrame, state: s
     days = log_stream.select("learner_id", F.to_date("uploaded_at").alias("date")).dropDuplicates()
 
     def alert(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(state, "heard", f"run={epoch}"))
+        batch.write.mode("append").parquet(os.path.join(state, "heard"))
         today = _table(spark, state, "heard", HEARD_SCHEMA).agg(F.max("date")).first()[0]
         if today:
-            send_due_alerts(calendar, state, today, str(epoch))
+            send_due_alerts(calendar, state, today)
 
     writer = days.writeStream.option("checkpointLocation", checkpoint).foreachBatch(alert)
     return writer.trigger(availableNow=True).start()
@@ -99,5 +98,5 @@ def run_missed_day_alerts(
     calendar = calendar_days(spark, schedule, feeds, year).select("learner_id", "date", "hours")
     start_missed_day_alerts(read_log_stream(spark, source), calendar, state, os.path.join(state, "checkpoint")).awaitTermination()
     after = fiscal_year_bounds(year)[1] + dt.timedelta(days=1)
-    send_due_alerts(calendar, state, after, f"end-of-{year}")
+    send_due_alerts(calendar, state, after)
     return sent_alerts(calendar, state)

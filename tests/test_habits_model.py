@@ -331,7 +331,7 @@ def test_alerts_survive_restarts_and_are_sent_once(spark, data_dir, scratch):
     today = dt.date(2025, 1, 20)
     # Nothing more arrives, and the clock alone sends what has become due; a second call changes nothing.
     for _ in range(2):
-        missed_days.send_due_alerts(calendar, state, today, "day-2025-01-20")
+        missed_days.send_due_alerts(calendar, state, today)
     alerts = spark.read.parquet(f"{state}/alerts")
     heard = log.where("uploaded_at < '2025-01-01'").selectExpr("learner_id", "date(uploaded_at) as date")
     due = missed_days.silences(calendar, heard).where(f"alert_date < '{today}'")

@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from hourbook.plans import merges, reports
-from hourbook.sources import versioned
 from hourbook.streaming import weekly_detail as weekly_stream
 from tests.oracle import rows_of_spark
 from tests.test_io import LOG
@@ -42,11 +41,9 @@ def test_merge_rerun_after_interrupted_run_does_not_double_count(spark, scratch)
     log = log_rows(spark)
     # Runs see everything that arrived up to a point in time.
     merges.merge_weekly_detail(spark, log.where(F.col("uploaded_at") <= F.lit(T0 + dt.timedelta(days=3))), scratch)
-    # A run that wrote its rows but stopped before its commit record.
-    run = versioned.next_run(spark, scratch)
-    versioned.write_run(
-        spark.createDataFrame([(1, "24年14週", "国語", 100.0, 1.0)], merges.DETAIL_SCHEMA), scratch, "detail", run
-    )
+    # A run that appended its rows but stopped before it was recorded.
+    stopped = spark.createDataFrame([(1, "24年14週", "国語", 100.0, 1.0, 7)], f"{merges.DETAIL_SCHEMA}, run bigint")
+    stopped.write.mode("append").parquet(os.path.join(scratch, "detail"))
     merges.merge_weekly_detail(spark, log, scratch)
     merges.merge_weekly_detail(spark, log.unionByName(log.where("batch_id = 2")), scratch)
     got = merges.stored_weekly_detail(spark, scratch)
@@ -64,29 +61,20 @@ def test_calendar_merge_touches_only_changed_learners(spark, scratch):
     first = merges.merge_target_calendar(spark, schedule(spark, base), f, scratch)
     later = base + [(2, "2024-06-01", 5.0, None, dt.datetime(2024, 5, 1))]
     second = merges.merge_target_calendar(spark, schedule(spark, later), f, scratch)
-    rebuilt = versioned.read_committed(spark, scratch, "calendar", merges.CALENDAR_SCHEMA)
+    rebuilt = merges.finished_rows(spark, scratch, "calendar", merges.CALENDAR_SCHEMA)
     assert {r["learner_id"] for r in rebuilt.where(F.col("run") == second).select("learner_id").distinct().collect()} == {2}
     assert first != second
     got = merges.stored_target_calendar(spark, scratch)
     assert rows_of_spark(got) == rows_of_spark(target_calendar(spark, schedule(spark, later), f))
 
 
-def test_compaction_keeps_the_current_rows_and_prunes_old_runs(spark, scratch):
+def test_a_merge_appends_only_the_groups_of_new_batches(spark, scratch):
     log = log_rows(spark)
-    for day in range(1, 7):
-        merges.merge_weekly_detail(spark, log.where(F.col("uploaded_at") <= F.lit(T0 + dt.timedelta(days=day))), scratch)
-    before = rows_of_spark(merges.stored_weekly_detail(spark, scratch))
-    compacted = versioned.compact(
-        spark,
-        scratch,
-        {"detail": versioned.latest_by_key(versioned.read_committed(spark, scratch, "detail", merges.DETAIL_SCHEMA), merges.DETAIL_KEY)},
-    )
-    assert versioned.last_compaction(spark, scratch, "detail") == compacted
-    runs = {r["run"] for r in versioned.read_committed(spark, scratch, "detail", merges.DETAIL_SCHEMA).select("run").distinct().collect()}
-    assert runs == {compacted}
-    assert rows_of_spark(merges.stored_weekly_detail(spark, scratch)) == before == rows_of_spark(reports.weekly_detail(log))
-    merges.merge_weekly_detail(spark, log.unionByName(log_rows(spark).where("batch_id = 3")), scratch)
-    assert rows_of_spark(merges.stored_weekly_detail(spark, scratch)) == before
+    merges.merge_weekly_detail(spark, log.where("batch_id <= 5"), scratch)
+    run = merges.merge_weekly_detail(spark, log, scratch)
+    added = merges.finished_rows(spark, scratch, "detail", merges.DETAIL_SCHEMA).where(F.col("run") == run).drop("run")
+    only_new = reports.weekly_detail(log.where("batch_id = 6")).select(added.columns)
+    assert rows_of_spark(added) == rows_of_spark(only_new)
 
 
 def test_calendar_merge_rebuilds_everyone_when_holidays_change(spark, scratch):
@@ -98,7 +86,7 @@ def test_calendar_merge_rebuilds_everyone_when_holidays_change(spark, scratch):
     merges.merge_target_calendar(spark, sched, feeds(spark, []), scratch)
     new_feeds = feeds(spark, [(1, 2024, S0, 200, payload(2024, [("2024-05-01", "記念日")]))])
     run = merges.merge_target_calendar(spark, sched, new_feeds, scratch)
-    rebuilt = versioned.read_committed(spark, scratch, "calendar", merges.CALENDAR_SCHEMA).where(F.col("run") == run)
+    rebuilt = merges.finished_rows(spark, scratch, "calendar", merges.CALENDAR_SCHEMA).where(F.col("run") == run)
     assert {r["learner_id"] for r in rebuilt.select("learner_id").distinct().collect()} == {1, 2}
     got = merges.stored_target_calendar(spark, scratch)
     assert rows_of_spark(got) == rows_of_spark(target_calendar(spark, sched, new_feeds))
@@ -146,12 +134,13 @@ def test_merge_does_not_depend_on_the_session_time_zone(spark, scratch, zone):
         spark.conf.set("spark.sql.session.timeZone", before)
 
 
-def test_stream_table_compacts_between_micro_batches(spark, scratch):
+def test_a_repeated_micro_batch_counts_once(spark, scratch):
     log = log_rows(spark)
     src, table, ckpt = (os.path.join(scratch, p) for p in ("src", "table", "ckpt"))
     for part in (log.where("batch_id <= 2"), log.where("batch_id in (3, 4)"), log.where("batch_id > 4")):
         part.coalesce(1).write.mode("append").parquet(src)
         stream = weekly_stream.read_log_stream(spark, src)
-        weekly_stream.start_weekly_detail(stream, table, ckpt, compact_after=2).awaitTermination()
-    assert versioned.last_compaction(spark, table, "detail") == 3
+        weekly_stream.start_weekly_detail(stream, table, ckpt).awaitTermination()
+    # What a stop between the write and the end of the second micro-batch leaves behind.
+    spark.read.parquet(table).where("epoch = 1").write.mode("append").parquet(table)
     assert rows_of_spark(weekly_stream.stored_weekly_detail(spark, table)) == rows_of_spark(reports.weekly_detail(log))

@@ -4,6 +4,8 @@ import datetime as dt
 import glob
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from hourbook.plans import calendars
@@ -39,7 +41,8 @@ def test_calendar_csv_round_trip(spark, scratch):
     cal = calendars.learner_calendar(spark, sched, feeds(spark, []), 7)
     out = os.path.join(scratch, "calendar")
     calendars.write_calendar_csv(cal, out)
-    calendars.write_calendar_csv(cal, out)  # overwriting leaves one file
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        calendars.write_calendar_csv(cal, out)
     files = glob.glob(os.path.join(out, "*.csv"))
     assert len(files) == 1
     lines = open(files[0], encoding="utf-8").read().splitlines()
@@ -54,7 +57,7 @@ def test_calendar_csv_round_trip(spark, scratch):
     assert lines[1:] == expected
 
 
-def test_ingest_study_log_is_idempotent(spark, scratch):
+def test_ingest_study_log_never_mixes_two_runs(spark, scratch):
     rows = [
         (1, 10, 1, "2024/04/01 (月)", "国語", 1.0, 2.0, None, T0, T0),
         (1, 10, 1, "2024/04/01 (月)", "国語", 1.0, 2.0, None, T0, T0),  # redelivered copy
@@ -65,7 +68,8 @@ def test_ingest_study_log_is_idempotent(spark, scratch):
     log = spark.createDataFrame(rows, LOG)
     entries, quarantine = os.path.join(scratch, "entries"), os.path.join(scratch, "quarantine")
     ingest_study_log(log, entries, quarantine)
-    ingest_study_log(log, entries, quarantine)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        ingest_study_log(log, entries, quarantine)
     assert spark.read.parquet(entries).count() == 1
     reasons = sorted((r["line_no"], r["reason"]) for r in spark.read.parquet(quarantine).collect())
     assert reasons == [(2, "bad_date"), (3, "null_date"), (4, "null_category")]

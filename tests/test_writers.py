@@ -1,8 +1,11 @@
-"""Jobs that write tables: every write replaces its target (rows are made up)."""
+"""Jobs that write tables: no write touches an earlier one (rows are made up)."""
 
 import datetime as dt
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from hourbook.plans import reports
 from hourbook.sources.holidays import write_holidays
 from hourbook.sources.schedule import write_resolved_schedule
@@ -24,7 +27,8 @@ def test_study_report_tables(spark, scratch):
     ]
     log = spark.createDataFrame(rows, LOG)
     reports.write_study_report(log, scratch)
-    reports.write_study_report(log, scratch)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        reports.write_study_report(log, scratch)
     def read(name):
         return spark.read.parquet(os.path.join(scratch, name))
 
@@ -41,7 +45,8 @@ def test_upload_ingest_tables(spark, scratch):
     ups = uploads(spark, [HEADER + "\n2024/04/01 (月),英語,1,1.5\nbad line\n", None])
     paths = [os.path.join(scratch, p) for p in ("entries", "quarantine", "unreadable")]
     ingest_log_uploads(ups, *paths)
-    ingest_log_uploads(ups, *paths)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        ingest_log_uploads(ups, *paths)
     assert spark.read.parquet(paths[0]).count() == 1
     assert [tuple(r) for r in spark.read.parquet(paths[1]).select("line_no", "raw", "reason").collect()] == [(2, "bad line", "fields")]
     assert [r["content_state"] for r in spark.read.parquet(paths[2]).collect()] == ["null"]
@@ -65,7 +70,8 @@ def test_calendar_table_is_partitioned_by_date_with_a_quarantine(spark, scratch)
     sched = schedule(spark, [(1, "2024-01-01", 1.0, 2.0), (2, "2024-13-01", 1.0, 2.0)])
     cal, bad = os.path.join(scratch, "calendar"), os.path.join(scratch, "bad")
     write_target_calendar(spark, sched, feeds(spark, []), cal, bad)
-    write_target_calendar(spark, sched, feeds(spark, []), cal, bad)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        write_target_calendar(spark, sched, feeds(spark, []), cal, bad)
     assert len([d for d in os.listdir(cal) if d.startswith("date=")]) == 365
     assert spark.read.parquet(cal).count() == 365
     assert [r["learner_id"] for r in spark.read.parquet(bad).collect()] == [2]
