@@ -3,9 +3,12 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from hourbook.plans import jobs, reports
+from hourbook.plans import calendars, jobs, reports
+from hourbook.sources.study_log import clean_entries
 from hourbook.sources.tables import read_table
+from hourbook.streaming import missed_days
 
 
 def plan(df):
@@ -53,3 +56,12 @@ def test_days_are_parsed_after_rows_are_combined(spark, data_dir):
         plan = job(spark, root)._jdf.queryExecution().optimizedPlan().toString()
         first, below = plan[: plan.rindex("Aggregate")], plan[plan.rindex("Aggregate") :]
         assert "RLIKE" in first and "RLIKE" not in below
+
+
+def calendar(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    return calendars.calendar_days(spark, read_table(spark, root, "schedule_changes"), read_table(spark, root, "holiday_feeds"))
+
+
+def test_calendar_days_arise_in_many_tasks(spark, data_dir):
+    assert calendar(spark, data_dir).select(F.spark_partition_id()).distinct().count() > 1
