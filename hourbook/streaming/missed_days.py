@@ -37,7 +37,10 @@ def silences(calendar: DataFrame, heard: DataFrame, least: int = PLANNED_DAYS) -
     learner's days of one year.
     """
     days = calendar.select("learner_id", "date", F.coalesce(F.col("hours") > 0, F.lit(False)).alias("planned"))
-    days = days.join(heard.select("learner_id", "date", F.lit(True).alias("heard")).distinct(), ["learner_id", "date"], "left")
+    # Each learner's days of hearing go to the calendar as one row, so that its many days are not shuffled.
+    heard = heard.groupBy("learner_id").agg(F.collect_set("date").alias("heard_on"))
+    days = days.join(heard.hint("shuffle_hash"), "learner_id", "left")
+    days = days.select("learner_id", "date", "planned", F.when(F.array_contains("heard_on", F.col("date")), True).alias("heard"))
     learner = Window.partitionBy("learner_id")
     so_far = learner.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     days = days.select("*", F.count("heard").over(so_far).alias("run"), F.max("date").over(learner).alias("end"))

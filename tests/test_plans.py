@@ -65,3 +65,14 @@ def calendar(spark, data_dir):
 
 def test_calendar_days_arise_in_many_tasks(spark, data_dir):
     assert calendar(spark, data_dir).select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_silences_do_not_shuffle_calendar_days(spark, data_dir):
+    heard = spark.createDataFrame([], missed_days.HEARD_SCHEMA)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(missed_days.silences(calendar(spark, data_dir), heard))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "Exchange" not in text[: text.index("Generate")]
