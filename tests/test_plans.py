@@ -76,3 +76,8 @@ def test_silences_do_not_shuffle_calendar_days(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "Exchange" not in text[: text.index("Generate")]
+
+
+def test_log_rows_are_not_held_before_the_shuffle(spark, data_dir):
+    text = plan(clean_entries(read_table(spark, os.path.join(data_dir, "sf0.001"), "study_log")))
+    assert "HashAggregate" in text and "HashAggregate" not in text[text.rindex("Exchange") :]
