@@ -81,3 +81,7 @@ def test_silences_do_not_shuffle_calendar_days(spark, data_dir):
 def test_log_rows_are_not_held_before_the_shuffle(spark, data_dir):
     text = plan(clean_entries(read_table(spark, os.path.join(data_dir, "sf0.001"), "study_log")))
     assert "HashAggregate" in text and "HashAggregate" not in text[text.rindex("Exchange") :]
+
+
+def test_monthly_grains_share_one_detail(spark, data_dir):
+    assert "Expand" not in plan(jobs.monthly_study_reports_job(spark, os.path.join(data_dir, "sf0.001")))
