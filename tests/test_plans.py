@@ -87,7 +87,7 @@ def test_monthly_grains_share_one_detail(spark, data_dir):
     assert "Expand" not in plan(jobs.monthly_study_reports_job(spark, os.path.join(data_dir, "sf0.001")))
 
 
-@pytest.mark.parametrize("name", ["late_entries", "logging_sittings", "weekly_detail_all"])
+@pytest.mark.parametrize("name", ["late_entries", "logging_sittings", "weekly_detail_all", "weekly_total_all"])
 def test_reports_do_not_hold_log_rows_before_the_shuffle(spark, data_dir, name):
     text = plan(getattr(jobs, f"{name}_job")(spark, os.path.join(data_dir, "sf0.001")))
     assert "HashAggregate" in text and "HashAggregate" not in text[text.rindex("Exchange") :]
