@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from hourbook.plans import calendars, jobs, reports
 from hourbook.sources.study_log import clean_entries
-from hourbook.sources.tables import read_table
+from hourbook.sources.tables import SCHEMAS, read_table
 from hourbook.streaming import missed_days
+from tests.small_tables import at, write
 
 
 def plan(df):
@@ -58,36 +59,37 @@ def test_days_are_parsed_after_rows_are_combined(spark, data_dir):
         assert "RLIKE" in first and "RLIKE" not in below
 
 
-def calendar(spark, data_dir):
-    root = os.path.join(data_dir, "sf0.001")
-    return calendars.calendar_days(spark, read_table(spark, root, "schedule_changes"), read_table(spark, root, "holiday_feeds"))
+def calendar(spark):
+    changes = [(learner, "2024-03-01", 2.0, 1.0, at(1, 3)) for learner in range(20)]
+    schedule = spark.createDataFrame(changes, SCHEMAS["schedule_changes"])
+    return calendars.calendar_days(spark, schedule, spark.createDataFrame([], SCHEMAS["holiday_feeds"]))
 
 
-def test_calendar_days_arise_in_many_tasks(spark, data_dir):
-    assert calendar(spark, data_dir).select(F.spark_partition_id()).distinct().count() > 1
+def test_calendar_days_arise_in_many_tasks(spark):
+    assert calendar(spark).select(F.spark_partition_id()).distinct().count() > 1
 
 
-def test_silences_do_not_shuffle_calendar_days(spark, data_dir):
+def test_silences_do_not_shuffle_calendar_days(spark):
     heard = spark.createDataFrame([], missed_days.HEARD_SCHEMA)
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        text = plan(missed_days.silences(calendar(spark, data_dir), heard))
+        text = plan(missed_days.silences(calendar(spark), heard))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "Exchange" not in text[: text.index("Generate")]
 
 
-def test_log_rows_are_not_held_before_the_shuffle(spark, data_dir):
-    text = plan(clean_entries(read_table(spark, os.path.join(data_dir, "sf0.001"), "study_log")))
+def test_log_rows_are_not_held_before_the_shuffle(spark, scratch):
+    text = plan(clean_entries(read_table(spark, write(spark, scratch), "study_log")))
     assert "HashAggregate" in text and "HashAggregate" not in text[text.rindex("Exchange") :]
 
 
-def test_monthly_grains_share_one_detail(spark, data_dir):
-    assert "Expand" not in plan(jobs.monthly_study_reports_job(spark, os.path.join(data_dir, "sf0.001")))
+def test_monthly_grains_share_one_detail(spark, scratch):
+    assert "Expand" not in plan(jobs.monthly_study_reports_job(spark, write(spark, scratch)))
 
 
 @pytest.mark.parametrize("name", ["late_entries", "logging_sittings", "weekly_detail_all", "weekly_total_all"])
-def test_reports_do_not_hold_log_rows_before_the_shuffle(spark, data_dir, name):
-    text = plan(getattr(jobs, f"{name}_job")(spark, os.path.join(data_dir, "sf0.001")))
+def test_reports_do_not_hold_log_rows_before_the_shuffle(spark, scratch, name):
+    text = plan(getattr(jobs, f"{name}_job")(spark, write(spark, scratch)))
     assert "HashAggregate" in text and "HashAggregate" not in text[text.rindex("Exchange") :]
