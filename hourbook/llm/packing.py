@@ -19,12 +19,14 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from hourbook.llm.bpe import codec, read_definition
 from hourbook.llm.storage import read_table, stored, tokenizer_file
-from hourbook.llm.words import BYTES_PER_RUN, joined, slices
+from hourbook.llm.words import joined, slices
 
 CAPACITY = 4096
 END_ID = 1
 PIECES = "array<struct<piece:int,start:bigint,length:bigint,ids:binary>>"
 RANKED_PER_GROUP = 1_000_000
+# Encoding takes about 9 bytes for each one of text; short runs leave room for what earlier steps still hold.
+BYTES_PER_RUN = 4_000_000
 
 
 def token_pieces(documents: DataFrame, definition: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
@@ -36,7 +38,7 @@ def token_pieces(documents: DataFrame, definition: str, capacity: int = CAPACITY
     """
 
     def cut(texts: pa.Array) -> pa.Array:
-        return joined([pieces_of(codec(definition).encode(some), capacity, end_id) for some in slices(texts, BYTES_PER_RUN)], PIECE_TYPE)
+        return encoded_pieces(texts, definition, capacity, end_id)
 
     pieces = documents.select("doc_id", F.explode(F.arrow_udf(cut, PIECES)("text")).alias("p"))
     return pieces.select("doc_id", "p.*")
@@ -47,6 +49,10 @@ PIECE_TYPE = pa.list_(
 )
 
 
+def encoded_pieces(texts: pa.Array, definition: str, capacity: int, end_id: int) -> pa.Array:
+    return joined([pieces_of(codec(definition).encode(some), capacity, end_id) for some in slices(texts, BYTES_PER_RUN)], PIECE_TYPE)
+
+
 def pieces_of(ids: pa.ListArray, capacity: int, end_id: int) -> pa.Array:
     offsets, flat = ids.offsets.to_numpy(), ids.values.to_numpy()
     ended = np.insert(flat.astype("<u4"), offsets[1:], end_id)
