@@ -1,10 +1,12 @@
 """Plan shape: built-in expressions only, filters and column pruning reach the scan."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from hourbook import session
 from hourbook.plans import calendars, jobs, reports
 from hourbook.sources.study_log import clean_entries
 from hourbook.sources.tables import SCHEMAS, read_table
@@ -93,3 +95,15 @@ def test_monthly_grains_share_one_detail(spark, scratch):
 def test_reports_do_not_hold_log_rows_before_the_shuffle(spark, scratch, name):
     text = plan(getattr(jobs, f"{name}_job")(spark, write(spark, scratch)))
     assert "HashAggregate" in text and "HashAggregate" not in text[text.rindex("Exchange") :]
+
+
+@pytest.mark.parametrize("name", ["late_entries"])
+def test_larger_logs_are_held_by_more_tasks(spark, scratch, monkeypatch, name):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 1)
+    root, before = write(spark, scratch), spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        text = plan(getattr(jobs, f"{name}_job")(spark, root))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert re.search(r"hashpartitioning\(batch_id#\d+L, line_no#\d+, 8\)", text)
