@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from hourbook.functions.dates import fiscal_year_bounds
 from hourbook.functions.metrics import total
 from hourbook.plans.calendars import CALENDAR_YEAR
+from hourbook.session import spread
 from hourbook.sources.study_log import log_entries, valid_days
 
 SITTING_GAP = "interval 30 minutes"
@@ -36,6 +37,9 @@ def logging_sittings(log: DataFrame) -> DataFrame:
     entries.
     """
     entries = log_entries(log, ["learner_id", "date", "actual", "logged_at"]).withColumn("logged_on", F.to_date("logged_at"))
+    # Tasks sort their rows in memory, so a larger log needs more tasks.
+    count = log.count()
+    entries = spread(entries, "learner_id", "logged_on", count=count)
     parts = _sitting_starts(entries, ["learner_id", "logged_on"], "logged_at", "logged_at")
     parts = parts.groupBy("learner_id", "logged_on", "sitting").agg(
         F.min("logged_at").alias("started_at"),
@@ -44,7 +48,8 @@ def logging_sittings(log: DataFrame) -> DataFrame:
         F.collect_set("date").alias("days"),
         total("actual").alias("actual_total"),
     )
-    whole = _sitting_starts(parts.drop("sitting"), ["learner_id"], "started_at", "ended_at").groupBy("learner_id", "sitting").agg(
+    parts = spread(parts.drop("sitting"), "learner_id", count=count)
+    whole = _sitting_starts(parts, ["learner_id"], "started_at", "ended_at").groupBy("learner_id", "sitting").agg(
         F.min("started_at").alias("started_at"),
         F.max("ended_at").alias("ended_at"),
         F.sum("entries").alias("entries"),

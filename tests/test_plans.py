@@ -97,7 +97,7 @@ def test_reports_do_not_hold_log_rows_before_the_shuffle(spark, scratch, name):
     assert "HashAggregate" in text and "HashAggregate" not in text[text.rindex("Exchange") :]
 
 
-@pytest.mark.parametrize("name", ["late_entries"])
+@pytest.mark.parametrize("name", ["late_entries", "logging_sittings"])
 def test_larger_logs_are_held_by_more_tasks(spark, scratch, monkeypatch, name):
     monkeypatch.setattr(session, "ROWS_PER_TASK", 1)
     root, before = write(spark, scratch), spark.conf.get("spark.sql.shuffle.partitions")
@@ -107,3 +107,14 @@ def test_larger_logs_are_held_by_more_tasks(spark, scratch, monkeypatch, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert re.search(r"hashpartitioning\(batch_id#\d+L, line_no#\d+, 8\)", text)
+
+
+def test_sittings_of_larger_logs_are_sorted_by_more_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 1)
+    root, before = write(spark, scratch), spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        text = plan(jobs.logging_sittings_job(spark, root))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert re.findall(r"Exchange hashpartitioning\(.*?(\d+)\)", text) == ["8", "8", "8"]
