@@ -97,7 +97,7 @@ def test_reports_do_not_hold_log_rows_before_the_shuffle(spark, scratch, name):
     assert "HashAggregate" in text and "HashAggregate" not in text[text.rindex("Exchange") :]
 
 
-@pytest.mark.parametrize("name", ["late_entries", "logging_sittings"])
+@pytest.mark.parametrize("name", ["late_entries", "logging_sittings", "weekly_total_all"])
 def test_larger_logs_are_held_by_more_tasks(spark, scratch, monkeypatch, name):
     monkeypatch.setattr(session, "ROWS_PER_TASK", 1)
     root, before = write(spark, scratch), spark.conf.get("spark.sql.shuffle.partitions")
