@@ -2,10 +2,12 @@
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from hourbook import session
 from hourbook.plans import merges, reports
 from hourbook.streaming import weekly_detail as weekly_stream
 from tests.oracle import rows_of_spark
@@ -144,3 +146,13 @@ def test_a_repeated_micro_batch_counts_once(spark, scratch):
     # What a stop between the write and the end of the second micro-batch leaves behind.
     spark.read.parquet(table).where("epoch = 1").write.mode("append").parquet(table)
     assert rows_of_spark(weekly_stream.stored_weekly_detail(spark, table)) == rows_of_spark(reports.weekly_detail(log))
+
+
+def test_larger_stored_details_are_read_by_more_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 1)
+    rows = [(learner, "24年14週", "国語", 1.0, 2.0, epoch) for learner in range(10) for epoch in (0, 1)]
+    spark.createDataFrame(rows, weekly_stream.SCHEMA).write.parquet(os.path.join(scratch, "table"))
+    got = weekly_stream.stored_weekly_detail(spark, os.path.join(scratch, "table"))
+    assert got.count() == 10
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"Exchange hashpartitioning\(.*?(\d+)\), ", plan) == ["20"]
